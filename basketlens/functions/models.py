@@ -1,9 +1,10 @@
-"""BG/NBD and Gamma-Gamma model formulas as column expressions.
+"""BG/NBD and Gamma-Gamma model formulas as Spark SQL expressions.
 
 Notation follows Fader, Hardie and Lee (2005): ``x`` repeat purchases,
 ``tx`` time of the last purchase, ``T`` age, all in the same time unit, and
-``m`` mean spend per purchase. Parameters may be Python numbers (folded to
-constants) or columns (one parameter set per row).
+``m`` mean spend per purchase. Every argument is SQL text (a column name or
+an expression) or a Python number; the ``*_sql`` builders return SQL text
+and the plain functions wrap it as a ``Column``.
 """
 
 from __future__ import annotations
@@ -11,15 +12,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from basketlens.functions.special import (
-    as_column,
+    column,
     hyp2f1,
     hyp2f1_b_derivative,
     log_beta,
     log_gamma,
     series_length,
+    sql,
 )
 
 # Weeks in one month when a monthly horizon is turned into weeks.
@@ -48,110 +49,132 @@ class SpendParams:
     v: float
 
 
-def _cols(*values):
-    return [as_column(v) for v in values]
+def _s(*values):
+    return [sql(v) for v in values]
 
 
-def bgnbd_log_likelihood(x, tx, T, r, alpha, a, b) -> Column:
+def bgnbd_log_likelihood_sql(x, tx, T, r, alpha, a, b) -> str:
     """Log-likelihood of one customer under BG/NBD."""
-    x, tx, T, r, alpha, a, b = _cols(x, tx, T, r, alpha, a, b)
-    u = F.lit(0.0) - (r + x) * F.log(alpha + T)
-    w = F.log(a) - F.log(b + x - F.lit(1.0)) - (r + x) * F.log(alpha + tx)
-    top = F.greatest(u, w)
-    mix = F.when(x > 0, top + F.log(F.exp(u - top) + F.exp(w - top))).otherwise(u)
+    lg_r, lg_ab, lg_b = log_gamma(r), log_gamma(a + b if _num(a, b) else f"{sql(a)} + {sql(b)}"), log_gamma(b)
+    x, tx, T, r, alpha, a, b = _s(x, tx, T, r, alpha, a, b)
+    u = f"(0D - ({r} + {x}) * ln({alpha} + {T}))"
+    w = f"(ln({a}) - ln({b} + {x} - 1D) - ({r} + {x}) * ln({alpha} + {tx}))"
+    top = f"greatest({u}, {w})"
+    mix = f"(CASE WHEN {x} > 0 THEN {top} + ln(exp({u} - {top}) + exp({w} - {top})) ELSE {u} END)"
     return (
-        log_gamma(r + x)
-        - log_gamma(r)
-        + r * F.log(alpha)
-        + log_gamma(a + b)
-        + log_gamma(b + x)
-        - log_gamma(b)
-        - log_gamma(a + b + x)
-        + mix
+        f"({log_gamma(f'{r} + {x}')} - {lg_r} + {r} * ln({alpha})"
+        f" + {lg_ab} + {log_gamma(f'{b} + {x}')} - {lg_b} - {log_gamma(f'{a} + {b} + {x}')} + {mix})"
     )
 
 
-def gamma_gamma_log_likelihood(x, m, p, q, v) -> Column:
+def gamma_gamma_log_likelihood_sql(x, m, p, q, v) -> str:
     """Log-likelihood of one customer's mean spend under Gamma-Gamma."""
-    x, m, p, q, v = _cols(x, m, p, q, v)
-    px = p * x
+    lg_q = log_gamma(q)
+    x, m, p, q, v = _s(x, m, p, q, v)
+    px = f"({p} * {x})"
     return (
-        log_gamma(px + q)
-        - log_gamma(px)
-        - log_gamma(q)
-        + q * F.log(v)
-        + (px - F.lit(1.0)) * F.log(m)
-        + px * F.log(x)
-        - (px + q) * F.log(v + x * m)
+        f"({log_gamma(f'{px} + {q}')} - {log_gamma(px)} - {lg_q} + {q} * ln({v})"
+        f" + ({px} - 1D) * ln({m}) + {px} * ln({x}) - ({px} + {q}) * ln({v} + {x} * {m}))"
     )
 
 
-def expected_purchases(t, x, tx, T, r, alpha, a, b) -> Column:
+def _num(*values) -> bool:
+    return all(isinstance(v, (int, float)) for v in values)
+
+
+def expected_purchases_sql(t, x, tx, T, r, alpha, a, b) -> str:
     """Expected purchases in the next ``t`` periods, given the customer's history.
 
     Uses Euler's transformation of the hypergeometric term, which converges in
     far fewer terms than the published form, and the limit at ``a = 1``.
     """
-    t, x, tx, T, r, alpha, a, b = _cols(t, x, tx, T, r, alpha, a, b)
-    one = F.lit(1.0)
-    c = a + b + x - one
-    z = t / (alpha + T + t)
-    big_a = a + b - one - r
-    big_b = a - one
-    terms = series_length(z, a - one - r - x)
-    h = F.pow(one - z, big_b) * hyp2f1(big_a, big_b, c, z, terms)
-    general = c / F.when(F.abs(big_b) > _UNIT_A_TOLERANCE, big_b) * (one - h)
-    at_unit_a = c * (F.lit(0.0) - F.log(one - z) - hyp2f1_b_derivative(big_a, c, z, terms))
-    numerator = F.when(F.abs(big_b) > _UNIT_A_TOLERANCE, general).otherwise(at_unit_a)
-    log_ratio = F.log(a) - F.log(b + x - one) + (r + x) * (F.log(alpha + T) - F.log(alpha + tx))
-    denominator = one + F.when(x > 0, F.exp(log_ratio)).otherwise(F.lit(0.0))
-    return F.when(t <= 0, F.lit(0.0)).otherwise(numerator / denominator)
-
-
-def expected_spend(x, m, p, q, v) -> Column:
+    t, x, tx, T, r, alpha, a, b = _s(t, x, tx, T, r, alpha, a, b)
+    c = f"({a} + {b} + {x} - 1D)"
+    z = f"({t} / ({alpha} + {T} + {t}))"
+    big_a = f"({a} + {b} - 1D - {r})"
+    big_b = f"({a} - 1D)"
+    terms = series_length(z, f"{a} - 1D - {r} - {x}")
+    h = f"(power(1D - {z}, {big_b}) * {hyp2f1(big_a, big_b, c, z, terms)})"
+    general = f"{c} / {big_b} * (1D - {h})"
+    at_unit_a = f"{c} * (0D - ln(1D - {z}) - {hyp2f1_b_derivative(big_a, c, z, terms)})"
+    numerator = f"(CASE WHEN abs({big_b}) > {_UNIT_A_TOLERANCE!r}D THEN {general} ELSE {at_unit_a} END)"
+    log_ratio = f"(ln({a}) - ln({b} + {x} - 1D) + ({r} + {x}) * (ln({alpha} + {T}) - ln({alpha} + {tx})))"
+    denominator = f"(1D + CASE WHEN {x} > 0 THEN exp({log_ratio}) ELSE 0D END)"
+    return f"(CASE WHEN {t} <= 0 THEN 0D ELSE {numerator} / {denominator} END)"
+
+
+def expected_spend_sql(x, m, p, q, v) -> str:
     """Expected spend per future purchase (Gamma-Gamma conditional mean)."""
-    x, m, p, q, v = _cols(x, m, p, q, v)
-    return F.try_divide(p * (v + x * m), p * x + q - F.lit(1.0))
+    x, m, p, q, v = _s(x, m, p, q, v)
+    return f"try_divide({p} * ({v} + {x} * {m}), {p} * {x} + {q} - 1D)"
 
 
-def discounted_value(months: int, x, tx, T, r, alpha, a, b, spend, discount_rate, periods_per_month=WEEKS_PER_MONTH) -> Column:
+def discounted_value_sql(months: int, x, tx, T, r, alpha, a, b, spend, discount_rate, periods_per_month=WEEKS_PER_MONTH) -> str:
     """Discounted expected revenue over ``months`` months.
 
     spend * sum over i = 1..months of (E(f i) - E(f (i-1))) / (1 + d)^i with
-    ``f`` periods per month and E the expected purchases.
+    ``f`` periods per month and E the expected purchases (E(0) = 0).
     """
     if months < 0:
         raise ValueError("months must be non-negative")
-    spend, d = as_column(spend), as_column(discount_rate)
-    total = F.lit(0.0)
-    previous = F.lit(0.0)
+    spend, d = sql(spend), sql(discount_rate)
+    parts = []
+    previous = "0D"
     for i in range(1, months + 1):
-        current = expected_purchases(float(periods_per_month * i), x, tx, T, r, alpha, a, b)
-        total = total + (current - previous) / F.pow(F.lit(1.0) + d, F.lit(float(i)))
+        current = expected_purchases_sql(float(periods_per_month * i), x, tx, T, r, alpha, a, b)
+        parts.append(f"({current} - {previous}) / power(1D + {d}, {float(i)!r}D)")
+        previous = current
+    total = " + ".join(parts) if parts else "0D"
+    return f"({spend} * ({total}))"
+
+
+def discounted_value_from_forecasts_sql(forecasts: list, spend, discount_rate) -> str:
+    """Discounted value from precomputed E(f i) columns for i = 1..n."""
+    spend, d = sql(spend), sql(discount_rate)
+    parts, previous = [], "0D"
+    for i, current in enumerate(forecasts, start=1):
+        parts.append(f"(({current}) - ({previous})) / power(1D + {d}, {float(i)!r}D)")
         previous = current
-    return spend * total
+    return f"({spend} * ({' + '.join(parts) if parts else '0D'}))"
 
 
-def log_count_probability(j: Column, T, r, alpha) -> Column:
+def log_count_probability_sql(j, T, r, alpha) -> str:
     """log N(j): NBD probability of j purchases in T periods of an active customer."""
-    T, r, alpha = _cols(T, r, alpha)
-    jd = j.cast("double")
+    lg_r = log_gamma(r)
+    j, T, r, alpha = _s(j, T, r, alpha)
+    jd = f"CAST({j} AS DOUBLE)"
     return (
-        log_gamma(r + jd)
-        - log_gamma(r)
-        - log_gamma(jd + F.lit(1.0))
-        + r * (F.log(alpha) - F.log(alpha + T))
-        + jd * (F.log(T) - F.log(alpha + T))
+        f"({log_gamma(f'{r} + {jd}')} - {lg_r} - {log_gamma(f'{jd} + 1D')}"
+        f" + {r} * (ln({alpha}) - ln({alpha} + {T})) + {jd} * (ln({T}) - ln({alpha} + {T})))"
     )
 
 
-def purchase_count_probability(k: Column, log_n: Column, survival: Column, a, b) -> Column:
+def purchase_count_probability_sql(k, log_n, survival, a, b) -> str:
     """P(X(T) = k) from log N(k) and 1 - sum_{j<k} N(j) (the NBD survival)."""
-    a, b = _cols(a, b)
-    kd = k.cast("double")
-    stays = F.exp(log_beta(a, b + kd) - log_beta(a, b) + log_n)
-    drops = F.when(
-        k > 0,
-        F.exp(log_beta(a + F.lit(1.0), b + kd - F.lit(1.0)) - log_beta(a, b)) * survival,
-    ).otherwise(F.lit(0.0))
-    return stays + drops
+    lb_ab = log_beta(a, b)
+    k, log_n, survival = sql(k), sql(log_n), sql(survival)
+    kd = f"CAST({k} AS DOUBLE)"
+    a_s, b_s = sql(a), sql(b)
+    stays = f"exp({log_beta(a, f'{b_s} + {kd}')} - {lb_ab} + {log_n})"
+    drops = f"(CASE WHEN {k} > 0 THEN exp({log_beta(f'{a_s} + 1D', f'{b_s} + {kd} - 1D')} - {lb_ab}) * {survival} ELSE 0D END)"
+    return f"({stays} + {drops})"
+
+
+def bgnbd_log_likelihood(*args) -> Column:
+    return column(bgnbd_log_likelihood_sql(*args))
+
+
+def gamma_gamma_log_likelihood(*args) -> Column:
+    return column(gamma_gamma_log_likelihood_sql(*args))
+
+
+def expected_purchases(*args) -> Column:
+    return column(expected_purchases_sql(*args))
+
+
+def expected_spend(*args) -> Column:
+    return column(expected_spend_sql(*args))
+
+
+def discounted_value(*args, **kwargs) -> Column:
+    return column(discounted_value_sql(*args, **kwargs))

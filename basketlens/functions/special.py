@@ -1,8 +1,12 @@
-"""Special functions as Spark column expressions.
+"""Special functions as Spark SQL expressions.
 
 Spark SQL has no log-gamma and no hypergeometric function. Both are built here
-from plain arithmetic so they stay inside the JVM; on literal arguments
-Catalyst folds them to constants.
+from plain arithmetic so they run inside the JVM; on literal arguments
+Catalyst folds them to constants. The builders return SQL text: a formula is
+assembled as one string and handed to Spark once, instead of one Py4J call
+per arithmetic node.
+
+Arguments are SQL text (a column name or an expression) or Python numbers.
 """
 
 from __future__ import annotations
@@ -27,79 +31,84 @@ LANCZOS_COEFFICIENTS = [
     1.5056327351493116e-7,
 ]
 
-_HALF_LOG_TWO_PI = 0.5 * math.log(2.0 * math.pi)
+
+def sql(value) -> str:
+    """SQL text of a number (as a double literal) or of an expression."""
+    if isinstance(value, bool):
+        raise TypeError("expected a number or SQL text")
+    if isinstance(value, (int, float)):
+        v = float(value)
+        if math.isnan(v) or math.isinf(v):
+            return f"CAST('{v}' AS DOUBLE)"
+        return f"({v!r}D)"
+    return f"({value})"
 
 
-def as_column(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(float(value))
+def column(text: str) -> Column:
+    return F.expr(text)
 
 
-def _lanczos(x: Column) -> Column:
+def _lanczos(x: str) -> str:
     """log Gamma(x) for x >= 0.5."""
-    y = x - F.lit(1.0)
-    series = F.lit(LANCZOS_COEFFICIENTS[0])
-    for i, coef in enumerate(LANCZOS_COEFFICIENTS[1:], start=1):
-        series = series + F.lit(coef) / (y + F.lit(float(i)))
-    t = y + F.lit(LANCZOS_G + 0.5)
-    return F.lit(_HALF_LOG_TWO_PI) + (y + F.lit(0.5)) * F.log(t) - t + F.log(series)
+    y = f"({x} - 1D)"
+    series = " + ".join([f"{LANCZOS_COEFFICIENTS[0]!r}D"] + [f"{c!r}D / ({y} + {i}D)" for i, c in enumerate(LANCZOS_COEFFICIENTS[1:], start=1)])
+    t = f"({y} + {LANCZOS_G + 0.5!r}D)"
+    return f"({0.5 * math.log(2 * math.pi)!r}D + ({y} + 0.5D) * ln({t}) - {t} + ln({series}))"
 
 
-def log_gamma(x) -> Column:
+def log_gamma(x) -> str:
     """Natural log of the gamma function for positive arguments.
 
-    Below 0.5 the reflection formula maps the argument into the range where the
-    Lanczos series is accurate.
+    Below 0.5 the reflection formula maps the argument into the range where
+    the Lanczos series is accurate. A Python number is evaluated in Python.
     """
-    x = as_column(x)
-    reflected = F.log(F.lit(math.pi) / F.abs(F.sin(F.lit(math.pi) * x))) - _lanczos(F.lit(1.0) - x)
-    return F.when(x < F.lit(0.5), reflected).otherwise(_lanczos(x))
+    if isinstance(x, (int, float)):
+        return sql(math.lgamma(float(x)))
+    x = sql(x)
+    reflected = f"ln(pi() / abs(sin(pi() * {x}))) - {_lanczos(f'(1D - {x})')}"
+    return f"(CASE WHEN {x} < 0.5D THEN {reflected} ELSE {_lanczos(x)} END)"
 
 
-def log_beta(a, b) -> Column:
-    a, b = as_column(a), as_column(b)
-    return log_gamma(a) + log_gamma(b) - log_gamma(a + b)
+def log_beta(a, b) -> str:
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return sql(math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b))
+    return f"({log_gamma(a)} + {log_gamma(b)} - {log_gamma(f'{sql(a)} + {sql(b)}')})"
 
 
-def series_length(z: Column, growth: Column | None = None) -> Column:
-    """Terms needed for a power series in ``z`` to fall below 1e-17.
+def series_length(z: str, growth: str | None = None) -> str:
+    """Terms needed for a power series in ``z`` to fall below 1e-17, plus 20.
 
-    ``growth`` is the exponent of any polynomial factor that makes early terms
-    rise before the geometric decay takes over.
+    ``growth`` is the exponent of a polynomial factor that can make early
+    terms rise before the geometric decay takes over.
     """
-    base = F.ceil(F.lit(math.log(1e-17)) / F.log(z))
+    base = f"ceil({math.log(1e-17)!r}D / ln({z}))"
     if growth is not None:
-        g = F.greatest(growth, F.lit(0.0))
-        base = base + F.ceil(g * F.log(F.lit(2.0) + g) / (F.lit(0.0) - F.log(z)))
-    return F.coalesce(base, F.lit(1)).cast("int") + F.lit(20)
+        g = f"greatest({growth}, 0D)"
+        base = f"{base} + ceil({g} * ln(2D + {g}) / (0D - ln({z})))"
+    return f"(CAST(coalesce({base}, 1) AS INT) + 20)"
 
 
-def hyp2f1(a: Column, b: Column, c: Column, z: Column, terms: Column) -> Column:
+def hyp2f1(a: str, b: str, c: str, z: str, terms: str) -> str:
     """Gauss hypergeometric 2F1(a, b; c; z) for 0 <= z < 1 by its power series.
 
     Term k+1 is term k times (a+k)(b+k) z / ((c+k)(k+1)); ``terms`` (per row)
     fixes how many are added.
     """
-    init = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
-
-    def step(acc, k):
-        kd = k.cast("double")
-        nxt = acc["term"] * (a + kd) * (b + kd) * z / ((c + kd) * (kd + F.lit(1.0)))
-        return F.struct(nxt.alias("term"), (acc["total"] + nxt).alias("total"))
+    nxt = f"acc.term * ({a} + k) * ({b} + k) * {z} / (({c} + k) * (k + 1D))"
+    return (
+        f"aggregate(sequence(0, {terms} - 1), named_struct('term', 1D, 'total', 1D), "
+        f"(acc, k) -> named_struct('term', {nxt}, 'total', acc.total + {nxt})).total"
+    )
 
-    return F.aggregate(F.sequence(F.lit(0), terms - F.lit(1)), init, step)["total"]
 
-
-def hyp2f1_b_derivative(a: Column, c: Column, z: Column, terms: Column) -> Column:
+def hyp2f1_b_derivative(a: str, c: str, z: str, terms: str) -> str:
     """The derivative in ``b`` of 2F1(a, b; c; z) at b = 0.
 
-    It equals the sum over k >= 1 of (a)_k z^k / ((c)_k k) and gives the limit
-    of (1 - 2F1(a, b; c; z)) / b as b tends to 0.
+    It is the sum over k >= 1 of (a)_k z^k / ((c)_k k), the limit of
+    (1 - 2F1(a, b; c; z)) / b as b tends to 0.
     """
-    init = F.struct(F.lit(1.0).alias("ratio"), F.lit(0.0).alias("total"))
-
-    def step(acc, k):
-        kd = k.cast("double")
-        ratio = acc["ratio"] * (a + kd) * z / (c + kd)
-        return F.struct(ratio.alias("ratio"), (acc["total"] + ratio / (kd + F.lit(1.0))).alias("total"))
-
-    return F.aggregate(F.sequence(F.lit(0), terms - F.lit(1)), init, step)["total"]
+    ratio = f"acc.ratio * ({a} + k) * {z} / ({c} + k)"
+    return (
+        f"aggregate(sequence(0, {terms} - 1), named_struct('ratio', 1D, 'total', 0D), "
+        f"(acc, k) -> named_struct('ratio', {ratio}, 'total', acc.total + {ratio} / (k + 1D))).total"
+    )

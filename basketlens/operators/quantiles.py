@@ -22,14 +22,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The sketch is read at GRID + 1 evenly spaced probabilities; its rank error
-# (n / SKETCH_ACCURACY) is a tenth of the grid spacing.
-GRID = 10_000
-SKETCH_ACCURACY = 100_000
-# Grid cells added on each side of a target when bracketing it.
+# Rank error of the sketch is at most n / SKETCH_ACCURACY.
+SKETCH_ACCURACY = 10_000
+# A target at a fixed probability p is bracketed by the sketch at p -+ _MARGIN
+# (three rank errors each side).
+_MARGIN = 3.0 / SKETCH_ACCURACY
+# Targets whose position differs per group are bracketed from a grid of
+# GRID + 1 sketch probabilities, _PAD cells each side.
+GRID = 1_000
 _PAD = 2
 # Groups up to this size are resolved exactly from all their values.
-SMALL_GROUP = 200_000
+SMALL_GROUP = 8 * SKETCH_ACCURACY
 
 _GRID_PROBS = [i / GRID for i in range(GRID + 1)]
 
@@ -55,7 +58,7 @@ def _bracket_index(pos: Column, n: Column, side: int) -> Column:
     return (F.least(F.greatest(idx, F.lit(0)), F.lit(GRID)) + F.lit(1)).cast("int")
 
 
-def order_statistics(data: DataFrame, group_cols, positions, carry=(), force_full: bool = False) -> DataFrame:
+def order_statistics(data: DataFrame, group_cols, positions, carry=(), probabilities=None, force_full: bool = False) -> DataFrame:
     """Values at given 1-based sorted positions of ``_v`` within each group.
 
     ``data`` holds the group columns, a non-null double ``_v`` and the
@@ -64,21 +67,34 @@ def order_statistics(data: DataFrame, group_cols, positions, carry=(), force_ful
     columns. The result has the group columns, ``_n`` and ``_s0``, ``_s1``...
     A position outside 1..n gives null. Groups are few (columns, countries,
     boundaries), so their statistics rows are broadcast to the data.
+
+    With ``probabilities`` (one per position, the same for every group) the
+    sketch is read just below and above each; otherwise from a grid.
     """
     group_cols = list(group_cols)
+    if probabilities is not None:
+        sketch_probs = []
+        for p in probabilities:
+            sketch_probs += [max(0.0, float(p) - _MARGIN), min(1.0, float(p) + _MARGIN)]
+    else:
+        sketch_probs = _GRID_PROBS
     stats = data.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
-        F.percentile_approx("_v", _GRID_PROBS, SKETCH_ACCURACY).alias("_sk"),
+        F.percentile_approx("_v", sketch_probs, SKETCH_ACCURACY).alias("_sk"),
         *[F.first(c).alias(c) for c in carry],
     )
     pos = positions(F.col("_n"))
     small = (F.col("_n") <= F.lit(SMALL_GROUP)) | F.lit(force_full)
     bounds = []
     for i, p in enumerate(pos):
-        lo = F.element_at(F.col("_sk"), _bracket_index(p - F.lit(1), F.col("_n"), -1))
-        hi = F.element_at(F.col("_sk"), _bracket_index(p + F.lit(1), F.col("_n"), 1))
+        if probabilities is not None:
+            lo = F.col("_sk")[2 * i]
+            hi = F.col("_sk")[2 * i + 1]
+        else:
+            lo = F.element_at(F.col("_sk"), _bracket_index(p - F.lit(1), F.col("_n"), -1))
+            hi = F.element_at(F.col("_sk"), _bracket_index(p + F.lit(1), F.col("_n"), 1))
         bounds += [
             p.cast("long").alias(f"_p{i}"),
             F.when(small, F.col("_min")).otherwise(lo).alias(f"_lo{i}"),
@@ -158,7 +174,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probabilities, group_col
             out += [lower, F.least(lower + F.lit(1), n)]
         return out
 
-    stats = order_statistics(data, group_cols, positions)
+    stats = order_statistics(data, group_cols, positions, probabilities=[p for f in fracs for p in (f, f)])
     cols = []
     for i, f in enumerate(fracs):
         a, b = F.col(f"_s{2 * i}"), F.col(f"_s{2 * i + 1}")

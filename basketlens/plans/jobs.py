@@ -1,25 +1,391 @@
 """One job per published query: ``job(spark, data_dir) -> DataFrame``.
 
-``data_dir`` is a folder holding the parquet tables (``invoice_lines``,
-``workbooks``, ``scoring_params``). Each job reads what it needs, runs the
-library's operators with their default parameters and returns the result
-lazily or, where the job's work is a write, the rows it wrote.
+``data_dir`` is a folder holding the parquet tables ``invoice_lines``,
+``workbooks`` and ``scoring_params``. Each job reads what it needs, runs the
+library's operators with their default parameters and returns the result.
+Jobs whose work is a write (audience files, database tables, lake tables)
+write under the session's shared checkpoint folder and return the rows read
+back from what they wrote.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketlens.operators.cleaning import clean_for_rfm
+from basketlens.functions.cleaning import is_cancelled, is_complete
+from basketlens.functions.segments import SEGMENT_RULES, rfm_score_code, segment_of
+from basketlens.functions.special import column
+from basketlens.operators import calibration, profiling
+from basketlens.operators.cleaning import clean_for_rfm, clean_for_value_model, drop_incomplete, split_by_quality, stage_counts
+from basketlens.operators.clv import clv_sql, forecast, purchase_forecast_sql, scale_and_tier, spend_forecast_sql
+from basketlens.operators.fitting import fit_bgnbd, fit_gamma_gamma
+from basketlens.operators.lifetime import lifetime_summary, value_model_lines
+from basketlens.operators.outliers import cap_outliers, outlier_limits, stacked
+from basketlens.operators.quantiles import approx_quantile_values, exact_quantiles
+from basketlens.operators.rfm import keep_positive_monetary, rfm_metrics as customer_rfm_metrics, score_rfm
+from basketlens.plans import clv as clv_plans
 from basketlens.plans import rfm as rfm_plans
-from basketlens.sources.tables import read_lines
+from basketlens.plans.fixed import load_param_sets, with_param_sets
+from basketlens.plans.materialize import reliable
+from basketlens.schema import CLV_COLUMNS, LINE_COLUMNS
+from basketlens.sources.tables import read_lines, read_table
 
+PROBABILITIES = [Fraction(1, 100), Fraction(99, 100)]
 
-def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer scored into recency/frequency/spend quintiles and named."""
-    return rfm_plans.segment_customers(read_lines(spark, data_dir))
+
+def _lines(spark, data_dir):
+    return read_lines(spark, data_dir)
+
+
+# ---------------------------------------------------------------- cleaning
 
 
 def clean_lines_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines cleaned for RFM scoring, with the line total."""
-    return clean_for_rfm(read_lines(spark, data_dir))
+    return clean_for_rfm(_lines(spark, data_dir))
+
+
+def clean_lines_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines cleaned for value modelling, quantity and price clamped, with the line total."""
+    lines, _ = value_model_lines(_lines(spark, data_dir), None)
+    return lines
+
+
+def line_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact interpolated 1% and 99% quantiles of quantity and price of value-model lines."""
+    long_form = stacked(clean_for_value_model(_lines(spark, data_dir)), ["quantity", "price"])
+    q = exact_quantiles(long_form, "value", PROBABILITIES, group_cols=["column_name"], names=["p01", "p99"])
+    return q.select("column_name", F.expr("stack(2, 0.01D, p01, 0.99D, p99) AS (probability, value)"))
+
+
+def outlier_limits_table(lines: DataFrame) -> DataFrame:
+    cleaned = clean_for_value_model(lines)
+    limits = outlier_limits(cleaned)
+    spark = lines.sparkSession
+    counts = cleaned.agg(
+        *[F.count_if(F.col(c) < F.lit(limits[c][2])).alias(f"{c}_below") for c in limits],
+        *[F.count_if(F.col(c) > F.lit(limits[c][3])).alias(f"{c}_above") for c in limits],
+    ).collect()[0]
+    rows = [(c, *[float(v) for v in limits[c]], int(counts[f"{c}_below"]), int(counts[f"{c}_above"])) for c in limits]
+    return spark.createDataFrame(rows, "column_name string, p01 double, p99 double, low_limit double, up_limit double, below bigint, above bigint")
+
+
+def outlier_limits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clamping limits of quantity and price and how many lines each clamps."""
+    return outlier_limits_table(_lines(spark, data_dir))
+
+
+def line_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line with the first failed value-model check (null if it passes)."""
+    return split_by_quality(_lines(spark, data_dir))
+
+
+def cleaning_counts_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines left by each cleaning step, per stored country text."""
+    return stage_counts(_lines(spark, data_dir), ["country"]).select(
+        "country", *[F.col(c).cast("long") for c in ("raw", "complete", "not_cancelled", "positive_quantity")]
+    )
+
+
+# ---------------------------------------------------------------- profiling
+
+
+def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.shape_by_stage(_lines(spark, data_dir))
+
+
+def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.column_profile(_lines(spark, data_dir))
+
+
+def profile_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.null_counts(_lines(spark, data_dir))
+
+
+def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.describe(_lines(spark, data_dir), ["quantity", "price", "customer_id"])
+
+
+def profile_describe_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, _ = value_model_lines(_lines(spark, data_dir), None)
+    return profiling.describe(lines, ["quantity", "price", "customer_id"])
+
+
+def distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drop_incomplete(_lines(spark, data_dir)).agg(F.count_distinct("stock_code").alias("distinct_products"))
+
+
+def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drop_incomplete(_lines(spark, data_dir)).agg(F.approx_count_distinct("stock_code", 0.01).alias("distinct_products"))
+
+
+def approx_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drop_incomplete(_lines(spark, data_dir)).groupBy("country").agg(F.approx_count_distinct("customer_id", 0.01).alias("customers"))
+
+
+def product_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drop_incomplete(_lines(spark, data_dir)).groupBy("stock_code").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clv_plans.top_by(product_line_counts(spark, data_dir), "lines", 10, ["stock_code", "lines"], tiebreak="stock_code")
+
+
+def top_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import Window
+
+    top = drop_incomplete(_lines(spark, data_dir)).select("quantity").orderBy(F.desc("quantity")).limit(5)
+    return top.select(F.row_number().over(Window.orderBy(F.desc("quantity"))).cast("int").alias("rank"), "quantity")
+
+
+def latest_invoice_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    return lines.where(is_complete() & ~is_cancelled()).agg(F.max("invoice_date").alias("latest_invoice_date"))
+
+
+def preview_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    order = ["loaded_at", "invoice", "stock_code", "invoice_date", "quantity", "price", "customer_id", "description", "country"]
+    return _lines(spark, data_dir).orderBy(*[F.asc_nulls_first(c) for c in order]).limit(5).select(*LINE_COLUMNS)
+
+
+def approx_line_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    cleaned = clean_for_value_model(_lines(spark, data_dir))
+    rows = []
+    for c in ("quantity", "price"):
+        for p, v in zip((0.01, 0.99), approx_quantile_values(cleaned, c, [0.01, 0.99])):
+            rows.append((c, p, float(v) if v is not None else None))
+    return spark.createDataFrame(rows, "column_name string, probability double, value double")
+
+
+def approx_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    cleaned = clean_for_value_model(_lines(spark, data_dir))
+    rows = []
+    for c in ("quantity", "price"):
+        p01, p99 = approx_quantile_values(cleaned, c, [0.01, 0.99])
+        d = p99 - p01
+        rows.append((c, float(p01), float(p99), p01 - 1.5 * d, p99 + 1.5 * d))
+    return spark.createDataFrame(rows, "column_name string, p01 double, p99 double, low_limit double, up_limit double")
+
+
+# ---------------------------------------------------------------- RFM
+
+
+def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and total spend of every customer (spend of any sign)."""
+    return customer_rfm_metrics(clean_for_rfm(_lines(spark, data_dir)))
+
+
+def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer scored into recency/frequency/spend quintiles and named."""
+    return rfm_plans.segment_customers(_lines(spark, data_dir))
+
+
+def rfm_segmentation_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm_plans.segment_customers(_lines(spark, data_dir), group_cols=["country"])
+
+
+def approx_rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    metrics = reliable(keep_positive_monetary(customer_rfm_metrics(clean_for_rfm(_lines(spark, data_dir)))))
+    probs = [0.2, 0.4, 0.6, 0.8]
+    edges = {c: approx_quantile_values(metrics, c, probs) for c in ("recency", "monetary")}
+    return score_rfm(metrics, approx_edges=edges)
+
+
+def rfm_metrics_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.describe(rfm_segmentation(spark, data_dir), ["recency", "frequency", "monetary"])
+
+
+def rfm_segment_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm_plans.segment_means(rfm_segmentation(spark, data_dir))
+
+
+def rfm_score_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers in each of the 25 recency-by-frequency cells, empty cells included."""
+    counts = rfm_segmentation(spark, data_dir).groupBy("recency_score", "frequency_score").agg(F.count(F.lit(1)).alias("customers"))
+    cells = spark.range(25).select((F.col("id") / 5 + 1).cast("int").alias("recency_score"), (F.col("id") % 5 + 1).cast("int").alias("frequency_score"))
+    grid = cells.withColumn("segment", segment_of(rfm_score_code(F.col("recency_score"), F.col("frequency_score"))))
+    return grid.join(counts, ["recency_score", "frequency_score"], "left").select(
+        "recency_score", "frequency_score", "segment", F.coalesce("customers", F.lit(0)).cast("long").alias("customers")
+    )
+
+
+# ---------------------------------------------------------------- lifetime value
+
+
+def lifetime_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer recency, age, purchase count and mean spend (weeks), United Kingdom."""
+    lines, _ = value_model_lines(_lines(spark, data_dir), clv_plans.DEFAULT_COUNTRY)
+    return lifetime_summary(lines)
+
+
+def _uk_summary(spark, data_dir):
+    lines, _ = value_model_lines(_lines(spark, data_dir), clv_plans.DEFAULT_COUNTRY)
+    return reliable(lifetime_summary(lines))
+
+
+def bgnbd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    fit = fit_bgnbd(_uk_summary(spark, data_dir))[()]
+    p = fit.params
+    return spark.createDataFrame(
+        [(float(p["r"]), float(p["alpha"]), float(p["a"]), float(p["b"]), int(fit.customers), bool(fit.converged))],
+        "r double, alpha double, a double, b double, customers bigint, converged boolean",
+    )
+
+
+def gamma_gamma_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    fit = fit_gamma_gamma(_uk_summary(spark, data_dir))[()]
+    p = fit.params
+    return spark.createDataFrame(
+        [(float(p["p"]), float(p["q"]), float(p["v"]), int(fit.customers), bool(fit.converged))],
+        "p double, q double, v double, customers bigint, converged boolean",
+    )
+
+
+def _country_summaries(spark, data_dir):
+    lines, _ = value_model_lines(_lines(spark, data_dir), None)
+    return reliable(lifetime_summary(lines.where(F.col("country").isNotNull()), group_cols=["country"]))
+
+
+def bgnbd_fit_by_country(spark: SparkSession, data_dir: str, min_customers: int = 100) -> DataFrame:
+    fits = fit_bgnbd(_country_summaries(spark, data_dir), group_cols=["country"], min_customers=min_customers)
+    rows = [(k[0], *[float(f.params[n]) for n in ("r", "alpha", "a", "b")], int(f.customers)) for k, f in fits.items()]
+    return spark.createDataFrame(rows, "country string, r double, alpha double, a double, b double, customers bigint")
+
+
+def gamma_gamma_fit_by_country(spark: SparkSession, data_dir: str, min_customers: int = 100) -> DataFrame:
+    fits = fit_gamma_gamma(_country_summaries(spark, data_dir), group_cols=["country"], min_customers=min_customers)
+    rows = [(k[0], *[float(f.params[n]) for n in ("p", "q", "v")], int(f.customers)) for k, f in fits.items()]
+    return spark.createDataFrame(rows, "country string, p double, q double, v double, customers bigint")
+
+
+def clv_all_countries(spark: SparkSession, data_dir: str, min_customers: int = 100) -> DataFrame:
+    """Six-month CLV table with tiers for every country with enough repeat customers."""
+    summaries = _country_summaries(spark, data_dir)
+    purchase = fit_bgnbd(summaries, group_cols=["country"], min_customers=min_customers)
+    spend = fit_gamma_gamma(summaries, group_cols=["country"], min_customers=min_customers)
+    keys = sorted(set(purchase) & set(spend))
+    if not keys:
+        return spark.createDataFrame([], "country string, " + ", ".join(f"`{c}` {t}" for c, t in _CLV_TYPES))
+    params = spark.createDataFrame(
+        [(k[0], *[float(purchase[k].params[n]) for n in ("r", "alpha", "a", "b")], *[float(spend[k].params[n]) for n in ("p", "q", "v")]) for k in keys],
+        "country string, r double, alpha double, a double, b double, p double, q double, v double",
+    )
+    # One parameter row per country: a broadcast of a table the size of the country list.
+    joined = summaries.join(F.broadcast(params), "country")
+    scored = forecast(joined, {n: n for n in ("r", "alpha", "a", "b")}, {n: n for n in ("p", "q", "v")})
+    return scale_and_tier(scored, "clv", group_cols=["country"])
+
+
+_CLV_TYPES = [
+    ("customer_id", "bigint"), ("recency", "double"), ("T", "double"), ("frequency", "bigint"), ("monetary", "double"),
+    ("expected_purc_1_week", "double"), ("expected_purc_1_month", "double"), ("expected_average_profit", "double"),
+    ("clv", "double"), ("scaled_clv", "double"), ("segment", "string"),
+]
+
+
+def clv_country_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-month CLV forecast with value tiers, United Kingdom."""
+    return clv_plans.country_forecast(_lines(spark, data_dir))
+
+
+def approx_clv_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = clv_plans.fit_value_model(_lines(spark, data_dir))
+    return clv_plans.value_table(model, approx=True)
+
+
+def clv_forecast_any_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clv_plans.any_horizon_forecast(_lines(spark, data_dir), months=3)
+
+
+def clv_horizon_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clv_plans.horizon_top10(_lines(spark, data_dir))
+
+
+def clv_horizon_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clv_plans.horizon_rank_shift(_lines(spark, data_dir))
+
+
+def clv_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clv_plans.tier_summary(clv_country_forecast(spark, data_dir))
+
+
+def top_customers_by_clv(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return clv_plans.top_by(clv_country_forecast(spark, data_dir), "clv", k, ["customer_id", "clv", "scaled_clv"])
+
+
+def top_customers_by_purchases(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    return clv_plans.top_by(clv_country_forecast(spark, data_dir), "expected_purc_1_week", k, ["customer_id", "expected_purc_1_week", "expected_purc_1_month"])
+
+
+def top_customers_by_spend_forecast(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return clv_plans.top_by(clv_country_forecast(spark, data_dir), "expected_average_profit", k, ["customer_id", "monetary", "expected_average_profit"])
+
+
+def rfm_clv_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value tiers against RFM segments for the country's repeat customers."""
+    table = clv_country_forecast(spark, data_dir).select("customer_id", F.col("segment").alias("clv_tier"), "clv")
+    segments = rfm_segmentation(spark, data_dir).select("customer_id", F.col("segment").alias("rfm_segment"))
+    return table.join(segments, "customer_id", "left").groupBy("rfm_segment", "clv_tier").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("clv").alias("clv_sum")
+    )
+
+
+def frequency_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    summary = _uk_summary(spark, data_dir)
+    fit = fit_bgnbd(summary)[()]
+    return calibration.frequency_calibration(summary, {"fit": fit.params}).drop("param_set")
+
+
+# ---------------------------------------------------------------- fixed parameter sets
+
+
+def _fixed(spark, data_dir):
+    sets = load_param_sets(read_table(spark, data_dir, "scoring_params"))
+    return _uk_summary(spark, data_dir), sets
+
+
+_COLS_PARAMS = {n: n for n in ("r", "alpha", "a", "b")}
+_SPEND_PARAMS = {n: n for n in ("p", "q", "v")}
+
+
+def expected_purchases_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    summary, sets = _fixed(spark, data_dir)
+    paired = with_param_sets(summary, sets)
+    return paired.select(
+        "param_set",
+        "customer_id",
+        column(purchase_forecast_sql(1.0, _COLS_PARAMS)).alias("expected_1_week"),
+        column(purchase_forecast_sql(4.0, _COLS_PARAMS)).alias("expected_4_weeks"),
+    )
+
+
+def expected_spend_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    summary, sets = _fixed(spark, data_dir)
+    return with_param_sets(summary, sets).select("param_set", "customer_id", column(spend_forecast_sql(_SPEND_PARAMS)).alias("expected_spend"))
+
+
+def clv_fixed_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    summary, sets = _fixed(spark, data_dir)
+    paired = with_param_sets(summary, sets).withColumn("_spend", column(spend_forecast_sql(_SPEND_PARAMS)))
+    return paired.select(
+        "param_set",
+        "customer_id",
+        *[column(clv_sql(n, _COLS_PARAMS, "_spend", "discount_rate")).alias(name) for n, name in ((1, "clv_1_month"), (6, "clv_6_months"), (12, "clv_12_months"))],
+    )
+
+
+def frequency_calibration_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    summary, sets = _fixed(spark, data_dir)
+    return calibration.frequency_calibration(summary, sets)
+
+
+def clv_country_forecast_fixed(spark: SparkSession, data_dir: str, param_set: str = "baseline", months: int = 6) -> DataFrame:
+    summary, sets = _fixed(spark, data_dir)
+    if param_set not in sets:
+        raise ValueError(f"no parameter set named {param_set!r}")
+    p = sets[param_set]
+    scored = forecast(summary, {n: p[n] for n in ("r", "alpha", "a", "b")}, {n: p[n] for n in ("p", "q", "v")}, months, p["discount_rate"])
+    return scale_and_tier(scored, "clv")

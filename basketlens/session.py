@@ -79,3 +79,35 @@ def local_path(path: str) -> str:
 
 def is_local_path(path: str) -> bool:
     return path.startswith("file:") or os.path.isabs(path)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` does).
+
+    Jobs that run Python on executors (model fits, workbook parsing) call
+    this once per Spark context; a zip of the package is added to the
+    context's Python path.
+    """
+    import importlib.util
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    if importlib.util.find_spec("basketlens") is None:
+        return
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    target = os.path.join(folder, "basketlens.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(os.path.join(root, "basketlens")):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
