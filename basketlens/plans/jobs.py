@@ -27,11 +27,14 @@ from basketlens.operators.outliers import cap_outliers, outlier_limits, stacked
 from basketlens.operators.quantiles import approx_quantile_values, exact_quantiles
 from basketlens.operators.rfm import keep_positive_monetary, rfm_metrics as customer_rfm_metrics, score_rfm
 from basketlens.plans import clv as clv_plans
+from basketlens.plans import exports
 from basketlens.plans import rfm as rfm_plans
 from basketlens.plans.fixed import load_param_sets, with_param_sets
 from basketlens.plans.materialize import reliable
 from basketlens.schema import CLV_COLUMNS, LINE_COLUMNS
+from basketlens.session import work_path
 from basketlens.sources.tables import read_lines, read_table
+from basketlens.sources.workbooks import distinct_contents, ingest_workbooks
 
 PROBABILITIES = [Fraction(1, 100), Fraction(99, 100)]
 
@@ -79,8 +82,13 @@ def outlier_limits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with the first failed value-model check (null if it passes)."""
-    return split_by_quality(_lines(spark, data_dir))
+    """Every line with the first failed value-model check (null if it passes).
+
+    Passing lines go to a clean table and failing ones, with their reason, to
+    a quarantine table; the rows of both are returned.
+    """
+    base = work_path(spark, "line_quality_split")
+    return exports.write_quality_split(split_by_quality(_lines(spark, data_dir)), f"{base}/clean", f"{base}/quarantine")
 
 
 def cleaning_counts_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,3 +397,49 @@ def clv_country_forecast_fixed(spark: SparkSession, data_dir: str, param_set: st
     p = sets[param_set]
     scored = forecast(summary, {n: p[n] for n in ("r", "alpha", "a", "b")}, {n: p[n] for n in ("p", "q", "v")}, months, p["discount_rate"])
     return scale_and_tier(scored, "clv")
+
+
+# ---------------------------------------------------------------- exports and sources
+
+
+def rfm_audience_export(spark: SparkSession, data_dir: str, segment: str = "loyal_customers") -> DataFrame:
+    """Write the numbered customer list of one RFM segment as CSV and return it."""
+    return exports.export_segment_audience(rfm_segmentation(spark, data_dir), work_path(spark, "rfm_audience_export"), segment)
+
+
+def segment_audience_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one numbered CSV list per non-empty RFM segment and return all lists."""
+    return exports.export_all_segment_audiences(rfm_segmentation(spark, data_dir), work_path(spark, "segment_audience_lists"))
+
+
+def clv_tier_audience_export(spark: SparkSession, data_dir: str, tier: str = "A") -> DataFrame:
+    """Write the customers of one value tier, by clv, as a numbered CSV list and return it."""
+    return exports.export_tier_audience(clv_country_forecast(spark, data_dir), work_path(spark, "clv_tier_audience_export"), tier)
+
+
+EMBEDDED_DATABASE = "jdbc:derby:memory:basketlens;create=true"
+
+
+def clv_table_export(spark: SparkSession, data_dir: str, table: str = "customer_lifetime_value") -> DataFrame:
+    """Publish the country CLV table to a database table (replaced) and return what it holds.
+
+    Runs against an embedded in-memory database of the driver's JVM; pass a
+    server URL to :func:`basketlens.plans.exports.publish_clv_table` to
+    publish elsewhere.
+    """
+    return exports.publish_clv_table(clv_country_forecast(spark, data_dir), EMBEDDED_DATABASE, table)
+
+
+def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines of every sheet row of the workbook exports; unreadable files are quarantined."""
+    result = ingest_workbooks(read_table(spark, data_dir, "workbooks"))
+    result.quarantine.write.mode("overwrite").parquet(work_path(spark, "workbook_quarantine"))
+    return result.lines
+
+
+def workbook_rfm_segmentation(spark: SparkSession, data_dir: str, sheet: str = "Year 2010-2011") -> DataFrame:
+    """RFM segments of the lines in the exports' 2010-2011 sheets, each distinct file read once."""
+    result = ingest_workbooks(distinct_contents(read_table(spark, data_dir, "workbooks")))
+    result.quarantine.write.mode("overwrite").parquet(work_path(spark, "workbook_quarantine"))
+    lines = result.lines.where(F.col("sheet_name") == F.lit(sheet))
+    return rfm_plans.segment_customers(lines)
