@@ -50,10 +50,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     ``spark.checkpoint.dir``; a machine-local folder would lose data when an
     executor goes away, so the library refuses to invent one there.
     """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
     current = checkpoint_dir(spark)
     if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return spark.sparkContext.getCheckpointDir() or current
+        sc.setCheckpointDir(current)
+        return sc.getCheckpointDir() or current
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running on a cluster")
