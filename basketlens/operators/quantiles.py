@@ -31,7 +31,9 @@ _MARGIN = 3.0 / SKETCH_ACCURACY
 # GRID + 1 sketch probabilities, _PAD cells each side.
 GRID = 1_000
 _PAD = 2
-# Groups up to this size are resolved exactly from all their values.
+# Groups up to this size are resolved exactly from all their values. Above
+# it the brackets are guaranteed: three rank errors (3 n / SKETCH_ACCURACY)
+# exceed one rank error plus the two positions read.
 SMALL_GROUP = 8 * SKETCH_ACCURACY
 
 _GRID_PROBS = [i / GRID for i in range(GRID + 1)]
@@ -76,13 +78,15 @@ def order_statistics(data: DataFrame, group_cols, positions, carry=(), probabili
         sketch_probs = []
         for p in probabilities:
             sketch_probs += [max(0.0, float(p) - _MARGIN), min(1.0, float(p) + _MARGIN)]
+        accuracy = SKETCH_ACCURACY
     else:
         sketch_probs = _GRID_PROBS
+        accuracy = max(SKETCH_ACCURACY, 10 * GRID)
     stats = data.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
-        F.percentile_approx("_v", sketch_probs, SKETCH_ACCURACY).alias("_sk"),
+        F.percentile_approx("_v", sketch_probs, accuracy).alias("_sk"),
         *[F.first(c).alias(c) for c in carry],
     )
     pos = positions(F.col("_n"))
