@@ -11,6 +11,7 @@ from basketlens.functions.cleaning import exact_sum
 from basketlens.functions.dates import as_of_literal, elapsed_whole_days
 from basketlens.functions.segments import rfm_score_code, segment_of
 from basketlens.operators.quantiles import exact_quantiles, order_statistics, quantile_bin
+from basketlens.plans.materialize import reliable
 from basketlens.schema import RFM_COLUMNS
 
 QUINTILES = [Fraction(k, 5) for k in range(1, 5)]
@@ -77,6 +78,8 @@ def score_edges(metrics: DataFrame, group_cols, approx_edges: dict | None = None
             *[F.lit(float(e)).alias(f"m{k}") for k, e in zip(_KS, approx_edges["monetary"])],
             *[f"f{k}" for k in _KS],
         )
+    # One row per group, read by three later steps: computed once.
+    wide = reliable(wide)
     with_edges = metrics.join(F.broadcast(wide), group_cols)
     below = with_edges.groupBy(*group_cols).agg(*[F.count_if(F.col("frequency") < F.col(f"f{k}")).alias(f"c{k}") for k in _KS])
     # One row per (customer, k) whose frequency is the k-th boundary frequency.
@@ -90,7 +93,7 @@ def score_edges(metrics: DataFrame, group_cols, approx_edges: dict | None = None
     data = tied.select(*group_cols, "_k", F.col("customer_id").cast("double").alias("_v"), target.alias("_t"))
     ids = order_statistics(data, [*group_cols, "_k"], lambda n: [F.col("_t")], carry=["_t"])
     ids = ids.groupBy(*group_cols).agg(*[F.max(F.when(F.col("_k") == k, F.col("_s0"))).cast("long").alias(f"id{k}") for k in _KS])
-    return wide.join(ids, group_cols, "left")
+    return reliable(wide.join(ids, group_cols, "left"))
 
 
 def score_rfm(metrics: DataFrame, group_cols=(), approx_edges: dict | None = None) -> DataFrame:

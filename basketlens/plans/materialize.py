@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from basketlens.session import ensure_checkpoint_dir
+from basketlens.session import work_path
 
 
 def reliable(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
+    """Write ``df`` as a parquet table in the shared checkpoint folder and read it back.
 
-    Per-customer tables are read by several small jobs (edges, counts, fits).
-    A reliable checkpoint computes the upstream aggregation once and survives
-    the loss of any executor, unlike a cache or a local checkpoint.
+    Per-customer and per-group tables are read by several later steps
+    (edges, counts, fits). Writing them once computes the upstream plan a
+    single time (an RDD checkpoint would compute it twice: once to count and
+    once to save), survives the loss of any executor, unlike a cache or a
+    local checkpoint, and gives the optimizer the true size of the table.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
