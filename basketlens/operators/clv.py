@@ -44,13 +44,19 @@ def forecast(summary: DataFrame, purchase: dict, spend: dict, months: int = MONT
     the name of a column; ``discount_rate`` likewise. Forecasts are plain
     column expressions: no shuffle, evaluated where the rows are.
     """
-    return summary.withColumns(
+    # E(t) at each month end is its own column, so each hypergeometric series
+    # is summed once per row (the value formula reads every E twice).
+    horizons = {f"_e{i}": column(purchase_forecast_sql(float(WEEKS_PER_MONTH * i), purchase)) for i in range(1, months + 1)}
+    with_forecasts = summary.withColumns(
         {
             "expected_purc_1_week": column(purchase_forecast_sql(1.0, purchase)),
             "expected_purc_1_month": column(purchase_forecast_sql(4.0, purchase)),
             "expected_average_profit": column(spend_forecast_sql(spend)),
+            **horizons,
         }
-    ).withColumn("clv", column(clv_sql(months, purchase, "expected_average_profit", discount_rate)))
+    )
+    value = discounted_value_from_forecasts_sql(list(horizons), "expected_average_profit", discount_rate)
+    return with_forecasts.withColumn("clv", column(value)).drop(*horizons)
 
 
 def scale_and_tier(values: DataFrame, tier_on: str = "clv", group_cols=(), approx: bool = False) -> DataFrame:

@@ -39,7 +39,9 @@ def fit_value_model(lines: DataFrame, as_of=None, country: str | None = DEFAULT_
 
 def value_table(model: ValueModel, months: int = 6, tier_on: str = "clv", approx: bool = False) -> DataFrame:
     """The CLV table of a fitted model: forecasts, scaled value and tiers."""
-    scored = forecast(model.summary, model.purchase.params, model.spend.params, months)
+    # Tiering reads the forecasts several times (edges, brackets, labels):
+    # the series are summed once and the table written.
+    scored = reliable(forecast(model.summary, model.purchase.params, model.spend.params, months))
     return scale_and_tier(scored, tier_on, approx=approx)
 
 
