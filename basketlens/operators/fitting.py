@@ -220,7 +220,10 @@ def _minimise(model: _Model, data: DataFrame, group_cols, groups: list, start: d
                 params = dict(zip(model.names, points[key][idx]))
                 values[off] = (-s / got[0] + model.penalty(params)) if s is not None and math.isfinite(s) else math.inf
             f, g, H = _derivatives(values, dim, h)
-            if st["f"] is None or (math.isfinite(f) and f <= st["f"] and np.all(np.isfinite(g))):
+            # Partial sums arrive in any order, so an objective equal to the
+            # current one up to rounding counts as no worse.
+            noise = 1e-12 * (1.0 + abs(st["f"])) if st["f"] is not None and math.isfinite(st["f"]) else 0.0
+            if st["f"] is None or (math.isfinite(f) and f <= st["f"] + noise and np.all(np.isfinite(g))):
                 st.update(theta=st["trial"], f=f, g=g, H=H)
                 st["lam"] = max(st["lam"] / 5.0, 1e-12)
             else:
