@@ -48,9 +48,66 @@ def _stack(metrics: DataFrame, group_cols, columns) -> DataFrame:
     return metrics.select(*group_cols, F.expr(f"stack({len(columns)}, {pairs}) AS (column_name, value)"))
 
 
+# Customers are ranked by (frequency, customer_id). When both are small
+# non-negative integers the pair packs into one integer below 2**53, exact as
+# a double, and the rank edges are order statistics of that key.
+_ID_BITS = 33
+_FREQUENCY_LIMIT = 2 ** (53 - _ID_BITS)
+
+
+def _packable(metrics: DataFrame) -> bool:
+    row = metrics.agg(
+        F.min("customer_id").alias("lo"), F.max("customer_id").alias("hi"), F.min("frequency").alias("flo"), F.max("frequency").alias("fhi")
+    ).first()
+    if row is None or row["lo"] is None:
+        return True
+    return row["lo"] >= 0 and row["hi"] < 2**_ID_BITS and row["flo"] >= 0 and row["fhi"] < _FREQUENCY_LIMIT
+
+
 def score_edges(metrics: DataFrame, group_cols, approx_edges: dict | None = None) -> DataFrame:
     """Per group: quintile edges of recency (r1..r4) and monetary (m1..m4), and
-    the (frequency, customer_id) pairs at the frequency-rank edges.
+    the (frequency, customer_id) pairs (f1, id1)..(f4, id4) at the frequency-rank edges.
+
+    Customers are ranked 1..n by (frequency, customer_id); the k-th quintile
+    edge of the ranks is 1 + (n - 1) k / 5, so a customer lies above it exactly
+    when its rank exceeds j_k = 1 + floor((n - 1) k / 5). With packable ids the
+    pair at rank j_k is the j_k-th smallest packed key, found in the same pass
+    as the recency and spend edges; otherwise see ``_edges_by_tie_groups``.
+    """
+    group_cols = list(group_cols)
+    if not _packable(metrics):
+        return _edges_by_tie_groups(metrics, group_cols, approx_edges)
+    shift = F.lit(2**_ID_BITS)
+    keyed = metrics.withColumn("rank_key", F.col("frequency") * shift + F.col("customer_id"))
+    columns = ["rank_key"] if approx_edges is not None else ["recency", "monetary", "rank_key"]
+    edges = exact_quantiles(
+        _stack(keyed, group_cols, columns), "value", QUINTILES, group_cols=[*group_cols, "column_name"], names=["e1", "e2", "e3", "e4"], with_lower=True
+    )
+    keys = {k: F.max(F.when(F.col("column_name") == "rank_key", F.col(f"e{k}_lower"))).cast("long") for k in _KS}
+    wide = edges.groupBy(*group_cols).agg(
+        F.max(F.when(F.col("column_name") == "rank_key", F.col("n"))).alias("n"),
+        *[F.max(F.when(F.col("column_name") == "recency", F.col(f"e{k}"))).alias(f"r{k}") for k in _KS],
+        *[F.max(F.when(F.col("column_name") == "monetary", F.col(f"e{k}"))).alias(f"m{k}") for k in _KS],
+        *[keys[k].alias(f"_key{k}") for k in _KS],
+    )
+    unpacked = [
+        *[F.floor(F.col(f"_key{k}") / shift).cast("long").alias(f"f{k}") for k in _KS],
+        *[F.pmod(F.col(f"_key{k}"), shift).cast("long").alias(f"id{k}") for k in _KS],
+    ]
+    if approx_edges is not None:
+        wide = wide.select(
+            *group_cols, "n",
+            *[F.lit(float(e)).alias(f"r{k}") for k, e in zip(_KS, approx_edges["recency"])],
+            *[F.lit(float(e)).alias(f"m{k}") for k, e in zip(_KS, approx_edges["monetary"])],
+            *unpacked,
+        )
+    else:
+        wide = wide.select(*group_cols, "n", *[f"r{k}" for k in _KS], *[f"m{k}" for k in _KS], *unpacked)
+    return reliable(wide)
+
+
+def _edges_by_tie_groups(metrics: DataFrame, group_cols, approx_edges: dict | None = None) -> DataFrame:
+    """Edges for any ids: the rank edges through the boundary tie groups.
 
     Customers are ranked 1..n by (frequency, customer_id). The k-th quintile
     edge of the ranks is 1 + (n - 1) k / 5, so a customer lies above it exactly

@@ -91,3 +91,14 @@ def test_metrics_keep_non_positive_spend(spark):
     six = metrics.where("customer_id = 6").first()
     assert six.monetary == 0.0
     assert keep_positive_monetary(metrics).where("customer_id = 6").count() == 0
+
+
+@pytest.mark.parametrize("group_cols", [(), ("country",)])
+def test_packed_and_tie_group_edges_agree(spark, small_dir, monkeypatch, group_cols):
+    from basketlens.operators import rfm as R
+
+    lines = read_lines(spark, small_dir)
+    packed = {tuple(r) for r in segment_customers(lines, group_cols=list(group_cols)).collect()}
+    monkeypatch.setattr(R, "_packable", lambda metrics: False)
+    grouped = {tuple(r) for r in segment_customers(lines, group_cols=list(group_cols)).collect()}
+    assert packed == grouped and len(packed) > 0
