@@ -19,7 +19,7 @@ from basketlens.sources.tables import read_table
 #: Weights of the sources in name order, repeated from the start when they run out.
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 #: Documents per slice of a source when running totals are built.
-SLICE_ROWS = 100_000
+SLICE_ROWS = 2_000
 
 
 def text_quality(text: Column) -> Column:
