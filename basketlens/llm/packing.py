@@ -9,7 +9,9 @@ logarithmic time.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,11 +30,16 @@ CACHED_WORDS = 300_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+#: A full stop or comma that ends a word; cut off, it leaves fewer different words.
+_WORD_END = re.compile(rb"(?<=[a-z0-9])[.,](?=[ \n])")
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words seen before.
 
-    Holds for tokenizers that drop white space and never join text across it:
-    there the ids of a text are those of its blank-separated parts in a row.
+    Holds for tokenizers that drop white space, ignore case, and never join text
+    across white space or letters with punctuation: there the ids of a text are
+    those of its parts in a row.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -40,16 +47,29 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._ids: dict[str, bytes] = {}
+        self._ids: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+
+    @staticmethod
+    def _parts(text: str) -> list[bytes]:
+        data = text.encode()
+        if b"<|" not in data:
+            # Special tokens are case-sensitive, so texts that may hold one stay as they are.
+            data = _WORD_END.sub(rb" \g<0>", data.lower())
+        return data.replace(b"\n", b" ").split(b" ")
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self._ids) > CACHED_WORDS:
-            self._ids = {}
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*parts) - self._ids.keys())
-        for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._ids[word] = b"".join([i.to_bytes(4, "little") for i in encoding.ids])
+            # Words still in use come back from the older half.
+            self._ids, self._older = {}, self._ids
+        parts = [self._parts(text) for text in texts]
+        new = set().union(*parts) - self._ids.keys()
+        for word in new & self._older.keys():
+            self._ids[word] = self._older[word]
+        new = list(new - self._ids.keys())
+        for word, encoding in zip(new, self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+            self._ids[word] = array("I", encoding.ids).tobytes()
         for words in parts:
             yield b"".join(map(self._ids.__getitem__, words))
         for word in new:
