@@ -5,23 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The ten segment rules, tried in this order against the two-digit code
-# "<recency score><frequency score>". Each pattern must match the whole code.
-# The labels are output values and keep their spellings.
-SEGMENT_RULES = [
-    ("[1-2][1-2]", "hibernating"),
-    ("[1-2][3-4]", "at_Risk"),
-    ("[1-2]5", "cant_loose"),
-    ("3[1-2]", "about_to_sleep"),
-    ("33", "need_attention"),
-    ("[3-4][4-5]", "loyal_customers"),
-    ("41", "promising"),
-    ("51", "new_customers"),
-    ("[4-5][2-3]", "potential_loyalists"),
-    ("5[4-5]", "champions"),
-]
-
-SEGMENT_NAMES = [label for _, label in SEGMENT_RULES]
+# Segment names by recency score (rows, 1 to 5) and frequency score (columns, 1 to 5).
+# The names are output values and keep their spellings.
+SEGMENT_GRID = (
+    ("hibernating", "hibernating", "at_Risk", "at_Risk", "cant_loose"),
+    ("hibernating", "hibernating", "at_Risk", "at_Risk", "cant_loose"),
+    ("about_to_sleep", "about_to_sleep", "need_attention", "loyal_customers", "loyal_customers"),
+    ("promising", "potential_loyalists", "potential_loyalists", "loyal_customers", "loyal_customers"),
+    ("new_customers", "potential_loyalists", "potential_loyalists", "champions", "champions"),
+)
 
 
 def rfm_score_code(recency_score: Column, frequency_score: Column) -> Column:
@@ -29,13 +21,10 @@ def rfm_score_code(recency_score: Column, frequency_score: Column) -> Column:
     return F.concat(recency_score.cast("string"), frequency_score.cast("string"))
 
 
-def segment_of(code: Column) -> Column:
-    """Segment name of a score code; a code no rule matches stays as it is."""
-    expr = None
-    for pattern, label in SEGMENT_RULES:
-        cond = code.rlike(f"^(?:{pattern})$")
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(code)
+def segment_of(recency_score: Column, frequency_score: Column) -> Column:
+    """Segment name of a pair of scores from 1 to 5."""
+    names = F.array(*[F.lit(name) for row in SEGMENT_GRID for name in row])
+    return F.get(names, ((recency_score - 1) * 5 + frequency_score - 1).cast("int"))
 
 
 def value_tier(bin_number: Column) -> Column:

@@ -255,6 +255,14 @@ def _persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def require_converged(fits: dict) -> dict:
+    """``fits`` unchanged; raises if any of them stopped short of its optimum."""
+    for key, fit in fits.items():
+        if not fit.converged:
+            raise RuntimeError(f"the model did not converge for {key or 'the customers'} in {fit.iterations} steps")
+    return fits
+
+
 def fit_bgnbd(summary: DataFrame, penalizer: float = BGNBD_PENALIZER, group_cols=(), min_customers: int = 1) -> dict:
     """Fit r, alpha, a, b to (frequency, recency, T) rows, per group.
 
@@ -279,12 +287,13 @@ def fit_bgnbd(summary: DataFrame, penalizer: float = BGNBD_PENALIZER, group_cols
             if not group_cols:
                 raise ValueError("no customers to fit the purchase model to")
             continue
+        if r["n"] < min_customers:
+            continue
         if r["bad"] or r["neg"]:
             raise ValueError(f"purchase model input has recency > T or negative frequency in group {key}")
         if r["max_T"] is None or r["max_T"] <= 0:
             raise ValueError(f"purchase model input has no positive age in group {key}")
-        if r["n"] >= min_customers:
-            info[key] = (r["n"], r["max_T"])
+        info[key] = (r["n"], r["max_T"])
     if not info:
         return {}
     if group_cols:
@@ -320,10 +329,11 @@ def fit_gamma_gamma(summary: DataFrame, penalizer: float = GAMMA_GAMMA_PENALIZER
     info = {}
     for r in checks:
         key = tuple(r[c] for c in group_cols)
+        if r["n"] < max(min_customers, 1):
+            continue
         if r["bad"]:
             raise ValueError(f"spend model input needs monetary > 0 and frequency > 0 (group {key})")
-        if r["n"] >= max(min_customers, 1):
-            info[key] = r["n"]
+        info[key] = r["n"]
     if not info:
         if not group_cols:
             raise ValueError("no customers to fit the spend model to")

@@ -2,11 +2,9 @@
 
 ``percentile`` keeps every distinct value of a group in one task, which does
 not scale to a per-customer spend column over hundreds of millions of
-customers. Here each wanted order statistic is first bracketed by an
-approximate percentile sketch (mergeable, bounded rank error, built with
-partial aggregation), then only the rows inside the brackets are grouped by
-value and counted, and the exact value is read off running counts. At most a
-few values per ten thousand rows of a group are ever sorted in one place.
+customers. Here equal values are counted first, the counts are range-partitioned
+by value, and running counts within each partition plus the totals of the
+partitions before it give the sorted position of every value.
 
 The quantile at ``p`` of sorted values v1 <= ... <= vn is linearly
 interpolated: with h = 1 + (n - 1) p it is
@@ -22,21 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rank error of the sketch is at most n / SKETCH_ACCURACY.
-SKETCH_ACCURACY = 10_000
-# A target at a fixed probability p is bracketed by the sketch at p -+ _MARGIN
-# (three rank errors each side).
-_MARGIN = 3.0 / SKETCH_ACCURACY
-# Targets whose position differs per group are bracketed from a grid of
-# GRID + 1 sketch probabilities, _PAD cells each side.
-GRID = 1_000
-_PAD = 2
-# Groups up to this size are resolved exactly from all their values. Above
-# it the brackets are guaranteed: three rank errors (3 n / SKETCH_ACCURACY)
-# exceed one rank error plus the two positions read.
-SMALL_GROUP = 8 * SKETCH_ACCURACY
-
-_GRID_PROBS = [i / GRID for i in range(GRID + 1)]
+from basketlens.plans.materialize import reliable
 
 
 def _fraction(p) -> Fraction:
@@ -50,103 +34,27 @@ def _not_missing(col: Column) -> Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
-def _bracket_index(pos: Column, n: Column, side: int) -> Column:
-    """Grid index (1-based for element_at) a few cells below/above a position."""
-    cell = pos.cast("double") * F.lit(float(GRID)) / n.cast("double")
-    if side < 0:
-        idx = F.floor(cell) - F.lit(_PAD)
-    else:
-        idx = F.ceil(cell) + F.lit(_PAD)
-    return (F.least(F.greatest(idx, F.lit(0)), F.lit(GRID)) + F.lit(1)).cast("int")
-
-
-def order_statistics(data: DataFrame, group_cols, positions, carry=(), probabilities=None, force_full: bool = False) -> DataFrame:
+def order_statistics(data: DataFrame, group_cols, positions) -> DataFrame:
     """Values at given 1-based sorted positions of ``_v`` within each group.
 
-    ``data`` holds the group columns, a non-null double ``_v`` and the
-    ``carry`` columns (constant within a group). ``positions`` maps the stats
-    row (columns ``_n`` and the carried ones) to a list of long position
-    columns. The result has the group columns, ``_n`` and ``_s0``, ``_s1``...
-    A position outside 1..n gives null. Groups are few (columns, countries,
-    boundaries), so their statistics rows are broadcast to the data.
-
-    With ``probabilities`` (one per position, the same for every group) the
-    sketch is read just below and above each; otherwise from a grid.
+    ``data`` holds the group columns and a non-null double ``_v``. ``positions``
+    maps a group's number of values to a list of position columns. The result
+    has the group columns, ``_n`` and ``_s0``, ``_s1``...
     """
-    group_cols = list(group_cols)
-    if probabilities is not None:
-        sketch_probs = []
-        for p in probabilities:
-            sketch_probs += [max(0.0, float(p) - _MARGIN), min(1.0, float(p) + _MARGIN)]
-        accuracy = SKETCH_ACCURACY
-    else:
-        sketch_probs = _GRID_PROBS
-        accuracy = max(SKETCH_ACCURACY, 10 * GRID)
-    stats = data.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", sketch_probs, accuracy).alias("_sk"),
-        *[F.first(c).alias(c) for c in carry],
-    )
-    pos = positions(F.col("_n"))
-    small = (F.col("_n") <= F.lit(SMALL_GROUP)) | F.lit(force_full)
-    bounds = []
-    for i, p in enumerate(pos):
-        if probabilities is not None:
-            lo = F.col("_sk")[2 * i]
-            hi = F.col("_sk")[2 * i + 1]
-        else:
-            lo = F.element_at(F.col("_sk"), _bracket_index(p - F.lit(1), F.col("_n"), -1))
-            hi = F.element_at(F.col("_sk"), _bracket_index(p + F.lit(1), F.col("_n"), 1))
-        bounds += [
-            p.cast("long").alias(f"_p{i}"),
-            F.when(small, F.col("_min")).otherwise(lo).alias(f"_lo{i}"),
-            F.when(small, F.col("_max")).otherwise(hi).alias(f"_hi{i}"),
-        ]
-    stats = stats.select(*group_cols, "_n", *bounds)
-    m = len(pos)
-
-    if group_cols:
-        attached = data.select(*group_cols, "_v").join(F.broadcast(stats), group_cols)
-    else:
-        row = stats.collect()[0]
-        attached = data.select("_v", *[F.lit(row[c]).alias(c) for c in stats.columns])
-
-    v = F.col("_v")
-    brackets = [(v >= F.col(f"_lo{i}")) & (v <= F.col(f"_hi{i}")) for i in range(m)]
-    inside = reduce(lambda a, b: a | b, brackets)
-    region = reduce(
-        lambda a, b: a + b,
-        [F.when(v >= F.col(f"_lo{i}"), 1).otherwise(0) + F.when(v > F.col(f"_hi{i}"), 1).otherwise(0) for i in range(m)],
-    )
-    keys = group_cols + ["_n"] + [f"_p{i}" for i in range(m)]
-    counted = (
-        attached.select(*keys, inside.alias("_in"), F.when(inside, v).alias("_bv"), F.when(inside, F.lit(-1)).otherwise(region).alias("_region"), v)
-        .groupBy(*keys, "_in", "_bv", "_region")
-        .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_key"))
-    )
-    window = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()).orderBy("_key")
-    cum = counted.withColumn("_cum", F.sum("_c").over(window.rowsBetween(Window.unboundedPreceding, 0)))
-    cum = cum.withColumn("_prev", F.col("_cum") - F.col("_c"))
-    picks, misses = [], []
-    for i in range(m):
-        target = F.col(f"_p{i}")
-        hit = (F.col("_prev") < target) & (target <= F.col("_cum"))
-        picks.append(F.max(F.when(hit, F.col("_key"))).alias(f"_s{i}"))
-        misses.append(F.max(F.when(hit & ~F.col("_in"), F.lit(1)).otherwise(F.lit(0))))
-    missed = reduce(lambda a, b: F.greatest(a, b), misses) if misses else F.lit(0)
-    out = cum.groupBy(*group_cols).agg(F.first("_n").alias("_n"), *picks, missed.alias("_missed"))
-    # The sketch's rank-error bound rules out a missed bracket; should one
-    # happen anyway the job fails rather than return a wrong value.
-    return out.select(
-        *group_cols,
-        "_n",
-        *[
-            F.when(F.col("_missed") == 1, F.raise_error(F.lit("order statistic bracket missed"))).otherwise(F.col(f"_s{i}")).alias(f"_s{i}")
-            for i in range(m)
-        ],
-    )
+    keys = list(group_cols)
+    counted = data.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # Partition numbers are fixed once written, so running counts and totals agree.
+    ranged = reliable(counted.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()))
+    earlier = Window.unboundedPreceding, -1
+    totals = ranged.groupBy(*keys, "_part").agg(F.sum("_c").alias("_t"))
+    # One row per group and partition.
+    group = Window.partitionBy(*keys)
+    totals = totals.select(*keys, "_part", F.sum("_t").over(group).alias("_n"), F.coalesce(F.sum("_t").over(group.orderBy("_part").rowsBetween(*earlier)), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*keys, "_part").orderBy("_v").rowsBetween(*earlier)
+    placed = ranged.withColumn("_prev", F.coalesce(F.sum("_c").over(within), F.lit(0))).join(totals, [*keys, "_part"])
+    first, last = F.col("_before") + F.col("_prev"), F.col("_before") + F.col("_prev") + F.col("_c")
+    picks = [F.max(F.when((first < p) & (p <= last), F.col("_v"))).alias(f"_s{i}") for i, p in enumerate(positions(F.col("_n")))]
+    return placed.groupBy(*keys).agg(F.first("_n").alias("_n"), *picks)
 
 
 def _positions(n: Column, frac: Fraction):
@@ -178,7 +86,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probabilities, group_col
             out += [lower, F.least(lower + F.lit(1), n)]
         return out
 
-    stats = order_statistics(data, group_cols, positions, probabilities=[p for f in fracs for p in (f, f)])
+    stats = order_statistics(data, group_cols, positions)
     cols = []
     for i, f in enumerate(fracs):
         a, b = F.col(f"_s{2 * i}"), F.col(f"_s{2 * i + 1}")

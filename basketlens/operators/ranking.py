@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.plans.materialize import reliable
+
 
 def dense_positions(df: DataFrame, order, name: str) -> DataFrame:
     """Add ``name`` = 1-based position of each row in the given total order.
@@ -12,16 +14,15 @@ def dense_positions(df: DataFrame, order, name: str) -> DataFrame:
     The rows are range-partitioned and sorted by the order (Spark samples the
     keys to pick balanced boundaries), each partition numbers its rows, and
     the per-partition counts become offsets: a tiny table of one row per
-    partition, broadcast back. ``order`` must be a total order (end it with a
+    partition. ``order`` must be a total order (end it with a
     unique key) so that positions are well defined.
     """
-    from basketlens.plans.materialize import reliable
-
     sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = sorted_df.withColumn("_part", F.spark_partition_id())
-    # Partition ids are fixed once written, so counts and rows agree.
-    local = reliable(tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))))
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.withColumn("_offset", F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).fillna(0, ["_offset"])
-    out = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-    return out.withColumn(name, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset")
+    # The id holds the partition above bit 33 and, below, the place in it.
+    local = reliable(sorted_df.withColumn("_id", F.monotonically_increasing_id()))
+    part, place = F.shiftright("_id", 33), F.col("_id").bitwiseAND(F.lit(2**33 - 1))
+    counts = local.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    numbered = local.withColumn("_part", part).join(offsets, "_part")
+    return numbered.withColumn(name, F.col("_before") + place + 1).drop("_part", "_before", "_id")

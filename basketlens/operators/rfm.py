@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from basketlens.functions.cleaning import exact_sum
 from basketlens.functions.dates import as_of_literal, elapsed_whole_days
 from basketlens.functions.segments import rfm_score_code, segment_of
-from basketlens.operators.quantiles import exact_quantiles, order_statistics, quantile_bin
-from basketlens.plans.materialize import reliable
+from basketlens.operators.quantiles import exact_quantiles, quantile_bin
+from basketlens.operators.ranking import dense_positions
 from basketlens.schema import RFM_COLUMNS
 
-QUINTILES = [Fraction(k, 5) for k in range(1, 5)]
 _KS = range(1, 5)
+QUINTILES = [Fraction(k, 5) for k in _KS]
 
 
 def rfm_metrics(clean_lines: DataFrame, as_of=None, group_cols=()) -> DataFrame:
@@ -48,109 +48,13 @@ def _stack(metrics: DataFrame, group_cols, columns) -> DataFrame:
     return metrics.select(*group_cols, F.expr(f"stack({len(columns)}, {pairs}) AS (column_name, value)"))
 
 
-# Customers are ranked by (frequency, customer_id). When both are small
-# non-negative integers the pair packs into one integer below 2**53, exact as
-# a double, and the rank edges are order statistics of that key.
-_ID_BITS = 33
-_FREQUENCY_LIMIT = 2 ** (53 - _ID_BITS)
-
-
-def _packable(metrics: DataFrame) -> bool:
-    row = metrics.agg(
-        F.min("customer_id").alias("lo"), F.max("customer_id").alias("hi"), F.min("frequency").alias("flo"), F.max("frequency").alias("fhi")
-    ).first()
-    if row is None or row["lo"] is None:
-        return True
-    return row["lo"] >= 0 and row["hi"] < 2**_ID_BITS and row["flo"] >= 0 and row["fhi"] < _FREQUENCY_LIMIT
-
-
-def score_edges(metrics: DataFrame, group_cols, approx_edges: dict | None = None) -> DataFrame:
-    """Per group: quintile edges of recency (r1..r4) and monetary (m1..m4), and
-    the (frequency, customer_id) pairs (f1, id1)..(f4, id4) at the frequency-rank edges.
-
-    Customers are ranked 1..n by (frequency, customer_id); the k-th quintile
-    edge of the ranks is 1 + (n - 1) k / 5, so a customer lies above it exactly
-    when its rank exceeds j_k = 1 + floor((n - 1) k / 5). With packable ids the
-    pair at rank j_k is the j_k-th smallest packed key, found in the same pass
-    as the recency and spend edges; otherwise see ``_edges_by_tie_groups``.
-    """
-    group_cols = list(group_cols)
-    if not _packable(metrics):
-        return _edges_by_tie_groups(metrics, group_cols, approx_edges)
-    shift = F.lit(2**_ID_BITS)
-    keyed = metrics.withColumn("rank_key", F.col("frequency") * shift + F.col("customer_id"))
-    columns = ["rank_key"] if approx_edges is not None else ["recency", "monetary", "rank_key"]
-    edges = exact_quantiles(
-        _stack(keyed, group_cols, columns), "value", QUINTILES, group_cols=[*group_cols, "column_name"], names=["e1", "e2", "e3", "e4"], with_lower=True
-    )
-    keys = {k: F.max(F.when(F.col("column_name") == "rank_key", F.col(f"e{k}_lower"))).cast("long") for k in _KS}
-    wide = edges.groupBy(*group_cols).agg(
-        F.max(F.when(F.col("column_name") == "rank_key", F.col("n"))).alias("n"),
-        *[F.max(F.when(F.col("column_name") == "recency", F.col(f"e{k}"))).alias(f"r{k}") for k in _KS],
-        *[F.max(F.when(F.col("column_name") == "monetary", F.col(f"e{k}"))).alias(f"m{k}") for k in _KS],
-        *[keys[k].alias(f"_key{k}") for k in _KS],
-    )
-    unpacked = [
-        *[F.floor(F.col(f"_key{k}") / shift).cast("long").alias(f"f{k}") for k in _KS],
-        *[F.pmod(F.col(f"_key{k}"), shift).cast("long").alias(f"id{k}") for k in _KS],
-    ]
-    if approx_edges is not None:
-        wide = wide.select(
-            *group_cols, "n",
-            *[F.lit(float(e)).alias(f"r{k}") for k, e in zip(_KS, approx_edges["recency"])],
-            *[F.lit(float(e)).alias(f"m{k}") for k, e in zip(_KS, approx_edges["monetary"])],
-            *unpacked,
-        )
-    else:
-        wide = wide.select(*group_cols, "n", *[f"r{k}" for k in _KS], *[f"m{k}" for k in _KS], *unpacked)
-    return reliable(wide)
-
-
-def _edges_by_tie_groups(metrics: DataFrame, group_cols, approx_edges: dict | None = None) -> DataFrame:
-    """Edges for any ids: the rank edges through the boundary tie groups.
-
-    Customers are ranked 1..n by (frequency, customer_id). The k-th quintile
-    edge of the ranks is 1 + (n - 1) k / 5, so a customer lies above it exactly
-    when its rank exceeds j_k = 1 + floor((n - 1) k / 5). Rather than number
-    every customer (a global sort), this finds the pair at rank j_k: f_k is
-    the j_k-th smallest frequency, and id_k the (j_k - c_k)-th smallest id
-    among customers with frequency f_k, where c_k customers have a lower
-    frequency. Every step is an aggregate or a bracketed order statistic.
-    """
-    group_cols = list(group_cols)
-    columns = ["frequency"] if approx_edges is not None else ["recency", "monetary", "frequency"]
+def score_edges(metrics: DataFrame, group_cols) -> DataFrame:
+    """Quintile edges of recency (r1..r4) and monetary (m1..m4), one row per group."""
     edges = exact_quantiles(
-        _stack(metrics, group_cols, columns), "value", QUINTILES, group_cols=[*group_cols, "column_name"], names=["e1", "e2", "e3", "e4"], with_lower=True
+        _stack(metrics, group_cols, ["recency", "monetary"]), "value", QUINTILES, group_cols=[*group_cols, "column_name"], names=["e1", "e2", "e3", "e4"]
     )
-    wide = edges.groupBy(*group_cols).agg(
-        F.max(F.when(F.col("column_name") == "frequency", F.col("n"))).alias("n"),
-        *[F.max(F.when(F.col("column_name") == "recency", F.col(f"e{k}"))).alias(f"r{k}") for k in _KS],
-        *[F.max(F.when(F.col("column_name") == "monetary", F.col(f"e{k}"))).alias(f"m{k}") for k in _KS],
-        *[F.max(F.when(F.col("column_name") == "frequency", F.col(f"e{k}_lower"))).cast("long").alias(f"f{k}") for k in _KS],
-    )
-    if approx_edges is not None:
-        wide = wide.select(
-            *group_cols, "n",
-            *[F.lit(float(e)).alias(f"r{k}") for k, e in zip(_KS, approx_edges["recency"])],
-            *[F.lit(float(e)).alias(f"m{k}") for k, e in zip(_KS, approx_edges["monetary"])],
-            *[f"f{k}" for k in _KS],
-        )
-    # One row per group, read by three later steps: computed once.
-    wide = reliable(wide)
-    with_edges = metrics.join(F.broadcast(wide), group_cols)
-    below = with_edges.groupBy(*group_cols).agg(*[F.count_if(F.col("frequency") < F.col(f"f{k}")).alias(f"c{k}") for k in _KS])
-    # One row per (customer, k) whose frequency is the k-th boundary frequency.
-    ks = F.array(*[F.when(F.col("frequency") == F.col(f"f{k}"), F.lit(k)) for k in _KS])
-    tied = with_edges.select(*group_cols, "n", "customer_id", F.explode(F.filter(ks, lambda x: x.isNotNull())).alias("_k"))
-    tied = tied.join(F.broadcast(below), group_cols)
-    target = F.lit(None).cast("long")
-    for k in _KS:
-        j = F.lit(1) + F.floor((F.col("n") - F.lit(1)) * F.lit(k) / F.lit(5)).cast("long")
-        target = F.when(F.col("_k") == k, j - F.col(f"c{k}")).otherwise(target)
-    data = tied.select(*group_cols, "_k", F.col("customer_id").cast("double").alias("_v"), target.alias("_t"))
-    ids = order_statistics(data, [*group_cols, "_k"], lambda n: [F.col("_t")], carry=["_t"])
-    ids = ids.groupBy(*group_cols).agg(*[F.max(F.when(F.col("_k") == k, F.col("_s0"))).cast("long").alias(f"id{k}") for k in _KS])
-    return reliable(wide.join(ids, group_cols, "left"))
+    edge = lambda column, k: F.max(F.when(F.col("column_name") == column, F.col(f"e{k}"))).alias(f"{column[0]}{k}")
+    return edges.groupBy(*group_cols).agg(*[edge(c, k) for c in ("recency", "monetary") for k in _KS])
 
 
 def score_rfm(metrics: DataFrame, group_cols=(), approx_edges: dict | None = None) -> DataFrame:
@@ -166,14 +70,15 @@ def score_rfm(metrics: DataFrame, group_cols=(), approx_edges: dict | None = Non
     group_cols = list(group_cols)
     keys = group_cols or ["_all"]
     base = metrics if group_cols else metrics.withColumn("_all", F.lit(0))
-    edges = score_edges(base, keys, approx_edges)
-    # One statistics row per group: a broadcast of a table the size of the group count.
-    scored = base.join(F.broadcast(edges), keys)
-    freq, cid = F.col("frequency"), F.col("customer_id")
-    frequency_score = F.lit(1)
-    for k in _KS:
-        above = (freq > F.col(f"f{k}")) | ((freq == F.col(f"f{k}")) & (cid > F.col(f"id{k}")))
-        frequency_score = frequency_score + F.when(above, F.lit(1)).otherwise(F.lit(0))
+    ranked = dense_positions(base, [*keys, "frequency", "customer_id"], "_position")
+    groups = ranked.groupBy(*keys).agg(F.min("_position").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    if approx_edges is None:
+        groups = groups.join(score_edges(base, keys), keys)
+    else:
+        groups = groups.select("*", *[F.lit(float(e)).alias(f"{c[0]}{k}") for c in ("recency", "monetary") for k, e in zip(_KS, approx_edges[c])])
+    scored = ranked.join(groups, keys)
+    # With ranks 1..n, the bin is 1 + the number of quintile edges below the rank.
+    frequency_score = F.when(F.col("_n") == 1, F.lit(1)).otherwise(F.greatest(F.lit(1), F.expr("(5 * (_position - _first) + _n - 2) div (_n - 1)")))
     recency_score = F.lit(6) - quantile_bin(F.col("recency"), [F.col(f"r{k}") for k in _KS])
     monetary_score = quantile_bin(F.col("monetary"), [F.col(f"m{k}") for k in _KS])
     out = scored.select(
@@ -187,5 +92,5 @@ def score_rfm(metrics: DataFrame, group_cols=(), approx_edges: dict | None = Non
         monetary_score.cast("int").alias("monetary_score"),
     )
     code = rfm_score_code(F.col("recency_score"), F.col("frequency_score"))
-    out = out.withColumn("rfm_score", code).withColumn("segment", segment_of(F.col("rfm_score")))
+    out = out.withColumn("rfm_score", code).withColumn("segment", segment_of(F.col("recency_score"), F.col("frequency_score")))
     return out.select(*group_cols, *RFM_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.operators.clv import forecast, scale_and_tier
-from basketlens.operators.fitting import FitResult, fit_bgnbd, fit_gamma_gamma
+from basketlens.operators.fitting import FitResult, fit_bgnbd, fit_gamma_gamma, require_converged
 from basketlens.operators.lifetime import lifetime_summary, value_model_lines
 from basketlens.plans.materialize import reliable
 
@@ -32,8 +32,8 @@ def fit_value_model(lines: DataFrame, as_of=None, country: str | None = DEFAULT_
     """
     kept, limits = value_model_lines(lines, country)
     summary = reliable(lifetime_summary(kept, as_of))
-    purchase = fit_bgnbd(summary)[()]
-    spend = fit_gamma_gamma(summary)[()]
+    purchase = require_converged(fit_bgnbd(summary))[()]
+    spend = require_converged(fit_gamma_gamma(summary))[()]
     return ValueModel(summary, purchase, spend, limits)
 
 

@@ -6,27 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PARAM_NAMES = ("r", "alpha", "a", "b", "p", "q", "v", "discount_rate")
-# A parameter table is a short list of named sets; more rows than this is
-# not a parameter table and is refused rather than copied into every task.
-MAX_PARAM_SETS = 1_000
 
 
 def load_param_sets(params: DataFrame) -> dict:
     """``{param_set: {r, alpha, a, b, p, q, v, discount_rate}}`` from a parameter table."""
-    rows = params.limit(MAX_PARAM_SETS + 1).collect()
-    if len(rows) > MAX_PARAM_SETS:
-        raise ValueError(f"more than {MAX_PARAM_SETS} parameter sets")
-    return {r["param_set"]: {n: float(r[n]) for n in PARAM_NAMES} for r in rows}
+    return {r["param_set"]: {n: float(r[n]) for n in PARAM_NAMES} for r in params.collect()}
 
 
-def with_param_sets(summary: DataFrame, sets: dict) -> DataFrame:
-    """Pair every summary row with every parameter set (columns param_set, r, ... ).
-
-    The sets travel as one literal array and are exploded where the rows are:
-    no join and no shuffle.
-    """
-    structs = [
-        F.struct(F.lit(name).alias("param_set"), *[F.lit(float(vals[n])).alias(n) for n in PARAM_NAMES])
-        for name, vals in sets.items()
-    ]
-    return summary.select("*", F.explode(F.array(*structs)).alias("_set")).select(*summary.columns, "_set.*")
+def with_param_sets(summary: DataFrame, params: DataFrame) -> DataFrame:
+    """Pair every summary row with every row of a parameter table (columns param_set, r, ...)."""
+    return summary.crossJoin(params.select("param_set", *[F.col(n).cast("double").alias(n) for n in PARAM_NAMES]))

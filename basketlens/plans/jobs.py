@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.cleaning import is_cancelled, is_complete
-from basketlens.functions.segments import SEGMENT_RULES, rfm_score_code, segment_of
+from basketlens.functions.segments import segment_of
 from basketlens.functions.special import column
 from basketlens.operators import calibration, profiling
 from basketlens.operators.cleaning import clean_for_rfm, clean_for_value_model, drop_incomplete, split_by_quality, stage_counts
 from basketlens.operators.clv import clv_sql, forecast, purchase_forecast_sql, scale_and_tier, spend_forecast_sql
-from basketlens.operators.fitting import fit_bgnbd, fit_gamma_gamma
+from basketlens.operators.fitting import fit_bgnbd, fit_gamma_gamma, require_converged
 from basketlens.operators.lifetime import lifetime_summary, value_model_lines
 from basketlens.operators.outliers import cap_outliers, outlier_limits, stacked
 from basketlens.operators.quantiles import approx_quantile_values, exact_quantiles
@@ -214,7 +214,7 @@ def rfm_score_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in each of the 25 recency-by-frequency cells, empty cells included."""
     counts = rfm_segmentation(spark, data_dir).groupBy("recency_score", "frequency_score").agg(F.count(F.lit(1)).alias("customers"))
     cells = spark.range(25).select((F.col("id") / 5 + 1).cast("int").alias("recency_score"), (F.col("id") % 5 + 1).cast("int").alias("frequency_score"))
-    grid = cells.withColumn("segment", segment_of(rfm_score_code(F.col("recency_score"), F.col("frequency_score"))))
+    grid = cells.withColumn("segment", segment_of(F.col("recency_score"), F.col("frequency_score")))
     return grid.join(counts, ["recency_score", "frequency_score"], "left").select(
         "recency_score", "frequency_score", "segment", F.coalesce("customers", F.lit(0)).cast("long").alias("customers")
     )
@@ -272,8 +272,8 @@ def gamma_gamma_fit_by_country(spark: SparkSession, data_dir: str, min_customers
 def clv_all_countries(spark: SparkSession, data_dir: str, min_customers: int = 100) -> DataFrame:
     """Six-month CLV table with tiers for every country with enough repeat customers."""
     summaries = _country_summaries(spark, data_dir)
-    purchase = fit_bgnbd(summaries, group_cols=["country"], min_customers=min_customers)
-    spend = fit_gamma_gamma(summaries, group_cols=["country"], min_customers=min_customers)
+    purchase = require_converged(fit_bgnbd(summaries, group_cols=["country"], min_customers=min_customers))
+    spend = require_converged(fit_gamma_gamma(summaries, group_cols=["country"], min_customers=min_customers))
     keys = sorted(set(purchase) & set(spend))
     if not keys:
         return spark.createDataFrame([], "country string, " + ", ".join(f"`{c}` {t}" for c, t in _CLV_TYPES))
@@ -281,8 +281,7 @@ def clv_all_countries(spark: SparkSession, data_dir: str, min_customers: int = 1
         [(k[0], *[float(purchase[k].params[n]) for n in ("r", "alpha", "a", "b")], *[float(spend[k].params[n]) for n in ("p", "q", "v")]) for k in keys],
         "country string, r double, alpha double, a double, b double, p double, q double, v double",
     )
-    # One parameter row per country: a broadcast of a table the size of the country list.
-    joined = summaries.join(F.broadcast(params), "country")
+    joined = summaries.join(params, "country")
     scored = forecast(joined, {n: n for n in ("r", "alpha", "a", "b")}, {n: n for n in ("p", "q", "v")})
     return scale_and_tier(scored, "clv", group_cols=["country"])
 
@@ -351,8 +350,7 @@ def frequency_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fixed(spark, data_dir):
-    sets = load_param_sets(read_table(spark, data_dir, "scoring_params"))
-    return _uk_summary(spark, data_dir), sets
+    return _uk_summary(spark, data_dir), read_table(spark, data_dir, "scoring_params")
 
 
 _COLS_PARAMS = {n: n for n in ("r", "alpha", "a", "b")}
@@ -387,14 +385,14 @@ def clv_fixed_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_calibration_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     summary, sets = _fixed(spark, data_dir)
-    return calibration.frequency_calibration(summary, sets)
+    return calibration.frequency_calibration(summary, load_param_sets(sets))
 
 
 def clv_country_forecast_fixed(spark: SparkSession, data_dir: str, param_set: str = "baseline", months: int = 6) -> DataFrame:
     summary, sets = _fixed(spark, data_dir)
-    if param_set not in sets:
+    p = load_param_sets(sets.where(F.col("param_set") == param_set)).get(param_set)
+    if p is None:
         raise ValueError(f"no parameter set named {param_set!r}")
-    p = sets[param_set]
     scored = forecast(summary, {n: p[n] for n in ("r", "alpha", "a", "b")}, {n: p[n] for n in ("p", "q", "v")}, months, p["discount_rate"])
     return scale_and_tier(scored, "clv")
 

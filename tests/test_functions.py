@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.cleaning import is_cancelled, is_complete
 from basketlens.functions.dates import elapsed_whole_days
 from basketlens.functions.models import discounted_value, expected_purchases, expected_spend
-from basketlens.functions.segments import SEGMENT_NAMES, rfm_score_code, segment_of
+from basketlens.functions.segments import segment_of
 from basketlens.functions.special import column, log_gamma
 
 
@@ -33,14 +33,14 @@ def test_nan_counts_as_missing(spark):
     assert lines.unionByName(nan_row).unionByName(null_row).where(is_complete()).count() == 3
 
 
-def test_segment_grid_covers_every_code(spark):
+def test_every_cell_of_the_segment_grid(spark):
     codes = spark.range(25).select((F.col("id") / 5 + 1).cast("int").alias("r"), (F.col("id") % 5 + 1).cast("int").alias("f"))
-    rows = codes.select("r", "f", segment_of(rfm_score_code(F.col("r"), F.col("f"))).alias("s")).collect()
-    grid = {(x.r, x.f): x.s for x in rows}
-    assert set(grid.values()) == set(SEGMENT_NAMES)
-    assert grid[(5, 5)] == "champions" and grid[(5, 1)] == "new_customers" and grid[(4, 1)] == "promising"
-    assert grid[(3, 3)] == "need_attention" and grid[(1, 5)] == "cant_loose" and grid[(2, 3)] == "at_Risk"
-    assert grid[(3, 4)] == "loyal_customers" and grid[(4, 2)] == "potential_loyalists" and grid[(3, 2)] == "about_to_sleep"
+    grid = {(x.r, x.f): x.s for x in codes.select("r", "f", segment_of(F.col("r"), F.col("f")).alias("s")).collect()}
+    cells = {
+        "hibernating": "11 12 21 22", "at_Risk": "13 14 23 24", "cant_loose": "15 25", "about_to_sleep": "31 32", "need_attention": "33",
+        "loyal_customers": "34 35 44 45", "promising": "41", "new_customers": "51", "potential_loyalists": "42 43 52 53", "champions": "54 55",
+    }
+    assert grid == {(int(c[0]), int(c[1])): name for name, codes in cells.items() for c in codes.split()}
 
 
 def test_log_gamma_matches_python(spark):

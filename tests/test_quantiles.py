@@ -10,13 +10,7 @@ def numpy_quantile(values, p):
     return float(np.quantile(v, p, method="linear")) if len(v) else None
 
 
-@pytest.mark.parametrize("sketched", [False, True])
-def test_exact_quantiles_match_brute_force(spark, monkeypatch, sketched):
-    if sketched:
-        # A coarse sketch so that the 3000-value group is resolved through its brackets.
-        monkeypatch.setattr(Q, "SKETCH_ACCURACY", 100)
-        monkeypatch.setattr(Q, "_MARGIN", 3.0 / 100)
-        monkeypatch.setattr(Q, "SMALL_GROUP", 800)
+def test_exact_quantiles_match_brute_force(spark):
     rng = np.random.default_rng(7)
     rows = []
     for g, n in (("a", 3000), ("b", 57), ("c", 1)):

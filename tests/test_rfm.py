@@ -93,12 +93,21 @@ def test_metrics_keep_non_positive_spend(spark):
     assert keep_positive_monetary(metrics).where("customer_id = 6").count() == 0
 
 
-@pytest.mark.parametrize("group_cols", [(), ("country",)])
-def test_packed_and_tie_group_edges_agree(spark, small_dir, monkeypatch, group_cols):
-    from basketlens.operators import rfm as R
+@pytest.mark.parametrize("base", [0, 2**60, -(2**62)])
+def test_tied_frequencies_are_ranked_by_any_id(spark, base):
+    metrics = spark.range(20).selectExpr(f"id + {base}L AS customer_id", "id AS recency", "2L AS frequency", "1.0D + id AS monetary")
+    assert [r.frequency_score for r in score_rfm(metrics).orderBy("customer_id").collect()] == [1 + k // 4 for k in range(20)]
 
+
+def test_one_customer_scores_one(spark):
+    metrics = spark.range(1).selectExpr("id AS customer_id", "id AS recency", "2L AS frequency", "1.0D AS monetary")
+    assert score_rfm(metrics).select("recency_score", "frequency_score", "monetary_score").first()[:] == (5, 1, 1)
+
+
+def test_countries_are_scored_apart(spark, small_dir):
     lines = read_lines(spark, small_dir)
-    packed = {tuple(r) for r in segment_customers(lines, group_cols=list(group_cols)).collect()}
-    monkeypatch.setattr(R, "_packable", lambda metrics: False)
-    grouped = {tuple(r) for r in segment_customers(lines, group_cols=list(group_cols)).collect()}
-    assert packed == grouped and len(packed) > 0
+    together = segment_customers(lines, AS_OF, group_cols=["country"]).toPandas()
+    for country in together.country.drop_duplicates()[:3]:
+        alone = segment_customers(lines.where(F.col("country") == country), AS_OF).toPandas().sort_values("customer_id").reset_index(drop=True)
+        part = together[together.country == country].drop(columns="country").sort_values("customer_id").reset_index(drop=True)
+        assert part.equals(alone)
