@@ -8,6 +8,7 @@ logarithmic time.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -24,8 +25,8 @@ from basketlens.sources.tables import read_table
 
 #: Pieces packed together in one task; at most one poorly filled sequence comes from each.
 GROUP_PIECES = 50_000
-#: Words whose ids a task keeps at hand.
-CACHED_WORDS = 300_000
+#: Words whose ids a Python worker keeps at hand, twice over.
+CACHED_WORDS = 500_000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -77,9 +78,15 @@ class WordEncoder:
                 del self._ids[word]
 
 
+@functools.cache
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder per Python worker, so that its tasks share the words seen."""
+    return WordEncoder(tokenizer_file)
+
+
 def cut_documents(batches: Iterator[pa.RecordBatch], tokenizer_file: str, max_tokens: int, end_id: int) -> Iterator[pa.RecordBatch]:
     """Tokenise (doc_id, text) batches and cut each document into pieces."""
-    encoder, end, width = WordEncoder(tokenizer_file), end_id.to_bytes(4, "little"), 4 * max_tokens
+    encoder, end, width = word_encoder(tokenizer_file), end_id.to_bytes(4, "little"), 4 * max_tokens
     for batch in batches:
         for at in range(0, batch.num_rows, 200):
             part = batch.slice(at, 200)
