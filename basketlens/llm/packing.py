@@ -14,6 +14,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,10 @@ CACHED_WORDS = 500_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-#: A full stop or comma that ends a word; cut off, it leaves fewer different words.
-_WORD_END = re.compile(rb"(?<=[a-z0-9])[.,](?=[ \n])")
+#: Punctuation that ends a word, after a-z, a digit or one of the letters from U+00C0 to
+#: U+00FF; cut off, it leaves fewer different words.
+_PUNCTUATION = rb"[!-/:-@\[-`{-~]"
+_WORD_END = re.compile(_PUNCTUATION + rb"(?:(?<=[a-z0-9].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))" + _PUNCTUATION + rb"*(?=[ \n])")
 
 
 class WordEncoder:
@@ -65,7 +68,7 @@ class WordEncoder:
             # Words still in use come back from the older half.
             self._ids, self._older = {}, self._ids
         parts = [self._parts(text) for text in texts]
-        new = set().union(*parts) - self._ids.keys()
+        new = set(filterfalse(self._ids.__contains__, chain.from_iterable(parts)))
         for word in new & self._older.keys():
             self._ids[word] = self._older[word]
         new = list(new - self._ids.keys())

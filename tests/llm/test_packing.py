@@ -16,7 +16,7 @@ def tokenizer_file():
 
 
 # Made up for the test: blanks of all kinds, punctuation, special tokens and accents.
-TEXTS = ["", "Hello, World. it's 3.14... ok!!. ", "a\tb\r\nc d\x85e", "<|ENDOFTEXT|> <|endoftext|>. X", "É é ÉCOLE.\nÇa, va", "x" * 500, "a . , b"]
+TEXTS = ["", "Hello, World. it's 3.14... ok!!. ", "a\tb\r\nc d\x85e", "<|ENDOFTEXT|> <|endoftext|>. X", "É é ÉCOLE.\nÇa, va", "x" * 500, "a . , b", "word*** é!! ß.. ×.. …. it's' x'' \u0301. ok--\n"]
 
 
 def test_ids_equal_direct_encoding(tokenizer_file):
