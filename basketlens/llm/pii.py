@@ -111,7 +111,7 @@ _LOOKALIKE = re.compile("[Ͱ-ϿЀ-ԯ！-～]")
 DIGIT_WORDS = {
     "zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4",
     "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
-}
+}
 _WORDS = "|".join(DIGIT_WORDS)
 #: Four or more digits in a row, spelled out or written singly.
 _SPELLED = re.compile(rf"\b(?:{_WORDS}|\d)(?:[ ,-]{{1,2}}(?:{_WORDS}|\d)){{3,}}\b", re.I)

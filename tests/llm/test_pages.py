@@ -35,7 +35,7 @@ def test_rules_and_templates(spark):
     assert [(found[k].host, found[k].path, found[k].rule, found[k].verdict) for k in range(2, 7)] == [
         ("a.org", "/x", "org/", "allow"), ("a.example.org", "/es/1", "example.org/es/", "block"), ("example.org", "/en/12", "example.org/en/1", "block"),
         ("b.com", "/fr/1", "com/fr/", "allow"), ("b.com", "/de/2", "com/de/", "block"),
-    ]
+    ]
     assert (found[0].host, found[0].path, found[1].host, found[7].rule) == ("", "", "", None)
     assert {found[k].verdict for k in range(8, 48)} == {"block"} and {found[k].verdict for k in range(48, 88)} == {"allow"}
 
