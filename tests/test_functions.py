@@ -39,7 +39,7 @@ def test_every_cell_of_the_segment_grid(spark):
     cells = {
         "hibernating": "11 12 21 22", "at_Risk": "13 14 23 24", "cant_loose": "15 25", "about_to_sleep": "31 32", "need_attention": "33",
         "loyal_customers": "34 35 44 45", "promising": "41", "new_customers": "51", "potential_loyalists": "42 43 52 53", "champions": "54 55",
-    }
+    }
     assert grid == {(int(c[0]), int(c[1])): name for name, codes in cells.items() for c in codes.split()}
 
 
