@@ -181,15 +181,21 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _compare(table: pa.Table, words: int, percent: int) -> pa.Table:
-    """Groups within each family (and pair of tiles) of one bucket, as ties to one member."""
+    """Groups within each family (and pair of tiles) of one bucket, as ties to one member.
+
+    Rows that repeat a doc_id may bring another text than the one meant; its set
+    has another key and is left out.
+    """
     table = table.sort_by([("family", "ascending"), ("tiles", "ascending"), ("size", "ascending"), ("key", "ascending")])
     keys = table["key"].to_numpy()
     groups = np.stack([table["family"].to_numpy(), table["tiles"].to_numpy()], axis=1)
     starts = np.flatnonzero(np.r_[True, (groups[1:] != groups[:-1]).any(axis=1)])
     found = []
     for first, last in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]):
-        sets = list(shingle_sets(table["text"].slice(first, last - first).to_pylist(), words))
-        found += [(keys[first + i], keys[first + j]) for i, j in enumerate(linked_groups(sets, percent).tolist()) if i != j]
+        texts = table["text"].slice(first, last - first).to_pylist()
+        meant = {key: shingles for key, shingles in zip(keys[first:last].tolist(), shingle_sets(texts, words)) if len(shingles) and set_key(shingles) == key}
+        members = list(meant)
+        found += [(members[i], members[j]) for i, j in enumerate(linked_groups(list(meant.values()), percent).tolist()) if i != j]
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
@@ -199,8 +205,8 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     Documents link when their sets of ``words``-word shingles share at least
     ``percent`` % of their union; component_id is the smallest doc_id that links
     reach. A text without words has no shingles and is linked with nothing.
-    Equal sets are one from the start, however many documents have them. A null
-    doc_id takes part but names no component unless it is alone in it.
+    Equal sets are one from the start, however many documents have them. A row
+    without doc_id belongs to the group of an equal set and links no others.
     """
     ship_package(docs.sparkSession)
     texts = docs.select("doc_id", "text")

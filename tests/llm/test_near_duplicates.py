@@ -69,6 +69,12 @@ def test_one_document_of_each_group_stays(spark):
     assert distinct_documents(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_stay_apart(spark):
+    one, two = (" ".join(f"{c}{k}" for k in range(60)) for c in "ab")
+    alone = jaccard_groups(spark.createDataFrame([(5, one), (5, two), (4, one + " x"), (6, two + " y"), (None, one + " z"), (None, None)], "doc_id long, text string"))
+    assert sorted((r.doc_id, r.component_id) for r in alone.collect() if r.doc_id) == [(4, 4), (5, 4), (5, 5), (6, 5)]
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 160)] + [(7, 7)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
