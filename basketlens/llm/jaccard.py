@@ -29,6 +29,8 @@ GROUPS = 128
 FANOUT = 16
 #: Shingles that one task compares at a time; larger families are split into tiles.
 TILE_SHINGLES = 1_000_000
+#: Bits of the filter that keeps texts without a possible partner out of the shuffle: 2 MB at any size.
+FILTER_BITS = 1 << 24
 
 PART, DOCUMENT = 0, 1
 
@@ -237,6 +239,20 @@ def distinct_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     return rows.join(kept, F.col("_doc").eqNullSafe(F.col("_kept")), "semi").dropDuplicates(["_doc", "_text"]).select("_row.*")
 
 
+def _possible_members(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose doc_id may be in ``chosen``, and few others.
+
+    A bitmap of hashed ids, held as 64-bit words, has the same bound for any
+    number of documents, so it can be broadcast. The exact join follows.
+    """
+    slot = lambda doc_id: F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
+    bits = F.bit_or(F.expr("shiftleft(1L, cast(_slot % 64 AS int))"))
+    bitmap = chosen.select(slot("doc_id").alias("_slot")).groupBy(F.shiftright("_slot", 6).alias("_word")).agg(bits.alias("_bits"))
+    hashed = texts.withColumn("_slot", slot("doc_id"))
+    marked = (F.shiftright("_slot", 6) == F.col("_word")) & (F.getbit("_bits", (F.col("_slot") % 64).cast("int")) == 1)
+    return hashed.join(F.broadcast(bitmap), marked).select(*texts.columns)
+
+
 def _verified_links(texts: DataFrame, chosen: DataFrame, words: int, percent: int) -> DataFrame:
     """Compare one document per distinct set within each family.
 
@@ -251,7 +267,7 @@ def _verified_links(texts: DataFrame, chosen: DataFrame, words: int, percent: in
     pair = F.least("_tile", "_other") * F.col("n") + F.greatest("_tile", "_other")
     bucket = F.when(F.col("n") == 1, F.pmod(F.xxhash64("family"), F.lit(buckets))).otherwise(F.xxhash64("family", "tiles"))
     dealt = dealt.withColumn("tiles", pair).withColumn("bucket", bucket).select(F.col("doc_id").alias("_doc"), "key", "size", "family", "tiles", "bucket")
-    rows = texts.join(dealt, F.col("doc_id") == F.col("_doc")).select("bucket", "family", "tiles", "size", "key", "text")
+    rows = _possible_members(texts, chosen).join(dealt, F.col("doc_id") == F.col("_doc")).select("bucket", "family", "tiles", "size", "key", "text")
     return rows.groupBy("bucket").applyInArrow(lambda table: _compare(table, words, percent), "a long, b long")
 
 
