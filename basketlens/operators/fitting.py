@@ -35,6 +35,10 @@ _GRAD_TOL = 1e-9
 _MAX_ITER = 200
 
 
+class NoFit(ValueError):
+    """There are no customers to fit a model to, or they do not determine one."""
+
+
 @dataclass
 class FitResult:
     params: dict
@@ -259,7 +263,7 @@ def require_converged(fits: dict) -> dict:
     """``fits`` unchanged; raises if any of them stopped short of its optimum."""
     for key, fit in fits.items():
         if not fit.converged:
-            raise RuntimeError(f"the model did not converge for {key or 'the customers'} in {fit.iterations} steps")
+            raise NoFit(f"the model did not converge for {key or 'the customers'} in {fit.iterations} steps")
     return fits
 
 
@@ -279,13 +283,13 @@ def fit_bgnbd(summary: DataFrame, penalizer: float = BGNBD_PENALIZER, group_cols
         F.count_if(F.col("frequency") < 0).alias("neg"),
     ).collect()
     if not checks and not group_cols:
-        raise ValueError("no customers to fit the purchase model to")
+        raise NoFit("no customers to fit the purchase model to")
     info = {}
     for r in checks:
         key = tuple(r[c] for c in group_cols)
         if r["n"] == 0:
             if not group_cols:
-                raise ValueError("no customers to fit the purchase model to")
+                raise NoFit("no customers to fit the purchase model to")
             continue
         if r["n"] < min_customers:
             continue
@@ -336,7 +340,7 @@ def fit_gamma_gamma(summary: DataFrame, penalizer: float = GAMMA_GAMMA_PENALIZER
         info[key] = r["n"]
     if not info:
         if not group_cols:
-            raise ValueError("no customers to fit the spend model to")
+            raise NoFit("no customers to fit the spend model to")
         return {}
     data = _persisted(
         summary.groupBy(*group_cols, F.col("frequency").cast("double").alias("x"), F.col("monetary").alias("m")).agg(F.count(F.lit(1)).cast("double").alias("w"))

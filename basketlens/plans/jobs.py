@@ -31,7 +31,7 @@ from basketlens.plans import exports
 from basketlens.plans import rfm as rfm_plans
 from basketlens.plans.fixed import load_param_sets, with_param_sets
 from basketlens.plans.materialize import reliable
-from basketlens.schema import CLV_COLUMNS, LINE_COLUMNS
+from basketlens.schema import CLV_SCHEMA, LINE_COLUMNS
 from basketlens.session import work_path
 from basketlens.sources.tables import read_lines, read_table
 from basketlens.sources.workbooks import distinct_contents, ingest_workbooks
@@ -276,7 +276,7 @@ def clv_all_countries(spark: SparkSession, data_dir: str, min_customers: int = 1
     spend = require_converged(fit_gamma_gamma(summaries, group_cols=["country"], min_customers=min_customers))
     keys = sorted(set(purchase) & set(spend))
     if not keys:
-        return spark.createDataFrame([], "country string, " + ", ".join(f"`{c}` {t}" for c, t in _CLV_TYPES))
+        return spark.createDataFrame([], f"country string, {CLV_SCHEMA}")
     params = spark.createDataFrame(
         [(k[0], *[float(purchase[k].params[n]) for n in ("r", "alpha", "a", "b")], *[float(spend[k].params[n]) for n in ("p", "q", "v")]) for k in keys],
         "country string, r double, alpha double, a double, b double, p double, q double, v double",
@@ -286,13 +286,6 @@ def clv_all_countries(spark: SparkSession, data_dir: str, min_customers: int = 1
     return scale_and_tier(scored, "clv", group_cols=["country"])
 
 
-_CLV_TYPES = [
-    ("customer_id", "bigint"), ("recency", "double"), ("T", "double"), ("frequency", "bigint"), ("monetary", "double"),
-    ("expected_purc_1_week", "double"), ("expected_purc_1_month", "double"), ("expected_average_profit", "double"),
-    ("clv", "double"), ("scaled_clv", "double"), ("segment", "string"),
-]
-
-
 def clv_country_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-month CLV forecast with value tiers, United Kingdom."""
     return clv_plans.country_forecast(_lines(spark, data_dir))

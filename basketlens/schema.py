@@ -57,6 +57,10 @@ CLV_COLUMNS = SUMMARY_COLUMNS + [
     "scaled_clv",
     "segment",
 ]
+CLV_SCHEMA = (
+    "customer_id bigint, recency double, T double, frequency bigint, monetary double, expected_purc_1_week double, "
+    "expected_purc_1_month double, expected_average_profit double, clv double, scaled_clv double, segment string"
+)
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
