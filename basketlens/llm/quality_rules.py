@@ -34,21 +34,22 @@ def _with_repeated_words(texts: DataFrame) -> DataFrame:
     steps are columns of their own so that each is computed once per text.
     """
     size = F.size("words")
-    windows = F.transform(F.sequence(F.lit(0), size - 3), lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(3)]).bitwiseAND(F.bitwise_not("_low")).bitwiseOR(i.cast("long")))
-    top = lambda x: x.bitwiseAND(F.bitwise_not("_low"))
+    windows = F.transform(F.sequence(F.lit(0), size - 3), lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(3)]).bitwiseAND(F.col("_high")).bitwiseOR(i.cast("long")))
 
     def again(x: Column, i: Column) -> Column:
-        left, right = (F.get("_windows", i + step) for step in (-1, 1))
-        return F.coalesce(top(left) == top(x), F.lit(False)) | F.coalesce(top(right) == top(x), F.lit(False))
+        # Beyond the ends there is no neighbour, and null counts as false in a filter.
+        left, right = (F.get("_windows", i + step).bitwiseXOR(x).bitwiseAND(F.col("_high")) == 0 for step in (-1, 1))
+        return left | right
 
     nothing = F.struct(F.lit(0).cast("long").alias("words"), F.lit(-3).cast("long").alias("last"))
     cover = lambda s, p: F.struct((s["words"] + F.least(F.lit(3).cast("long"), p - s["last"])).alias("words"), p.alias("last"))
     return (
         texts.withColumn("_low", F.expr("shiftleft(1L, length(bin(size(words)))) - 1"))
+        .withColumn("_high", F.bitwise_not("_low"))
         .withColumn("_windows", F.when(size >= 4, F.sort_array(windows)).otherwise(F.array().cast("array<long>")))
         .withColumn("_again", F.sort_array(F.transform(F.filter("_windows", again), lambda x: x.bitwiseAND(F.col("_low")))))
         .withColumn("n_repeat_words", F.aggregate("_again", nothing, cover, lambda s: s["words"]))
-        .drop("_low", "_windows", "_again")
+        .drop("_low", "_high", "_windows", "_again")
     )
 
 
