@@ -12,8 +12,10 @@ DEFAULT_AS_OF = "2011-12-11 00:00:00"
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def as_of_literal(as_of: str | dt.datetime | dt.date | None = None) -> Column:
-    """The analysis date as a zone-less timestamp literal."""
+def as_of_literal(as_of: str | dt.datetime | dt.date | Column | None = None) -> Column:
+    """The analysis date as a zone-less timestamp literal; a column stays as it is."""
+    if isinstance(as_of, Column):
+        return as_of
     value = DEFAULT_AS_OF if as_of is None else as_of
     if isinstance(value, dt.datetime):
         value = value.strftime("%Y-%m-%d %H:%M:%S.%f")

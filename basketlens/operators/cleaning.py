@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.cleaning import is_cancelled, is_complete, line_total, quality_reason
+from basketlens.functions.dates import as_of_literal
 from basketlens.schema import LINE_COLUMNS, SOURCE_COLUMNS
 
 
@@ -28,6 +29,11 @@ def keep_positive_quantity(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("quantity") > 0)
 
 
+def lines_until(lines: DataFrame, as_of=None) -> DataFrame:
+    """Lines dated at or before the analysis date."""
+    return lines.where(F.col("invoice_date") <= as_of_literal(as_of))
+
+
 def keep_country(lines: DataFrame, country: str | None) -> DataFrame:
     """Lines of one country (exact text); ``None`` keeps every country."""
     return lines if country is None else lines.where(F.col("country") == F.lit(country))

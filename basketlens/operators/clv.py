@@ -32,31 +32,28 @@ def spend_forecast_sql(spend: dict) -> str:
     return expected_spend_sql("frequency", "monetary", spend["p"], spend["q"], spend["v"])
 
 
-def clv_sql(months: int, purchase: dict, spend_sql: str, discount_rate, periods_per_month=WEEKS_PER_MONTH) -> str:
-    forecasts = [purchase_forecast_sql(float(periods_per_month * i), purchase) for i in range(1, months + 1)]
-    return discounted_value_from_forecasts_sql(forecasts, spend_sql, discount_rate)
+def horizon_values(summary: DataFrame, purchase: dict, spend: dict, months, discount_rate=DISCOUNT_RATE) -> DataFrame:
+    """Add ``expected_average_profit`` and, for each n of ``months``, the value ``clv_n``.
+
+    ``purchase`` holds r, alpha, a, b and ``spend`` p, q, v, each a number or
+    the name of a column; ``discount_rate`` likewise. The expected purchases up
+    to a month end are a column of their own, which all horizons share.
+    """
+    ends = {f"_e{i}": column(purchase_forecast_sql(float(WEEKS_PER_MONTH * i), purchase)) for i in range(1, max(months) + 1)}
+    series = summary.withColumns({"expected_average_profit": column(spend_forecast_sql(spend)), **ends})
+    value = lambda n: column(discounted_value_from_forecasts_sql(list(ends)[:n], "expected_average_profit", discount_rate))
+    return series.withColumns({f"clv_{n}": value(n) for n in months}).drop(*ends)
 
 
 def forecast(summary: DataFrame, purchase: dict, spend: dict, months: int = MONTHS, discount_rate=DISCOUNT_RATE) -> DataFrame:
     """Add the purchase, spend and discounted value forecasts to a lifetime summary.
 
-    ``purchase`` holds r, alpha, a, b and ``spend`` p, q, v, each a number or
-    the name of a column; ``discount_rate`` likewise. Forecasts are plain
-    column expressions: no shuffle, evaluated where the rows are.
+    Forecasts are plain column expressions: no shuffle, evaluated where the rows are.
     """
-    # E(t) at each month end is its own column, so each hypergeometric series
-    # is summed once per row (the value formula reads every E twice).
-    horizons = {f"_e{i}": column(purchase_forecast_sql(float(WEEKS_PER_MONTH * i), purchase)) for i in range(1, months + 1)}
-    with_forecasts = summary.withColumns(
-        {
-            "expected_purc_1_week": column(purchase_forecast_sql(1.0, purchase)),
-            "expected_purc_1_month": column(purchase_forecast_sql(4.0, purchase)),
-            "expected_average_profit": column(spend_forecast_sql(spend)),
-            **horizons,
-        }
+    purchases = summary.withColumns(
+        {"expected_purc_1_week": column(purchase_forecast_sql(1.0, purchase)), "expected_purc_1_month": column(purchase_forecast_sql(4.0, purchase))}
     )
-    value = discounted_value_from_forecasts_sql(list(horizons), "expected_average_profit", discount_rate)
-    return with_forecasts.withColumn("clv", column(value)).drop(*horizons)
+    return horizon_values(purchases, purchase, spend, [months], discount_rate).withColumnRenamed(f"clv_{months}", "clv")
 
 
 def scale_and_tier(values: DataFrame, tier_on: str = "clv", group_cols=(), approx: bool = False) -> DataFrame:

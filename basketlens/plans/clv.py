@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.operators.clv import forecast, scale_and_tier
+from basketlens.functions.cleaning import exact_sum
+from basketlens.functions.dates import DEFAULT_AS_OF, as_of_literal
+from basketlens.functions.special import column
+from basketlens.operators.cleaning import lines_until
+from basketlens.operators.clv import forecast, horizon_values, purchase_forecast_sql, scale_and_tier, spend_forecast_sql
 from basketlens.operators.fitting import FitResult, fit_bgnbd, fit_gamma_gamma, require_converged
 from basketlens.operators.lifetime import lifetime_summary, value_model_lines
+from basketlens.operators.ranking import dense_positions
 from basketlens.plans.materialize import reliable
 
 DEFAULT_COUNTRY = "United Kingdom"
@@ -25,13 +31,18 @@ class ValueModel:
     limits: dict
 
 
-def fit_value_model(lines: DataFrame, as_of=None, country: str | None = DEFAULT_COUNTRY) -> ValueModel:
-    """Clean and clamp (limits over all countries), keep the country, summarise, fit.
+def summarise_customers(lines: DataFrame, as_of=None, country: str | None = DEFAULT_COUNTRY, group_cols=()) -> tuple[DataFrame, dict]:
+    """The stored lifetime summary of the lines up to ``as_of``, and the clamping limits.
 
-    The summary is checkpointed: both fits and the scoring read it.
+    The limits cover all countries; the country is kept afterwards.
     """
-    kept, limits = value_model_lines(lines, country)
-    summary = reliable(lifetime_summary(kept, as_of))
+    kept, limits = value_model_lines(lines_until(lines, as_of), country)
+    return reliable(lifetime_summary(kept, as_of, group_cols)), limits
+
+
+def fit_value_model(lines: DataFrame, as_of=None, country: str | None = DEFAULT_COUNTRY) -> ValueModel:
+    """Summarise the customers at the analysis date and fit both models to them."""
+    summary, limits = summarise_customers(lines, as_of, country)
     purchase = require_converged(fit_bgnbd(summary))[()]
     spend = require_converged(fit_gamma_gamma(summary))[()]
     return ValueModel(summary, purchase, spend, limits)
@@ -73,34 +84,22 @@ def horizon_top10(lines: DataFrame, as_of=None, country: str = DEFAULT_COUNTRY)
     The lines are those of the country table after cleaning and clamping;
     the reusable pipeline cleans and clamps them again and fits once.
     """
-    country_lines, _ = value_model_lines(lines, country)
+    country_lines, _ = value_model_lines(lines_until(lines, as_of), country)
     model = fit_value_model(country_lines.drop("total_price"), as_of, None)
-    one = top_by(forecast(model.summary, model.purchase.params, model.spend.params, 1), "clv", 10, ["customer_id", "clv"])
-    twelve = top_by(forecast(model.summary, model.purchase.params, model.spend.params, 12), "clv", 10, ["customer_id", "clv"])
-    return one.select("customer_id", F.col("rank").alias("rank_1_month"), F.col("clv").alias("clv_1_month")).join(
-        twelve.select("customer_id", F.col("rank").alias("rank_12_months"), F.col("clv").alias("clv_12_months")), "customer_id", "full_outer"
-    ).select("customer_id", "rank_1_month", "clv_1_month", "rank_12_months", "clv_12_months")
+    values = reliable(horizon_values(model.summary, model.purchase.params, model.spend.params, [1, 12]))
+    one = top_by(values, "clv_1", 10, ["customer_id", "clv_1"]).withColumnsRenamed({"rank": "rank_1_month", "clv_1": "clv_1_month"})
+    twelve = top_by(values, "clv_12", 10, ["customer_id", "clv_12"]).withColumnsRenamed({"rank": "rank_12_months", "clv_12": "clv_12_months"})
+    return one.join(twelve, "customer_id", "full_outer").select("customer_id", "rank_1_month", "clv_1_month", "rank_12_months", "clv_12_months")
 
 
 def horizon_rank_shift(lines: DataFrame, as_of=None, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Each customer's value rank at one and twelve months under one fit.
 
-    Ranks come from a sort of the per-customer table (a range-partitioned
-    global sort, not a single-partition window): rank = 1 + the number of
-    customers ordered before it.
+    Ranks come from a range-partitioned global sort, not a single-partition window.
     """
     model = fit_value_model(lines, as_of, country)
-    from basketlens.functions.special import column
-    from basketlens.operators.clv import clv_sql, spend_forecast_sql
-
-    spend = spend_forecast_sql(model.spend.params)
-    table = model.summary.select(
-        "customer_id",
-        column(clv_sql(1, model.purchase.params, spend, 0.01)).alias("clv_1_month"),
-        column(clv_sql(12, model.purchase.params, spend, 0.01)).alias("clv_12_months"),
-    )
-    from basketlens.operators.ranking import dense_positions
-
+    values = horizon_values(model.summary, model.purchase.params, model.spend.params, [1, 12])
+    table = values.select("customer_id", F.col("clv_1").alias("clv_1_month"), F.col("clv_12").alias("clv_12_months"))
     ranked = dense_positions(table, [F.desc("clv_1_month"), F.asc("customer_id")], "rank_1_month")
     ranked = dense_positions(ranked, [F.desc("clv_12_months"), F.asc("customer_id")], "rank_12_months")
     return ranked.select(
@@ -113,6 +112,58 @@ def horizon_rank_shift(lines: DataFrame, as_of=None, country: str = DEFAULT_COUN
     )
 
 
+def value_by_horizon(lines: DataFrame, as_of=None, country: str = DEFAULT_COUNTRY, months=(1, 3, 6, 12)) -> DataFrame:
+    """Value of each customer over several horizons under one fit: a row per customer and horizon."""
+    model = fit_value_model(lines, as_of, country)
+    values = horizon_values(model.summary, model.purchase.params, model.spend.params, months)
+    each = F.explode(F.array(*[F.struct(F.lit(n).alias("months"), F.col(f"clv_{n}").alias("clv")) for n in months]))
+    return values.select("customer_id", each.alias("_h")).select("customer_id", "_h.*")
+
+
+def churn_risk(lines: DataFrame, as_of=None, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Probability that each repeat customer has left for good, beside their value and tier."""
+    model = fit_value_model(lines, as_of, country)
+    r, alpha, a, b = (F.lit(float(model.purchase.params[n])) for n in ("r", "alpha", "a", "b"))
+    x, idle = F.col("frequency"), (alpha + F.col("T")) / (alpha + F.col("recency"))
+    odds = a / (b + x - 1) * F.pow(idle, r + x)
+    return value_table(model).select(
+        "customer_id", (F.col("T") - F.col("recency")).alias("weeks_since_purchase"), (1 - 1 / (1 + odds)).alias("churn_probability"), "clv", "segment"
+    )
+
+
+def _moment(as_of) -> dt.datetime:
+    if isinstance(as_of, dt.datetime):
+        return as_of
+    return dt.datetime.fromisoformat(str(DEFAULT_AS_OF if as_of is None else as_of))
+
+
+def holdout_check(lines: DataFrame, cutoff="2011-06-11 00:00:00", as_of=None, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Forecast from the lines up to ``cutoff`` beside what customers bought until ``as_of``.
+
+    Later lines are clamped to the limits found at the cutoff, so that nothing
+    of the later period reaches the forecast or its measure.
+    """
+    model = fit_value_model(lines, cutoff, country)
+    weeks = (_moment(as_of) - _moment(cutoff)) / dt.timedelta(days=7)
+    later = lines_until(lines, as_of).where(F.col("invoice_date") > as_of_literal(cutoff))
+    bought, _ = value_model_lines(later, country, model.limits)
+    actual = bought.groupBy("customer_id").agg(F.count_distinct("invoice").alias("_purchases"), exact_sum(F.col("total_price")).alias("_revenue"))
+    expected = model.summary.select(
+        "customer_id",
+        "frequency",
+        column(purchase_forecast_sql(float(weeks), model.purchase.params)).alias("expected_purchases"),
+        column(spend_forecast_sql(model.spend.params)).alias("_spend"),
+    )
+    return expected.join(actual, "customer_id", "left").select(
+        "customer_id",
+        "frequency",
+        "expected_purchases",
+        F.coalesce("_purchases", F.lit(0)).cast("long").alias("actual_purchases"),
+        (F.col("expected_purchases") * F.col("_spend")).alias("expected_revenue"),
+        F.coalesce("_revenue", F.lit(0.0)).alias("actual_revenue"),
+    )
+
+
 def tier_summary(table: DataFrame) -> DataFrame:
     """Count, mean and sum of every forecast column per value tier."""
     cols = ["recency", "T", "frequency", "monetary", "expected_purc_1_week", "expected_purc_1_month", "expected_average_profit", "clv", "scaled_clv"]

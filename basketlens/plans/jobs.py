@@ -20,14 +20,15 @@ from basketlens.functions.segments import segment_of
 from basketlens.functions.special import column
 from basketlens.operators import calibration, profiling
 from basketlens.operators.cleaning import clean_for_rfm, clean_for_value_model, drop_incomplete, split_by_quality, stage_counts
-from basketlens.operators.clv import clv_sql, forecast, purchase_forecast_sql, scale_and_tier, spend_forecast_sql
+from basketlens.operators.clv import forecast, horizon_values, purchase_forecast_sql, scale_and_tier, spend_forecast_sql
 from basketlens.operators.fitting import fit_bgnbd, fit_gamma_gamma, require_converged
 from basketlens.operators.lifetime import lifetime_summary, value_model_lines
 from basketlens.operators.outliers import cap_outliers, outlier_limits, stacked
 from basketlens.operators.quantiles import approx_quantile_values, exact_quantiles
 from basketlens.operators.rfm import keep_positive_monetary, rfm_metrics as customer_rfm_metrics, score_rfm
+from basketlens.plans import campaigns
 from basketlens.plans import clv as clv_plans
-from basketlens.plans import exports
+from basketlens.plans import exports, history, returns
 from basketlens.plans import rfm as rfm_plans
 from basketlens.plans.fixed import load_param_sets, with_param_sets
 from basketlens.plans.materialize import reliable
@@ -36,8 +37,6 @@ from basketlens.session import work_path
 from basketlens.sources.tables import read_lines, read_table
 from basketlens.sources.workbooks import distinct_contents, ingest_workbooks
 
-PROBABILITIES = [Fraction(1, 100), Fraction(99, 100)]
-
 
 def _lines(spark, data_dir):
     return read_lines(spark, data_dir)
@@ -57,11 +56,13 @@ def clean_lines_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
-def line_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact interpolated 1% and 99% quantiles of quantity and price of value-model lines."""
+def line_quantiles(spark: SparkSession, data_dir: str, probabilities=(0.01, 0.99)) -> DataFrame:
+    """Exact interpolated quantiles of quantity and price of value-model lines."""
     long_form = stacked(clean_for_value_model(_lines(spark, data_dir)), ["quantity", "price"])
-    q = exact_quantiles(long_form, "value", PROBABILITIES, group_cols=["column_name"], names=["p01", "p99"])
-    return q.select("column_name", F.expr("stack(2, 0.01D, p01, 0.99D, p99) AS (probability, value)"))
+    names = [f"q{i}" for i in range(len(probabilities))]
+    q = exact_quantiles(long_form, "value", [Fraction(str(p)) for p in probabilities], group_cols=["column_name"], names=names)
+    each = F.explode(F.array(*[F.struct(F.lit(float(p)).alias("probability"), F.col(n).alias("value")) for p, n in zip(probabilities, names)]))
+    return q.select("column_name", each.alias("_q")).select("column_name", "_q.*")
 
 
 def outlier_limits_table(lines: DataFrame) -> DataFrame:
@@ -81,13 +82,13 @@ def outlier_limits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlier_limits_table(_lines(spark, data_dir))
 
 
-def line_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_quality_split(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Every line with the first failed value-model check (null if it passes).
 
     Passing lines go to a clean table and failing ones, with their reason, to
     a quarantine table; the rows of both are returned.
     """
-    base = work_path(spark, "line_quality_split")
+    base = path or work_path(spark, "line_quality_split")
     return exports.write_quality_split(split_by_quality(_lines(spark, data_dir)), f"{base}/clean", f"{base}/quarantine")
 
 
@@ -154,9 +155,9 @@ def latest_invoice_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.where(is_complete() & ~is_cancelled()).agg(F.max("invoice_date").alias("latest_invoice_date"))
 
 
-def preview_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_lines(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     order = ["loaded_at", "invoice", "stock_code", "invoice_date", "quantity", "price", "customer_id", "description", "country"]
-    return _lines(spark, data_dir).orderBy(*[F.asc_nulls_first(c) for c in order]).limit(5).select(*LINE_COLUMNS)
+    return _lines(spark, data_dir).orderBy(*[F.asc_nulls_first(c) for c in order]).limit(n).select(*LINE_COLUMNS)
 
 
 def approx_line_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,38 +182,38 @@ def approx_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- RFM
 
 
-def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_metrics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Recency, frequency and total spend of every customer (spend of any sign)."""
-    return customer_rfm_metrics(clean_for_rfm(_lines(spark, data_dir)))
+    return customer_rfm_metrics(clean_for_rfm(_lines(spark, data_dir)), as_of)
 
 
-def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_segmentation(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every customer scored into recency/frequency/spend quintiles and named."""
-    return rfm_plans.segment_customers(_lines(spark, data_dir))
+    return rfm_plans.segment_customers(_lines(spark, data_dir), as_of)
 
 
-def rfm_segmentation_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_plans.segment_customers(_lines(spark, data_dir), group_cols=["country"])
+def rfm_segmentation_by_country(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return rfm_plans.segment_customers(_lines(spark, data_dir), as_of, ["country"])
 
 
-def approx_rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    metrics = reliable(keep_positive_monetary(customer_rfm_metrics(clean_for_rfm(_lines(spark, data_dir)))))
+def approx_rfm_segmentation(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    metrics = reliable(keep_positive_monetary(customer_rfm_metrics(clean_for_rfm(_lines(spark, data_dir)), as_of)))
     probs = [0.2, 0.4, 0.6, 0.8]
     edges = {c: approx_quantile_values(metrics, c, probs) for c in ("recency", "monetary")}
     return score_rfm(metrics, approx_edges=edges)
 
 
-def rfm_metrics_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.describe(rfm_segmentation(spark, data_dir), ["recency", "frequency", "monetary"])
+def rfm_metrics_describe(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return profiling.describe(rfm_segmentation(spark, data_dir, as_of), ["recency", "frequency", "monetary"])
 
 
-def rfm_segment_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_plans.segment_means(rfm_segmentation(spark, data_dir))
+def rfm_segment_means(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return rfm_plans.segment_means(rfm_segmentation(spark, data_dir, as_of))
 
 
-def rfm_score_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_score_grid(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Customers in each of the 25 recency-by-frequency cells, empty cells included."""
-    counts = rfm_segmentation(spark, data_dir).groupBy("recency_score", "frequency_score").agg(F.count(F.lit(1)).alias("customers"))
+    counts = rfm_segmentation(spark, data_dir, as_of).groupBy("recency_score", "frequency_score").agg(F.count(F.lit(1)).alias("customers"))
     cells = spark.range(25).select((F.col("id") / 5 + 1).cast("int").alias("recency_score"), (F.col("id") % 5 + 1).cast("int").alias("frequency_score"))
     grid = cells.withColumn("segment", segment_of(F.col("recency_score"), F.col("frequency_score")))
     return grid.join(counts, ["recency_score", "frequency_score"], "left").select(
@@ -223,19 +224,18 @@ def rfm_score_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- lifetime value
 
 
-def lifetime_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-customer recency, age, purchase count and mean spend (weeks), United Kingdom."""
-    lines, _ = value_model_lines(_lines(spark, data_dir), clv_plans.DEFAULT_COUNTRY)
-    return lifetime_summary(lines)
+def lifetime_summary_job(spark: SparkSession, data_dir: str, as_of=None, country: str | None = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
+    """Per-customer recency, age, purchase count and mean spend (weeks)."""
+    lines, _ = value_model_lines(_lines(spark, data_dir), country)
+    return lifetime_summary(lines, as_of)
 
 
-def _uk_summary(spark, data_dir):
-    lines, _ = value_model_lines(_lines(spark, data_dir), clv_plans.DEFAULT_COUNTRY)
-    return reliable(lifetime_summary(lines))
+def _summary(spark, data_dir, as_of=None, country=clv_plans.DEFAULT_COUNTRY):
+    return clv_plans.summarise_customers(_lines(spark, data_dir), as_of, country)[0]
 
 
-def bgnbd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    fit = fit_bgnbd(_uk_summary(spark, data_dir))[()]
+def bgnbd_fit(spark: SparkSession, data_dir: str, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
+    fit = fit_bgnbd(_summary(spark, data_dir, as_of, country))[()]
     p = fit.params
     return spark.createDataFrame(
         [(float(p["r"]), float(p["alpha"]), float(p["a"]), float(p["b"]), int(fit.customers), bool(fit.converged))],
@@ -243,8 +243,8 @@ def bgnbd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gamma_gamma_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    fit = fit_gamma_gamma(_uk_summary(spark, data_dir))[()]
+def gamma_gamma_fit(spark: SparkSession, data_dir: str, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
+    fit = fit_gamma_gamma(_summary(spark, data_dir, as_of, country))[()]
     p = fit.params
     return spark.createDataFrame(
         [(float(p["p"]), float(p["q"]), float(p["v"]), int(fit.customers), bool(fit.converged))],
@@ -252,26 +252,26 @@ def gamma_gamma_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _country_summaries(spark, data_dir):
-    lines, _ = value_model_lines(_lines(spark, data_dir), None)
-    return reliable(lifetime_summary(lines.where(F.col("country").isNotNull()), group_cols=["country"]))
+def _country_summaries(spark, data_dir, as_of):
+    summaries, _ = clv_plans.summarise_customers(_lines(spark, data_dir), as_of, None, ["country"])
+    return summaries
 
 
-def bgnbd_fit_by_country(spark: SparkSession, data_dir: str, min_customers: int = 100) -> DataFrame:
-    fits = fit_bgnbd(_country_summaries(spark, data_dir), group_cols=["country"], min_customers=min_customers)
+def bgnbd_fit_by_country(spark: SparkSession, data_dir: str, min_customers: int = 100, as_of=None) -> DataFrame:
+    fits = fit_bgnbd(_country_summaries(spark, data_dir, as_of), group_cols=["country"], min_customers=min_customers)
     rows = [(k[0], *[float(f.params[n]) for n in ("r", "alpha", "a", "b")], int(f.customers)) for k, f in fits.items()]
     return spark.createDataFrame(rows, "country string, r double, alpha double, a double, b double, customers bigint")
 
 
-def gamma_gamma_fit_by_country(spark: SparkSession, data_dir: str, min_customers: int = 100) -> DataFrame:
-    fits = fit_gamma_gamma(_country_summaries(spark, data_dir), group_cols=["country"], min_customers=min_customers)
+def gamma_gamma_fit_by_country(spark: SparkSession, data_dir: str, min_customers: int = 100, as_of=None) -> DataFrame:
+    fits = fit_gamma_gamma(_country_summaries(spark, data_dir, as_of), group_cols=["country"], min_customers=min_customers)
     rows = [(k[0], *[float(f.params[n]) for n in ("p", "q", "v")], int(f.customers)) for k, f in fits.items()]
     return spark.createDataFrame(rows, "country string, p double, q double, v double, customers bigint")
 
 
-def clv_all_countries(spark: SparkSession, data_dir: str, min_customers: int = 100) -> DataFrame:
+def clv_all_countries(spark: SparkSession, data_dir: str, min_customers: int = 100, as_of=None) -> DataFrame:
     """Six-month CLV table with tiers for every country with enough repeat customers."""
-    summaries = _country_summaries(spark, data_dir)
+    summaries = _country_summaries(spark, data_dir, as_of)
     purchase = require_converged(fit_bgnbd(summaries, group_cols=["country"], min_customers=min_customers))
     spend = require_converged(fit_gamma_gamma(summaries, group_cols=["country"], min_customers=min_customers))
     keys = sorted(set(purchase) & set(spend))
@@ -282,68 +282,116 @@ def clv_all_countries(spark: SparkSession, data_dir: str, min_customers: int = 1
         "country string, r double, alpha double, a double, b double, p double, q double, v double",
     )
     joined = summaries.join(params, "country")
-    scored = forecast(joined, {n: n for n in ("r", "alpha", "a", "b")}, {n: n for n in ("p", "q", "v")})
+    scored = reliable(forecast(joined, _COLS_PARAMS, _SPEND_PARAMS))
     return scale_and_tier(scored, "clv", group_cols=["country"])
 
 
-def clv_country_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six-month CLV forecast with value tiers, United Kingdom."""
-    return clv_plans.country_forecast(_lines(spark, data_dir))
+def clv_country_forecast(spark: SparkSession, data_dir: str, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY, months: int = 6) -> DataFrame:
+    """CLV forecast with value tiers for one country's repeat customers."""
+    return clv_plans.country_forecast(_lines(spark, data_dir), as_of, country, months)
 
 
-def approx_clv_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = clv_plans.fit_value_model(_lines(spark, data_dir))
+def approx_clv_tiers(spark: SparkSession, data_dir: str, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
+    model = clv_plans.fit_value_model(_lines(spark, data_dir), as_of, country)
     return clv_plans.value_table(model, approx=True)
 
 
-def clv_forecast_any_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clv_plans.any_horizon_forecast(_lines(spark, data_dir), months=3)
+def clv_forecast_any_horizon(spark: SparkSession, data_dir: str, months: int = 3, as_of=None) -> DataFrame:
+    return clv_plans.any_horizon_forecast(_lines(spark, data_dir), months, as_of)
 
 
-def clv_horizon_top10(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clv_plans.horizon_top10(_lines(spark, data_dir))
+def clv_horizon_top10(spark: SparkSession, data_dir: str, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
+    return clv_plans.horizon_top10(_lines(spark, data_dir), as_of, country)
 
 
-def clv_horizon_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clv_plans.horizon_rank_shift(_lines(spark, data_dir))
+def clv_horizon_rank_shift(spark: SparkSession, data_dir: str, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
+    return clv_plans.horizon_rank_shift(_lines(spark, data_dir), as_of, country)
 
 
-def clv_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clv_plans.tier_summary(clv_country_forecast(spark, data_dir))
+def clv_tier_summary(spark: SparkSession, data_dir: str, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
+    return clv_plans.tier_summary(clv_country_forecast(spark, data_dir, as_of, country))
 
 
-def top_customers_by_clv(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return clv_plans.top_by(clv_country_forecast(spark, data_dir), "clv", k, ["customer_id", "clv", "scaled_clv"])
+def top_customers_by_clv(spark: SparkSession, data_dir: str, k: int = 10, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
+    return clv_plans.top_by(clv_country_forecast(spark, data_dir, as_of, country), "clv", k, ["customer_id", "clv", "scaled_clv"])
 
 
-def top_customers_by_purchases(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    return clv_plans.top_by(clv_country_forecast(spark, data_dir), "expected_purc_1_week", k, ["customer_id", "expected_purc_1_week", "expected_purc_1_month"])
+def top_customers_by_purchases(spark: SparkSession, data_dir: str, k: int = 15, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
+    return clv_plans.top_by(clv_country_forecast(spark, data_dir, as_of, country), "expected_purc_1_week", k, ["customer_id", "expected_purc_1_week", "expected_purc_1_month"])
 
 
-def top_customers_by_spend_forecast(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    return clv_plans.top_by(clv_country_forecast(spark, data_dir), "expected_average_profit", k, ["customer_id", "monetary", "expected_average_profit"])
+def top_customers_by_spend_forecast(spark: SparkSession, data_dir: str, k: int = 20, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
+    return clv_plans.top_by(clv_country_forecast(spark, data_dir, as_of, country), "expected_average_profit", k, ["customer_id", "monetary", "expected_average_profit"])
 
 
-def rfm_clv_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_clv_crosstab(spark: SparkSession, data_dir: str, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
     """Value tiers against RFM segments for the country's repeat customers."""
-    table = clv_country_forecast(spark, data_dir).select("customer_id", F.col("segment").alias("clv_tier"), "clv")
-    segments = rfm_segmentation(spark, data_dir).select("customer_id", F.col("segment").alias("rfm_segment"))
+    table = clv_country_forecast(spark, data_dir, as_of, country).select("customer_id", F.col("segment").alias("clv_tier"), "clv")
+    segments = rfm_segmentation(spark, data_dir, as_of).select("customer_id", F.col("segment").alias("rfm_segment"))
     return table.join(segments, "customer_id", "left").groupBy("rfm_segment", "clv_tier").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("clv").alias("clv_sum")
     )
 
 
-def frequency_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    summary = _uk_summary(spark, data_dir)
+def frequency_calibration(spark: SparkSession, data_dir: str, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
+    summary = _summary(spark, data_dir, as_of, country)
     fit = fit_bgnbd(summary)[()]
     return calibration.frequency_calibration(summary, {"fit": fit.params}).drop("param_set")
 
 
+def clv_forecast_by_horizon_table(spark: SparkSession, data_dir: str, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
+    """Lifetime value at 1, 3, 6 and 12 months from one fit, in long form."""
+    return clv_plans.value_by_horizon(_lines(spark, data_dir), as_of, country)
+
+
+def clv_segment_summary(spark: SparkSession, data_dir: str, as_of=None, months: int = 6) -> DataFrame:
+    """Forecast columns summed and averaged per value tier, over all countries together."""
+    return clv_plans.tier_summary(clv_forecast_any_horizon(spark, data_dir, months, as_of))
+
+
+def churn_risk_table(spark: SparkSession, data_dir: str, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
+    """How likely each repeat customer has left, beside their value, to choose whom to win back."""
+    return clv_plans.churn_risk(_lines(spark, data_dir), as_of, country)
+
+
+def clv_holdout_check(spark: SparkSession, data_dir: str, cutoff="2011-06-11 00:00:00", as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
+    """The value forecast of an earlier date beside what customers then bought."""
+    return clv_plans.holdout_check(_lines(spark, data_dir), cutoff, as_of, country)
+
+
+# ---------------------------------------------------------------- customers over time
+
+
+def cohort_retention(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Returning customers and their spend per first-purchase month."""
+    return history.cohort_retention(_lines(spark, data_dir), as_of)
+
+
+def rfm_segment_migration(spark: SparkSession, data_dir: str, earlier_as_of="2011-06-11 00:00:00", as_of=None) -> DataFrame:
+    """Customers who moved from each segment to each other one between two dates."""
+    return history.segment_migration(_lines(spark, data_dir), earlier_as_of, as_of)
+
+
+def rfm_segmentation_rolling(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every customer's segment at each month end, from the twelve months before it."""
+    return history.rolling_segments(_lines(spark, data_dir), as_of)
+
+
+def segment_product_affinity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Products that a segment buys more often than customers at large."""
+    return campaigns.product_affinity(_lines(spark, data_dir), as_of)
+
+
+def returns_netted_purchases(spark: SparkSession, data_dir: str, unmatched_path: str | None = None) -> DataFrame:
+    """Purchases less the units that cancelled lines took back from them."""
+    return returns.net_purchases(_lines(spark, data_dir), unmatched_path or work_path(spark, "unmatched_returns"))
+
+
 # ---------------------------------------------------------------- fixed parameter sets
 
 
-def _fixed(spark, data_dir):
-    return _uk_summary(spark, data_dir), read_table(spark, data_dir, "scoring_params")
+def _fixed(spark, data_dir, as_of=None, country=clv_plans.DEFAULT_COUNTRY):
+    return _summary(spark, data_dir, as_of, country), read_table(spark, data_dir, "scoring_params")
 
 
 _COLS_PARAMS = {n: n for n in ("r", "alpha", "a", "b")}
@@ -368,11 +416,9 @@ def expected_spend_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clv_fixed_params(spark: SparkSession, data_dir: str) -> DataFrame:
     summary, sets = _fixed(spark, data_dir)
-    paired = with_param_sets(summary, sets).withColumn("_spend", column(spend_forecast_sql(_SPEND_PARAMS)))
-    return paired.select(
-        "param_set",
-        "customer_id",
-        *[column(clv_sql(n, _COLS_PARAMS, "_spend", "discount_rate")).alias(name) for n, name in ((1, "clv_1_month"), (6, "clv_6_months"), (12, "clv_12_months"))],
+    values = horizon_values(with_param_sets(summary, sets), _COLS_PARAMS, _SPEND_PARAMS, [1, 6, 12], "discount_rate")
+    return values.select(
+        "param_set", "customer_id", F.col("clv_1").alias("clv_1_month"), F.col("clv_6").alias("clv_6_months"), F.col("clv_12").alias("clv_12_months")
     )
 
 
@@ -381,44 +427,49 @@ def frequency_calibration_fixed(spark: SparkSession, data_dir: str) -> DataFrame
     return calibration.frequency_calibration(summary, load_param_sets(sets))
 
 
-def clv_country_forecast_fixed(spark: SparkSession, data_dir: str, param_set: str = "baseline", months: int = 6) -> DataFrame:
-    summary, sets = _fixed(spark, data_dir)
+def clv_country_forecast_fixed(spark: SparkSession, data_dir: str, param_set: str = "baseline", months: int = 6, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
+    summary, sets = _fixed(spark, data_dir, as_of, country)
     p = load_param_sets(sets.where(F.col("param_set") == param_set)).get(param_set)
     if p is None:
         raise ValueError(f"no parameter set named {param_set!r}")
-    scored = forecast(summary, {n: p[n] for n in ("r", "alpha", "a", "b")}, {n: p[n] for n in ("p", "q", "v")}, months, p["discount_rate"])
+    scored = reliable(forecast(summary, {n: p[n] for n in _COLS_PARAMS}, {n: p[n] for n in _SPEND_PARAMS}, months, p["discount_rate"]))
     return scale_and_tier(scored, "clv")
 
 
 # ---------------------------------------------------------------- exports and sources
 
 
-def rfm_audience_export(spark: SparkSession, data_dir: str, segment: str = "loyal_customers") -> DataFrame:
+def rfm_audience_export(spark: SparkSession, data_dir: str, segment: str = "loyal_customers", as_of=None, path: str | None = None) -> DataFrame:
     """Write the numbered customer list of one RFM segment as CSV and return it."""
-    return exports.export_segment_audience(rfm_segmentation(spark, data_dir), work_path(spark, "rfm_audience_export"), segment)
+    return exports.export_segment_audience(rfm_segmentation(spark, data_dir, as_of), path or work_path(spark, "rfm_audience_export"), segment)
 
 
-def segment_audience_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_audience_lists(spark: SparkSession, data_dir: str, as_of=None, path: str | None = None) -> DataFrame:
     """Write one numbered CSV list per non-empty RFM segment and return all lists."""
-    return exports.export_all_segment_audiences(rfm_segmentation(spark, data_dir), work_path(spark, "segment_audience_lists"))
+    return exports.export_all_segment_audiences(rfm_segmentation(spark, data_dir, as_of), path or work_path(spark, "segment_audience_lists"))
 
 
-def clv_tier_audience_export(spark: SparkSession, data_dir: str, tier: str = "A") -> DataFrame:
+def clv_tier_audience_export(spark: SparkSession, data_dir: str, tier: str = "A", as_of=None, country: str = clv_plans.DEFAULT_COUNTRY, path: str | None = None) -> DataFrame:
     """Write the customers of one value tier, by clv, as a numbered CSV list and return it."""
-    return exports.export_tier_audience(clv_country_forecast(spark, data_dir), work_path(spark, "clv_tier_audience_export"), tier)
+    return exports.export_tier_audience(clv_country_forecast(spark, data_dir, as_of, country), path or work_path(spark, "clv_tier_audience_export"), tier)
+
+
+def campaign_outputs(spark: SparkSession, data_dir: str, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY, months: int = 6, folder: str | None = None) -> DataFrame:
+    """Write checked lines, segments, values and audiences under one folder and list them."""
+    return campaigns.campaign_datasets(_lines(spark, data_dir), folder or work_path(spark, "campaign_outputs"), as_of, country, months)
 
 
 EMBEDDED_DATABASE = "jdbc:derby:memory:basketlens;create=true"
 
 
-def clv_table_export(spark: SparkSession, data_dir: str, table: str = "customer_lifetime_value") -> DataFrame:
+def clv_table_export(spark: SparkSession, data_dir: str, table: str = "customer_lifetime_value", as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
     """Publish the country CLV table to a database table (replaced) and return what it holds.
 
     Runs against an embedded in-memory database of the driver's JVM; pass a
     server URL to :func:`basketlens.plans.exports.publish_clv_table` to
     publish elsewhere.
     """
-    return exports.publish_clv_table(clv_country_forecast(spark, data_dir), EMBEDDED_DATABASE, table)
+    return exports.publish_clv_table(clv_country_forecast(spark, data_dir, as_of, country), EMBEDDED_DATABASE, table)
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
