@@ -53,6 +53,19 @@ def _with_repeated_words(texts: DataFrame) -> DataFrame:
     )
 
 
+def _worded_lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+
+
+def _line_key(line: Column) -> Column:
+    """Hash of a line, normalised by case, digits and outer blanks."""
+    return F.xxhash64(F.translate(F.lower(F.trim(line)), "123456789", "000000000"))
+
+
+def _line_sizes(lines: Column) -> Column:
+    return F.transform(lines, lambda x: F.struct(_line_key(x).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words")))
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Per document: counts of words, characters, symbols and repeats, and its lines.
 
@@ -62,9 +75,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", "source", F.xxhash64(text).alias("text_key"), text.alias("text"))
     texts = texts.withColumn("words", F.regexp_extract_all("text", F.lit(f"({WORD})"), F.lit(1)))
-    texts = texts.withColumn("_lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
-    normal = lambda line: F.translate(F.lower(F.trim(line)), "123456789", "000000000")
-    line = lambda x: F.struct(F.xxhash64(normal(x)).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words"))
+    texts = texts.withColumn("_lines", _worded_lines(F.col("text")))
     return _with_repeated_words(texts).select(
         "doc_id", "source", "text_key",
         F.size("words").cast("long").alias("n_words"),
@@ -72,7 +83,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
-        F.transform("_lines", line).alias("lines"),
+        _line_sizes(F.col("_lines")).alias("lines"),
     )
 
 
@@ -113,20 +124,33 @@ def judge_documents(docs: DataFrame, min_words: int = MIN_WORDS, max_repeated: i
     return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & ~depleted)
 
 
-def clean_documents(docs: DataFrame, **limits) -> DataFrame:
-    """The documents that the rules keep, without their boilerplate lines.
+def kept_documents(docs: DataFrame, **limits) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with their whole text."""
+    kept = judge_documents(docs, **limits).where("kept").select(F.col("doc_id").alias("_kept"), "text_key")
+    rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_doc"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("_text"))
+    return rows.join(kept, F.col("_doc").eqNullSafe(F.col("_kept")) & (F.col("_text") == F.col("text_key")), "semi").select("_row.*")
+
+
+def without_boilerplate(docs: DataFrame, **limits) -> DataFrame:
+    """``docs`` with each boilerplate line left only in the first document that has it.
 
     Columns and their order stay; ``n_chars``, if there, follows the new text.
+    ``docs`` is read twice.
     """
-    judged = judge_documents(docs, **limits).where("kept").groupBy("doc_id", "text_key").agg(F.first("removed_lines").alias("_removed"))
-    keyed = docs.select(F.struct("*").alias("_row")).withColumn("_key", F.xxhash64(F.coalesce("_row.text", F.lit(""))))
-    judged = judged.withColumnRenamed("text_key", "_text_key")
-    kept = keyed.join(judged, F.col("_row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("_text_key")))
-    normal = lambda line: F.xxhash64(F.translate(F.lower(F.trim(line)), "123456789", "000000000"))
-    rest = F.array_join(F.filter(F.split("_row.text", "\n"), lambda line: ~F.array_contains("_removed", normal(line))), "\n")
-    text = F.when(F.col("_removed").isNull(), F.col("_row.text")).otherwise(rest)
-    changed = {"text": text, "n_chars": F.length("_text").cast("long")}
-    return kept.withColumn("_text", text).select(*[(F.col("_text") if c == "text" else changed.get(c, F.col(f"_row.`{c}`"))).alias(c) for c in docs.columns])
+    text = F.coalesce("text", F.lit(""))
+    lines = docs.select("doc_id", "source", F.xxhash64(text).alias("text_key"), _line_sizes(_worded_lines(text)).alias("lines"))
+    removed = boilerplate(lines, **limits).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("_removed"))
+    rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_doc"), F.xxhash64(text).alias("_key"))
+    rows = rows.join(removed, (F.col("_doc") == F.col("doc_id")) & (F.col("_key") == F.col("text_key")), "left")
+    rest = F.array_join(F.filter(F.split("_row.text", "\n"), lambda line: ~F.array_contains("_removed", _line_key(line))), "\n")
+    rows = rows.withColumn("_text", F.when(F.col("_removed").isNull(), F.col("_row.text")).otherwise(rest))
+    changed = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
+    return rows.select(*[changed.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
+
+
+def clean_documents(docs: DataFrame, **limits) -> DataFrame:
+    """The documents that the rules keep, without the boilerplate lines they share."""
+    return without_boilerplate(reliable(kept_documents(docs, **limits)), **{k: v for k, v in limits.items() if k.startswith("line_")})
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:

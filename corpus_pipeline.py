@@ -13,19 +13,22 @@ from basketlens.llm.jaccard import distinct_documents
 from basketlens.llm.mixing import mixed_documents
 from basketlens.llm.packing import pack_documents
 from basketlens.llm.pii import redact_documents
-from basketlens.llm.quality_rules import clean_documents
+from basketlens.llm.quality_rules import kept_documents, without_boilerplate
 from basketlens.plans.materialize import reliable
 from basketlens.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules, and boilerplate lines from the rest."""
-    return clean_documents(docs)
+    """Drop documents that fail the quality rules.
+
+    The others keep their whole text, by which near duplicates are recognised.
+    """
+    return kept_documents(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return distinct_documents(docs)
+    """Keep one document of each group of near duplicates, then drop the boilerplate lines that these share."""
+    return without_boilerplate(reliable(distinct_documents(docs)))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

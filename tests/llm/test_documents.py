@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from basketlens.llm.mixing import mix_sources, mixed_documents, source_targets
 from basketlens.llm.pii import all_spans, plain_spans, redact, redact_documents, written
 from basketlens.llm.quality_model import score_quality
@@ -80,6 +81,24 @@ def test_boilerplate_goes_but_its_first_document_stays(spark):
     assert kept == {k: own(k) if k else rows[0][1] for k in range(30)}
 
 
+def test_near_copies_become_one_document_and_boilerplate_goes(spark):
+    """Made-up copies of a text: each has one other word in four of its ten lines."""
+    letters = str.maketrans("0123456789", "abcdefghij")
+    draw = random.Random(11)
+    lines = [[f"l{i}x{j}" for j in range(20)] for i in range(10)]
+
+    def copy(k):
+        edited = {i: draw.randrange(20) for i in draw.sample(range(10), 4 if k else 0)}
+        return "\n".join(" ".join(f"e{k}y{i}" if edited.get(i) == j else w for j, w in enumerate(line)) for i, line in enumerate(lines)).translate(letters)
+
+    own = lambda k: " ".join(f"w{k}x{j}" for j in range(60)).translate(letters)
+    rows = [(k, copy(k), "s") for k in range(60)] + [(100 + k, f"{own(k)}\nall rights reserved", "s") for k in range(25)]
+    docs = _docs(spark, rows)
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = stage(spark, docs, "")
+    assert {r.doc_id: r.text for r in docs.collect()} == {0: rows[0][1], 100: rows[60][1]} | {100 + k: own(k) for k in range(1, 25)}
+
+
 def test_plain_spans_equal_the_stated_patterns():
     """Random strings of digits, separators and signs, made up to provoke odd matches."""
     luhn = lambda s: sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(s))) % 10 == 0
