@@ -17,10 +17,8 @@ from basketlens.sources.tables import read_table
 MIN_WORDS = 50
 #: Percentage of words in repeated three-word windows above which a text is rejected.
 MAX_REPEATED = 50
-#: A line is boilerplate from this many distinct texts of a source ...
+#: A line is boilerplate from this many distinct texts of a source, however large the source is.
 LINE_TEXTS = 20
-#: ... if they are also this share of the source's distinct texts.
-LINE_SHARE = 0.001
 #: A document must keep this share of its words when boilerplate is removed.
 MIN_LEFT = 0.3
 
@@ -87,19 +85,16 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
-def boilerplate(statistics: DataFrame, line_texts: int = LINE_TEXTS, line_share: float = LINE_SHARE) -> DataFrame:
+def boilerplate(statistics: DataFrame, line_texts: int = LINE_TEXTS) -> DataFrame:
     """Lines to remove: one row per document and line, with the words they hold.
 
     A line counts once per distinct text of a source, so exact copies do not
     make a text boilerplate. The document with the smallest doc_id keeps it.
     """
     lines = statistics.select("doc_id", "source", "text_key", F.explode("lines").alias("l")).groupBy("doc_id", "source", "text_key", "l.line").agg(F.sum("l.words").alias("words"))
-    texts = statistics.groupBy("source").agg(F.count_distinct("text_key").alias("texts"))
     shared = lines.groupBy("source", "line").agg(F.count_distinct("text_key").alias("found"), F.min("doc_id").alias("first"))
-    shared = shared.where(F.col("found") >= line_texts).withColumnRenamed("source", "_source")
-    limited = shared.join(texts, F.col("_source").eqNullSafe(F.col("source"))).where(F.col("found") >= line_share * F.col("texts"))
-    limited = limited.select("_source", F.col("line").alias("_line"), "first")
-    return lines.join(limited, F.col("source").eqNullSafe(F.col("_source")) & (F.col("line") == F.col("_line"))).where(F.col("doc_id") != F.col("first")).select("doc_id", "text_key", "line", "words")
+    shared = shared.where(F.col("found") >= line_texts).select(F.col("source").alias("_source"), F.col("line").alias("_line"), "first")
+    return lines.join(shared, F.col("source").eqNullSafe(F.col("_source")) & (F.col("line") == F.col("_line"))).where(F.col("doc_id") != F.col("first")).select("doc_id", "text_key", "line", "words")
 
 
 def judge_documents(docs: DataFrame, min_words: int = MIN_WORDS, max_repeated: int = MAX_REPEATED, min_left: float = MIN_LEFT, **limits) -> DataFrame:

@@ -81,6 +81,13 @@ def test_boilerplate_goes_but_its_first_document_stays(spark):
     assert kept == {k: own(k) if k else rows[0][1] for k in range(30)}
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_its_source(spark):
+    rows = [(k, f"a line in many texts\nw{k}".translate(str.maketrans("0123456789", "abcdefghij")), "s") for k in range(20)]
+    others = spark.range(100, 25_100).select(F.col("id").alias("doc_id"), F.hex("id").alias("text"), F.lit("s").alias("source"))
+    judged = judge_documents(_docs(spark, rows).union(others)).where("doc_id < 20").collect()
+    assert {r.doc_id: r.words_removed for r in judged} == {k: 5 if k else 0 for k in range(20)}
+
+
 def test_near_copies_become_one_document_and_boilerplate_goes(spark):
     """Made-up copies of a text: each has one other word in four of its ten lines."""
     letters = str.maketrans("0123456789", "abcdefghij")
