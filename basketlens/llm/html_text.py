@@ -44,7 +44,12 @@ MAX_DEPTH = 150
 
 _TAG = re.compile(r"<(?:!--|[!?]|/?[a-zA-Z])")
 _NAME = re.compile(r"[a-zA-Z][^\s/>]*")
-_UNSEEN = re.compile(r"""\shidden(?=[\s=>/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|type\s*=\s*["']?hidden""", re.I)
+# A value is double-quoted, single-quoted or bare; a quote that nothing closes belongs to a bare value.
+_ATTRIBUTE = r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+"""
+_ATTRIBUTES = re.compile(rf"(?:[\s/]*+{_ATTRIBUTE})*+([\s/]*+)>?", re.A)
+_ATTRIBUTE = re.compile(_ATTRIBUTE, re.A)
+_MAY_HIDE = re.compile("hidden|none", re.I)
+_UNSEEN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 _BLANKS = re.compile(r"[ \t\n\r\f\v]+")
 
 
@@ -56,17 +61,12 @@ class Node:
         self.children: list[Node | str] = []
 
 
-def _tag_end(page: str, start: int) -> int:
-    """Position after the ``>`` that ends a tag; those within quoted values don't."""
-    end = page.find(">", start)
-    quotes = page.count('"', start, end) if end >= 0 else 0
-    while end >= 0 and quotes % 2:
-        close = page.find('"', end)
-        following = page.find(">", close) if close >= 0 else -1
-        if following < 0:
-            break
-        quotes, end = quotes + page.count('"', end, following), following
-    return len(page) if end < 0 else end + 1
+def _attributes(page: str, start: int, end: int) -> dict[str, str]:
+    """Values of a tag's attributes by lower-case name; the first of a name counts."""
+    found: dict[str, str] = {}
+    for m in _ATTRIBUTE.finditer(page, start, end):
+        found.setdefault(m[1].lower(), m[m.lastindex] if m.lastindex > 1 else "")
+    return found
 
 
 def parse(page: str) -> Node:
@@ -85,11 +85,13 @@ def parse(page: str) -> Node:
             end = page.find("-->", start + 4)
             at = len(page) if end < 0 else end + 3
             continue
-        at = _tag_end(page, start)
         if found[0][1] in "!?":
+            at = page.find(">", start) + 1 or len(page)
             continue
         closing = found[0][1] == "/"
-        name = _NAME.match(page, start + 1 + closing)[0].lower()
+        named = _NAME.match(page, start + 1 + closing)
+        name, rest = named[0].lower(), _ATTRIBUTES.match(page, named.end())
+        at = rest.end()
         if closing:
             _close(stack, {name}, {"table"} if name != "table" else set())
             if name == "p" and stack[-1].tag not in HIDDEN:
@@ -99,16 +101,16 @@ def parse(page: str) -> Node:
             _close(stack, {"p"}, {"table", "td", "th", "li", "dd", "div", "blockquote", "button"})
         if name in CLOSES:
             _close(stack, *CLOSES[name])
-        attributes = page[start + 1 + len(name) : at]
-        first = re.search(r"\sstart\s*=\s*[\"']?(\d{1,9})", attributes) if name == "ol" else None
+        attributes = _attributes(page, named.end(), at) if name == "ol" or _MAY_HIDE.search(page, named.end(), at) else {}
+        first = re.match(r"\s*(\d{1,9})", attributes.get("start", ""))
         node = Node(name, int(first[1]) if first else 1)
-        unseen = len(attributes) > 1 and _UNSEEN.search(attributes)
+        unseen = "hidden" in attributes or _UNSEEN.search(attributes.get("style", ""))
         (hidden if name in HIDDEN or unseen else stack[-1]).children.append(node)
         hidden.children.clear()
         if name in RAW:
             end = re.compile(f"</{name}", re.I).search(page, at)
             node.children.append(html.unescape(page[at : end.start() if end else len(page)]))
-            at = _tag_end(page, end.start()) if end else len(page)
+            at = _ATTRIBUTES.match(page, end.end()).end() if end else len(page)
         elif name not in VOID and len(stack) < MAX_DEPTH:
             stack.append(node)
 

@@ -19,6 +19,17 @@ def test_layout_of_a_page():
     assert visible_text(page) == expected
 
 
+def test_attributes_hide_only_what_they_say():
+    pages = {
+        '<a href="x"">one</a> two <p title="y">three': "one two\n\nthree",
+        """<p title='5"'>one<p title="y">two""": "one\n\ntwo",
+        '<p title="a hidden gem">one<p title="display: none" data-type=hidden>two': "one\n\ntwo",
+        "<p title='x' hidden>no<p style='color:red; DISPLAY : none'>no<p class=a/b>yes": "yes",
+        '<a href="x>one</a> two': "one two",
+    }
+    assert {page: visible_text(page) for page in pages} == pages
+
+
 def test_odd_pages_have_a_text(spark):
     deep = "<div>" * 5000 + "x" + "</div>" * 5000
     pages = [(1, None), (1, ""), (2, "<"), (3, deep), (4, '<a title="x>y">z'), (5, "</p></table><td>q")]
