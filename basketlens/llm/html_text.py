@@ -25,6 +25,8 @@ BLOCKS = PARAGRAPHS | frozenset(
     "address article aside body caption center dd details dialog dir div dt fieldset figcaption footer form header html legend li main menu nav "
     "optgroup option search section summary tbody td tfoot th thead tr".split()
 )
+#: What may stand in a page's head; any other tag, or text, ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: What an opening tag closes, and the elements at which looking for it stops.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu", "dir"}),
@@ -46,7 +48,7 @@ _TAG = re.compile(r"<(?:!--|[!?]|/?[a-zA-Z])")
 _NAME = re.compile(r"[a-zA-Z][^\s/>]*")
 # A value is double-quoted, single-quoted or bare; a quote that nothing closes belongs to a bare value.
 _ATTRIBUTE = r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+"""
-_ATTRIBUTES = re.compile(rf"(?:[\s/]*+{_ATTRIBUTE})*+([\s/]*+)>?", re.A)
+_ATTRIBUTES = re.compile(rf"(?:[\s/]*+{_ATTRIBUTE})*+(?P<tail>[\s/]*+)>?", re.A)
 _ATTRIBUTE = re.compile(_ATTRIBUTE, re.A)
 _MAY_HIDE = re.compile("hidden|none", re.I)
 _UNSEEN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
@@ -76,11 +78,11 @@ def parse(page: str) -> Node:
     while True:
         found = _TAG.search(page, at)
         if not found:
-            stack[-1].children.append(html.unescape(page[at:]))
+            _add_text(stack, page[at:])
             return root
         start = found.start()
         if start > at:
-            stack[-1].children.append(html.unescape(page[at:start]))
+            _add_text(stack, page[at:start])
         if found[0] == "<!--":
             end = page.find("-->", start + 4)
             at = len(page) if end < 0 else end + 3
@@ -97,6 +99,8 @@ def parse(page: str) -> Node:
             if name == "p" and stack[-1].tag not in HIDDEN:
                 stack[-1].children.append(Node("p"))
             continue
+        if stack[-1].tag == "head" and name not in IN_HEAD:
+            stack.pop()
         if name in BLOCKS:
             _close(stack, {"p"}, {"table", "td", "th", "li", "dd", "div", "blockquote", "button"})
         if name in CLOSES:
@@ -107,6 +111,8 @@ def parse(page: str) -> Node:
         unseen = "hidden" in attributes or _UNSEEN.search(attributes.get("style", ""))
         (hidden if name in HIDDEN or unseen else stack[-1]).children.append(node)
         hidden.children.clear()
+        if rest["tail"].endswith("/") and (name == "svg" or any(outer.tag == "svg" for outer in stack)):
+            continue
         if name in RAW:
             end = re.compile(f"</{name}", re.I).search(page, at)
             node.children.append(html.unescape(page[at : end.start() if end else len(page)]))
@@ -115,6 +121,13 @@ def parse(page: str) -> Node:
             stack.append(node)
 
 
+def _add_text(stack: list[Node], text: str) -> None:
+    text = html.unescape(text)
+    if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
+        stack.pop()
+    stack[-1].children.append(text)
+
+
 def _close(stack: list[Node], names: set[str], stops: set[str]) -> None:
     """Close the innermost open element of ``names``, unless one of ``stops`` encloses it first."""
     for k in range(len(stack) - 1, 0, -1):

@@ -30,6 +30,16 @@ def test_attributes_hide_only_what_they_say():
     assert {page: visible_text(page) for page in pages} == pages
 
 
+def test_head_and_drawings_end_where_they_must():
+    pages = {
+        "<head><title>T</title><p>text": "text",
+        "<html><head>\n<meta charset=x><noscript><img src=x></noscript><style>a{}</style>\ntext <b>bold</b>": "text bold",
+        "<head><title>T</title></head><body>text": "text",
+        '<p>one <svg width="1"/>two <svg><title/><path d=""/></svg>three': "one two three",
+    }
+    assert {page: visible_text(page) for page in pages} == pages
+
+
 def test_odd_pages_have_a_text(spark):
     deep = "<div>" * 5000 + "x" + "</div>" * 5000
     pages = [(1, None), (1, ""), (2, "<"), (3, deep), (4, '<a title="x>y">z'), (5, "</p></table><td>q")]
