@@ -157,7 +157,11 @@ _CLOSED_PHONE = re.compile(r"\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?(?:[ -]?[0-9]{2,4}
 
 
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and those together with what the transducers and run splitting add."""
+    """Plain spans, and those together with what the transducers and run splitting add.
+
+    A span is added if it reaches beyond the others of its kind, so a plain
+    fragment of a disguised address stands beside the whole address.
+    """
     plain = plain_spans(text)
     added = []
     if _DIGIT.search(text):
@@ -170,8 +174,8 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
             if text[span.start : span.end] != view.text[start:end]:
                 added.append(span)
     kept = list(plain)
-    for span in sorted(added):
-        if not any(other.kind == span.kind and other.start < span.end and span.start < other.end for other in kept):
+    for span in sorted(added, key=lambda s: (s.start, -s.end)):
+        if not any(other.kind == span.kind and other.start <= span.start and span.end <= other.end for other in kept):
             kept.append(span)
     return plain, sorted(kept)
 

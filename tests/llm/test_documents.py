@@ -138,6 +138,19 @@ def test_disguised_data_is_found_in_place(text, clean):
     assert redact(text, all_spans(text)[1]) == clean
 
 
+@pytest.mark.parametrize(
+    ("text", "clean", "spans"),
+    [  # Made-up addresses and numbers, disguised in part.
+        ("to j\u043ehn@example.com now", "to [EMAIL] now", "email:3:19,email:5:19"),
+        ("john@mail.example [dot] com", "[EMAIL]", "email:0:17,email:0:27"),
+        ("+1 269 555 32 nine six one two ok", "[PHONE] ok", "phone:0:13,phone:0:30"),
+    ],
+)
+def test_partly_disguised_data_is_found_whole(text, clean, spans):
+    found = all_spans(text)[1]
+    assert (redact(text, found), written(found)) == (clean, spans)
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([("x", 1, "a@b.cd", 6), ("y", None, None, None)], "spans string, doc_id long, text string, n_chars long")
     assert [tuple(r) for r in redact_documents(docs).collect()] == [("x", 1, "[EMAIL]", 7), ("y", None, None, None)]
