@@ -116,19 +116,30 @@ _WORDS = "|".join(DIGIT_WORDS)
 #: Four or more digits in a row, spelled out or written singly.
 _SPELLED = re.compile(rf"\b(?:{_WORDS}|\d)(?:[ ,-]{{1,2}}(?:{_WORDS}|\d)){{3,}}\b", re.I)
 _SPELLED_ONE = re.compile(rf"{_WORDS}|\d", re.I)
-_SPELLED_DOT = re.compile(rf"\b((?:{_WORDS}|\d)(?: (?:{_WORDS}|\d)){{0,2}}) (?:dot|point) (?=(?:{_WORDS}|\d))", re.I)
+_SPELLED_PART = rf"(?:\d{{2,}}|(?:{_WORDS}|\d)(?: (?:{_WORDS}|\d)){{0,2}})"
+#: Numbers with spoken dots between them, each in figures or as up to three digits.
+_SPELLED_DOTS = re.compile(rf"\b{_SPELLED_PART}(?:(?: (?:dot|point) |\.){_SPELLED_PART})+\b", re.I)
+_SPOKEN_DOT = re.compile(r" (?:dot|point) ", re.I)
 _PLUS = re.compile(r"\bplus\s+(?=\d)", re.I)
 
 _BRACKET_AT = re.compile(r"\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*", re.I)
 _BRACKET_DOT = re.compile(r"\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*", re.I)
-# Common endings of host names; plain "at" and "dot" count only before one of these.
-_ENDINGS = "com|org|net|edu|gov|info|biz|io|co|uk|de|fr|es|it|nl|eu|us|ca|au|in|jp|ch|example|test"
-_WORD_DOT = re.compile(rf"(?<=[a-z0-9]) dot (?=(?:[a-z0-9-]+(?: dot |\.))*(?:{_ENDINGS})\b)", re.I)
+# Endings of host names: the longer common ones and all country codes. Plain "at" and "dot" count only before one of these.
+_ENDINGS = "|".join(
+    "com org net edu gov mil int info biz name pro app dev xyz online site shop store tech cloud blog email mobi museum travel jobs coop aero asia cat example test invalid "
+    "ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz "
+    "de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it "
+    "je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz "
+    "na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz "
+    "tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw".split()
+)
+# "The dot in the corner" names no host.
+_WORD_DOT = re.compile(rf"(?<=[a-z0-9])(?<!\bthe) dot (?=(?:[a-z0-9-]+(?: dot |\.))*(?:{_ENDINGS})\b)", re.I)
 _WORD_AT = re.compile(r"(?<=[a-z0-9]) at (?=[a-z0-9-]+(?:\.[a-z0-9-]+)+)", re.I)
 
 
-def _digits(m: re.Match) -> str:
-    return "".join(DIGIT_WORDS.get(w.lower(), w) for w in _SPELLED_ONE.findall(m[0]))
+def _digits(spelled: str) -> str:
+    return "".join(DIGIT_WORDS.get(w.lower(), w) for w in _SPELLED_ONE.findall(spelled))
 
 
 def undisguise(text: str) -> View | None:
@@ -138,9 +149,11 @@ def undisguise(text: str) -> View | None:
     if not text.isascii() and _LOOKALIKE.search(text):
         view = view._replace(text=text.translate(_LOOKALIKES))
     low = view.text.lower()
-    if any(word in low for word in ("three", "four", "five", "six", "seven", "eight", "nine", "zero")):
-        view = rewrite(view, _SPELLED_DOT, lambda m: _digits(m) + ".")
-        view = rewrite(view, _SPELLED, _digits)
+    if " dot " in low or " point " in low:
+        view = rewrite(view, _SPELLED_DOTS, lambda m: ".".join(_digits(part) for part in _SPOKEN_DOT.sub(".", m[0]).split(".")))
+    if any(word in low for word in DIGIT_WORDS):
+        view = rewrite(view, _SPELLED, lambda m: _digits(m[0]))
+    if "plus" in low:
         view = rewrite(view, _PLUS, lambda m: "+")
     if re.search(r"[(\[{<]\s*(?:at|dot|@|\.)\s*[)\]}>]| dot ", low):
         view = rewrite(view, _BRACKET_AT, lambda m: "@")

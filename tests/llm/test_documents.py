@@ -130,6 +130,13 @@ def test_plain_spans_equal_the_stated_patterns():
         ("jane at mail dot example dot com", "[EMAIL]"),
         ("call plus one two two four five five five seven zero five eight ok", "call [PHONE] ok"),
         ("ｊoe@exаmple.com", "[EMAIL]"),
+        ("call plus 44 20 7946 0958 now", "call [PHONE] now"),
+        ("plus one two one two one two one two one two", "[PHONE]"),
+        ("ping 192 dot 168 dot 0 dot 1 now", "ping [IP] now"),
+        ("ping 192 dot 168 dot 0 dot 256 now", "ping 192 dot 168 dot 0 dot 256 now"),
+        ("one nine two dot one six eight dot zero dot one", "[IP]"),
+        ("anna at firma dot pl", "[EMAIL]"),
+        ("look at the dot in it, 2 plus 2 is 3 point 5", "look at the dot in it, 2 plus 2 is 3 point 5"),
         ("look at example.com, at the dot on it", "look at example.com, at the dot on it"),
         ("+1 (269) 555-3296 4111111111111111", "[PHONE] [CARD]"),
     ],
