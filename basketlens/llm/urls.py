@@ -1,9 +1,9 @@
 """URL filter: curated host and path rules, then a path-template tree per host.
 
 Urls that no rule covers are judged by the company they keep. The path of each
-url becomes a template in which variable segments are wildcards. Templates whose
-share of blocked pages does not differ from the rest of their host are merged
-into the host, and a template is rejected when the smoothed share of blocked
+url becomes a template in which variable segments are wildcards. The templates of
+a host form a tree. A branch whose share of blocked pages does not differ from the
+branch above is merged into that one, and a template is rejected when the smoothed share of blocked
 pages among its labelled ones is high.
 """
 
@@ -28,9 +28,9 @@ RULES = (
 )
 #: Blocked share, after smoothing, from which a template is rejected.
 MIN_BLOCKED = 0.8
-#: Weight of the host's share, in pages, when a template's share is smoothed.
+#: Weight of the host's share, in pages, when a template's share is smoothed; below the host, the weight of the branch above.
 PRIOR_PAGES = 5.0
-#: Difference, in standard errors, from which a template is judged apart from its host.
+#: Difference, in standard errors, from which a branch is judged apart from the one above.
 APART = 1.96
 
 
@@ -82,20 +82,34 @@ def judge_templates(labelled: DataFrame, min_blocked: float = MIN_BLOCKED, prior
     """Verdict per (host, template) from pages with a boolean or null ``blocked``.
 
     Shares are smoothed downwards: a host's towards the share over all pages, a
-    template's towards its host's. A template without labelled pages, or whose
-    share lies within ``apart`` standard errors of its host's, gets its host's.
+    branch's towards that of the branch above. One without labelled pages, or whose
+    share lies within ``apart`` standard errors of the one above, gets that one's.
+    The pages of a template are the last branch, below all that it shares with others.
     """
     counted = labelled.groupBy("host", "template").agg(F.count("blocked").alias("n"), F.count_if("blocked").alias("bad"))
     hosts = counted.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
     overall = hosts.agg(F.coalesce(F.try_divide(F.sum("host_bad"), F.sum("host_n")), F.lit(0.0)).alias("overall"))
     # The overall share is one row, so this join adds a column and no rows.
     hosts = hosts.join(F.broadcast(overall)).withColumn("host_share", (F.col("host_bad") + F.col("overall") * prior) / (F.col("host_n") + prior))
-    share = (F.col("bad") + F.col("host_share") * prior) / (F.col("n") + prior)
-    error = F.sqrt(F.col("host_share") * (1 - F.col("host_share")) / F.greatest(F.col("n"), F.lit(1)))
-    own = (F.col("n") > 0) & (F.abs(F.col("bad") / F.greatest(F.col("n"), F.lit(1)) - F.col("host_share")) > apart * error)
-    blocked = F.when(own, share).otherwise(F.col("host_share"))
-    verdict = F.when(blocked >= min_blocked, "block").otherwise("allow")
-    return counted.join(hosts, "host").select("host", "template", blocked.alias("blocked_share"), verdict.alias("template_verdict"))
+    steps = F.split("template", "/")
+    branches = F.when(F.size(steps) > 1, F.transform(F.sequence(F.lit(2), F.size(steps)), lambda d: F.struct(d.alias("depth"), F.array_join(F.slice(steps, 1, d), "/").alias("branch"))))
+    placed = counted.select("*", F.inline_outer(branches))
+    sums = placed.groupBy("host", "branch").agg(F.sum("n").alias("branch_n"), F.sum("bad").alias("branch_bad"))
+    path = F.sort_array(F.collect_list(F.struct("depth", F.col("branch_n").alias("n"), F.col("branch_bad").alias("bad"))))
+    paths = placed.join(sums, ["host", "branch"], "left").groupBy("host", "template").agg(F.first("n").alias("n"), F.first("bad").alias("bad"), path.alias("path"))
+
+    def descend(above: Column, x: Column) -> Column:
+        # A branch with all the labels of the one above adds no evidence.
+        share, n = above["share"], F.greatest(x["n"], F.lit(1))
+        error = F.sqrt(share * (1 - share) / n)
+        own = (x["n"] > 0) & (x["n"] != above["n"]) & (F.abs(x["bad"] / n - share) > apart * error)
+        return F.struct(F.when(own, (x["bad"] + share * prior) / (x["n"] + prior)).otherwise(share).alias("share"), F.coalesce(x["n"], above["n"]).alias("n"))
+
+    last = F.array(F.struct(F.lit(None).cast("int").alias("depth"), "n", "bad"))
+    top = F.struct(F.col("host_share").alias("share"), F.lit(-1).cast("long").alias("n"))
+    judged = paths.join(hosts, "host").withColumn("blocked_share", F.aggregate(F.concat("path", last), top, descend, lambda s: s["share"]))
+    verdict = F.when(F.col("blocked_share") >= min_blocked, "block").otherwise("allow")
+    return judged.select("host", "template", "blocked_share", verdict.alias("template_verdict"))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, blocked: Column | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.html_text import extract_text, visible_text
 from basketlens.llm.neighbours import approximate_products, nearest_neighbours
-from basketlens.llm.urls import filter_urls
+from basketlens.llm.urls import filter_urls, judge_templates
 from basketlens.llm.warc import BundleReader, parse_records, read_bundles, write_bundles
 
 
@@ -61,6 +61,12 @@ def test_rules_and_templates(spark):
     assert {found[k].verdict for k in range(8, 48)} == {"block"} and {found[k].verdict for k in range(48, 88)} == {"allow"}
 
 
+def test_templates_without_labels_follow_their_branch(spark):
+    rows = [("h", "/ads/y/*", True)] * 40 + [("h", "/ads/x/*", None), ("h", "/new/*", None), ("h", "", None)] + [("h", "/fine/*", False)] * 400
+    judged = judge_templates(spark.createDataFrame(rows, "host string, template string, blocked boolean")).collect()
+    assert {r.template: r.template_verdict for r in judged} == {"/ads/y/*": "block", "/ads/x/*": "block", "/new/*": "allow", "": "allow", "/fine/*": "allow"}
+
+
 def test_archives_return_every_page(spark, tmp_path):
     long = "é" * 600
     pages = [(1, long), (5, long), (3, long), (5, long), (7, "short"), (8, "short"), (None, None)]
