@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -31,17 +32,24 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
-def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word; ``data`` begins and ends with a blank.
+@lru_cache(2)
+def _long_powers(base: int, bits: int) -> np.ndarray:
+    return _powers(base, 1 << bits)
 
-    With the running total of byte * base ** position, a word is the difference
-    of two totals divided by the power at its start.
+
+def word_hashes(data: bytes, is_blank: np.ndarray = _IS_BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word; ``data`` begins and ends with a blank.
+
+    ``is_blank`` says for each byte value whether it lies between words. With the
+    running total of byte * base ** position, a word is the difference of two
+    totals divided by the power at its start.
     """
     codes = np.frombuffer(data, np.uint8)
-    edges = np.flatnonzero(np.diff(_IS_BLANK[codes]))
+    edges = np.flatnonzero(np.diff(is_blank[codes]))
     starts, ends = edges[::2], edges[1::2]
-    totals = np.cumsum(_BYTE[codes] * _powers(_BASE, len(codes)), dtype=np.uint64)
-    return starts + 1, scramble((totals[ends] - totals[starts]) * _powers(_INVERSE, len(codes))[starts])
+    bits = len(codes).bit_length()
+    totals = np.cumsum(_BYTE[codes] * _long_powers(_BASE, bits)[: len(codes)], dtype=np.uint64)
+    return starts + 1, ends + 1, scramble((totals[ends] - totals[starts]) * _long_powers(_INVERSE, bits)[starts])
 
 
 def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
@@ -58,7 +66,7 @@ def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
         size += len(chunk[-1])
         if size < CHUNK_BYTES and k < len(texts) - 1:
             continue
-        starts, hashes = _word_hashes(b" " + b" ".join(chunk) + b" ")
+        starts, _, hashes = word_hashes(b" " + b" ".join(chunk) + b" ")
         limits = np.searchsorted(starts, np.cumsum([1, *[len(t) + 1 for t in chunk]]))
         n = max(len(hashes) - words + 1, 0)
         joined = scramble(sum((hashes[j : j + n] * factors[j] for j in range(words)), np.zeros(n, np.uint64)))
