@@ -14,7 +14,6 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain, filterfalse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +37,17 @@ _PUNCTUATION = rb"[!-/:-@\[-`{-~]"
 _WORD_END = re.compile(_PUNCTUATION + rb"(?:(?<=[a-z0-9].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))" + _PUNCTUATION + rb"*(?=[ \n])")
 
 
+class _Words(dict):
+    """Ids of words. Words without ids are noted, and read as nothing."""
+
+    def __init__(self):
+        self.missing: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> bytes:
+        self.missing.append(word)
+        return b""
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words seen before.
 
@@ -51,8 +61,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._ids: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._ids, self._older = _Words(), {}
 
     @staticmethod
     def _parts(text: str) -> list[bytes]:
@@ -66,19 +75,27 @@ class WordEncoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self._ids) > CACHED_WORDS:
             # Words still in use come back from the older half.
-            self._ids, self._older = {}, self._ids
-        parts = [self._parts(text) for text in texts]
-        new = set(filterfalse(self._ids.__contains__, chain.from_iterable(parts)))
+            self._ids, self._older = _Words(), self._ids
+        ids, missing = self._ids, self._ids.missing
+        encoded, unfinished = [], []
+        for text in texts:
+            words, known = self._parts(text), len(missing)
+            encoded.append(b"".join(map(ids.__getitem__, words)))
+            if len(missing) > known:
+                unfinished.append((len(encoded) - 1, words))
+        new = set(missing)
+        missing.clear()
         for word in new & self._older.keys():
-            self._ids[word] = self._older[word]
-        new = list(new - self._ids.keys())
+            ids[word] = self._older[word]
+        new = list(new - ids.keys())
         for word, encoding in zip(new, self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self._ids[word] = array("I", encoding.ids).tobytes()
-        for words in parts:
-            yield b"".join(map(self._ids.__getitem__, words))
+            ids[word] = array("I", encoding.ids).tobytes()
+        for place, words in unfinished:
+            encoded[place] = b"".join(map(ids.__getitem__, words))
         for word in new:
             if len(word) > 100:
-                del self._ids[word]
+                del ids[word]
+        return iter(encoded)
 
 
 @functools.cache
