@@ -10,7 +10,7 @@ came from, so every span found is a span of the original text.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import hashlib
@@ -89,10 +89,10 @@ class View(NamedTuple):
     ends: list[int]
 
 
-def rewrite(view: View, form: re.Pattern, written: Callable[[re.Match], str]) -> View:
+def rewrite(view: View, found: re.Pattern | Iterable[re.Match], written: Callable[[re.Match], str]) -> View:
     """Replace each match; all characters written for it come from the whole match."""
     parts, starts, ends, at = [], [], [], 0
-    for m in form.finditer(view.text):
+    for m in found.finditer(view.text) if isinstance(found, re.Pattern) else found:
         new = written(m)
         parts += [view.text[at : m.start()], new]
         starts += view.starts[at : m.start()] + [view.starts[m.start()]] * len(new)
@@ -122,8 +122,8 @@ _SPELLED_DOTS = re.compile(rf"\b{_SPELLED_PART}(?:(?: (?:dot|point) |\.){_SPELLE
 _SPOKEN_DOT = re.compile(r" (?:dot|point) ", re.I)
 _PLUS = re.compile(r"\bplus\s+(?=\d)", re.I)
 
-_BRACKET_AT = re.compile(r"\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*", re.I)
-_BRACKET_DOT = re.compile(r"\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*", re.I)
+_BRACKET_AT = re.compile(r"(?<!\s)\s*+[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*", re.I)
+_BRACKET_DOT = re.compile(r"(?<!\s)\s*+[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*", re.I)
 # Endings of host names: the longer common ones and all country codes. Plain "at" and "dot" count only before one of these.
 _ENDINGS = "|".join(
     "com org net edu gov mil int info biz name pro app dev xyz online site shop store tech cloud blog email mobi museum travel jobs coop aero asia cat example test invalid "
@@ -133,11 +133,21 @@ _ENDINGS = "|".join(
     "na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz "
     "tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw".split()
 )
-# "The dot in the corner" names no host.
-_WORD_DOT = re.compile(rf"(?<=[a-z0-9])(?<!\bthe) dot (?=(?:[a-z0-9-]+(?: dot |\.))*(?:{_ENDINGS})\b)", re.I)
+#: Words with dots between them, some of them spoken.
+_DOTTED = re.compile(r"[a-z0-9-]++(?:(?: dot |\.)[a-z0-9-]++)++", re.I)
+#: A spoken dot; "the dot in the corner" names no host.
+_WORD_DOT = re.compile(r"(?<=[a-z0-9])(?<!\bthe) dot ", re.I)
+_HOST_END = re.compile(rf"(?: dot |\.)(?:{_ENDINGS})\b", re.I)
 _WORD_AT = re.compile(r"(?<=[a-z0-9]) at (?=[a-z0-9-]+(?:\.[a-z0-9-]+)+)", re.I)
 
 
+def _host_dots(text: str) -> Iterator[re.Match]:
+    """Spoken dots with an ending of host names behind them in the same run of dotted words."""
+    for run in _DOTTED.finditer(text):
+        last = max((m.start() for m in _HOST_END.finditer(text, run.start(), run.end())), default=-1)
+        yield from (m for m in _WORD_DOT.finditer(text, run.start(), run.end()) if m.start() <= last)
+
+
 def _digits(spelled: str) -> str:
     return "".join(DIGIT_WORDS.get(w.lower(), w) for w in _SPELLED_ONE.findall(spelled))
 
@@ -158,7 +168,7 @@ def undisguise(text: str) -> View | None:
     if re.search(r"[(\[{<]\s*(?:at|dot|@|\.)\s*[)\]}>]| dot ", low):
         view = rewrite(view, _BRACKET_AT, lambda m: "@")
         view = rewrite(view, _BRACKET_DOT, lambda m: ".")
-        dotted = rewrite(view, _WORD_DOT, lambda m: ".")
+        dotted = rewrite(view, _host_dots(view.text), lambda m: ".")
         # "look at example.com" is no address; "look at example dot com" hides one.
         view = rewrite(dotted, _WORD_AT, lambda m: "@") if dotted.text != view.text else view
     return view if view.text != text else None
@@ -186,10 +196,12 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
             span = Span(view.starts[start], kind, view.ends[end - 1])
             if text[span.start : span.end] != view.text[start:end]:
                 added.append(span)
-    kept = list(plain)
-    for span in sorted(added, key=lambda s: (s.start, -s.end)):
-        if not any(other.kind == span.kind and other.start <= span.start and span.end <= other.end for other in kept):
-            kept.append(span)
+    kept, reached = [], [-1] * len(KINDS)
+    # Plain spans come first among equals.
+    for start, end, is_added, kind in sorted((s.start, -s.end, s_added, s.kind) for s_added, spans in enumerate((plain, added)) for s in spans):
+        if not is_added or -end > reached[kind]:
+            kept.append(Span(start, kind, -end))
+            reached[kind] = max(reached[kind], -end)
     return plain, sorted(kept)
 
 

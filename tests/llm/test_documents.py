@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -173,3 +174,16 @@ def test_quality_model_separates_held_out_texts(spark):
     assert len(scores) == 402 and all(0 <= s <= 1 for s in scores.values())
     assert sum((scores[k] >= 0.3) == (k % 3 > 0) for k in range(200, 400)) >= 195
     assert score_quality(_docs(spark, rows[:3]), labels.limit(0), F.lit(True)).count() == 3
+
+
+@pytest.mark.parametrize("part", ["a dot ", "+44 20 7946 0958, ", "look at a dot com ", "      "])
+def test_long_texts_take_time_in_proportion(part):
+    def seconds(n):
+        runs = []
+        for _ in range(3):
+            start = time.process_time()
+            all_spans(part * n)
+            runs.append(time.process_time() - start)
+        return min(runs)
+
+    assert seconds(16_000) < 0.02 + 6 * seconds(4_000)
