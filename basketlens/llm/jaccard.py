@@ -5,7 +5,8 @@ a few more parts than that, so two linked sets agree on at least one whole part.
 Documents that share a part are gathered into families. Within a family, an
 R-tree over count vectors finds the pairs that may be linked: shingles are hashed
 into groups, the counts per group are a point, and the summed minima of two
-points bound the overlap of their sets. Surviving pairs are compared exactly.
+points bound the overlap of their sets. Only the texts of surviving pairs are
+brought together and compared exactly.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.components import connected_components
+from basketlens.llm.members import split_by_ids
 from basketlens.llm.shingles import scramble, shingle_sets
 from basketlens.plans.materialize import reliable
 from basketlens.session import ship_package
@@ -27,10 +29,10 @@ from basketlens.sources.tables import read_table
 GROUPS = 128
 #: Children of a node of the R-tree.
 FANOUT = 16
+#: Count vectors that one task compares at a time.
+TILE_VECTORS = 8_192
 #: Shingles that one task compares at a time; larger families are split into tiles.
 TILE_SHINGLES = 1_000_000
-#: Bits of the filter that keeps texts without a possible partner out of the shuffle: 2 MB at any size.
-FILTER_BITS = 1 << 24
 
 PART, DOCUMENT = 0, 1
 
@@ -82,30 +84,47 @@ def _edges_within(parts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.n
     return first, keys[np.maximum.accumulate(np.where(first, np.arange(len(parts)), 0))]
 
 
-def _rows(kind: int, x: np.ndarray, y, size=None) -> pa.RecordBatch:
+def count_vector(shingles: np.ndarray) -> np.ndarray:
+    """Number of shingles in each group."""
+    return np.bincount((shingles >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS)
+
+
+def _stored(vector: np.ndarray) -> bytes:
+    """One byte per count, or four if any count needs them."""
+    return vector.astype(np.uint8 if vector.max() < 256 else np.uint32).tobytes()
+
+
+def _restored(vector: bytes) -> np.ndarray:
+    return np.frombuffer(vector, np.uint8 if len(vector) == GROUPS else np.uint32)
+
+
+def _rows(kind: int, x: np.ndarray, y, size=None, counts=None) -> pa.RecordBatch:
     n = len(x)
     sizes = np.zeros(n, np.int64) if size is None else size
-    return pa.RecordBatch.from_arrays([pa.array(np.full(n, kind, np.int8)), pa.array(x, pa.int64()), pa.array(y, pa.int64()), pa.array(sizes, pa.int64())], ["kind", "x", "y", "size"])
+    vectors = pa.nulls(n, pa.binary()) if counts is None else pa.array(counts, pa.binary())
+    columns = [pa.array(np.full(n, kind, np.int8)), pa.array(x, pa.int64()), pa.array(y, pa.int64()), pa.array(sizes, pa.int64()), vectors]
+    return pa.RecordBatch.from_arrays(columns, ["kind", "x", "y", "size", "counts"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Rows (PART, signature, key) and (DOCUMENT, key, doc_id, set size).
+    """Rows (PART, signature, key) and (DOCUMENT, key, doc_id, set size, count vector).
 
     A part that several sets of a batch share leaves the task once; the other
     sets are tied to its first one by an extra signature of the two, so a part
     that very many documents share stays small in the shuffle.
     """
     for batch in batches:
-        keys, sizes, parts, owners, seen = [], [], [], [], set()
+        keys, sizes, counts, parts, owners, seen = [], [], [], [], [], set()
         for shingles in shingle_sets(batch.column(1).to_pylist(), words):
             key = set_key(shingles) if len(shingles) else None
             keys.append(key)
             sizes.append(len(shingles))
+            counts.append(None if key is None else _stored(count_vector(shingles)))
             if key is not None and key not in seen:
                 seen.add(key)
                 parts.append(part_signatures(shingles, percent))
                 owners.append(np.full(len(parts[-1]), key, np.int64))
-        yield _rows(DOCUMENT, keys, batch.column(0), np.array(sizes, np.int64))
+        yield _rows(DOCUMENT, keys, batch.column(0), np.array(sizes, np.int64), counts)
         if parts:
             x, y = np.concatenate(parts), np.concatenate(owners)
             order = np.argsort(x, kind="stable")
@@ -141,10 +160,10 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class CountTree:
     """R-tree over count vectors, packed by set size; a node keeps its largest counts."""
 
-    def __init__(self, sets: list[np.ndarray], percent: int):
-        self.sizes = np.array([len(s) for s in sets])
+    def __init__(self, sizes: list[int], vectors: list[np.ndarray], percent: int):
+        self.sizes = np.array(sizes)
         self.percent = percent
-        self.levels = [np.array([np.bincount((s >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS) for s in sets], np.int32)]
+        self.levels = [np.array(vectors, np.int32)]
         self.least = [self.sizes]
         while len(self.levels[-1]) > FANOUT:
             cuts = np.arange(0, len(self.levels[-1]), FANOUT)
@@ -171,7 +190,7 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     Links connect the sets of a group. A pair is compared only if no earlier
     link has joined its two sides.
     """
-    tree, group = CountTree(sets, percent), np.arange(len(sets))
+    tree, group = CountTree([len(s) for s in sets], [count_vector(s) for s in sets], percent), np.arange(len(sets))
     for i in range(1, len(sets)):
         near = tree.candidates(i)
         while len(near := near[group[near] != group[i]]):
@@ -182,23 +201,55 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
+def possible_groups(sizes: list[int], vectors: list[np.ndarray], percent: int) -> np.ndarray:
+    """Group of each set, connected by pairs whose count vectors allow a link; sets are ordered by size."""
+    tree, group = CountTree(sizes, vectors, percent), np.arange(len(sizes))
+    for i in range(1, len(sizes)):
+        near = np.unique(group[tree.candidates(i)])
+        if len(near):
+            group[np.isin(group, near)] = near[0]
+            group[i] = near[0]
+    return group
+
+
+def _families(table: pa.Table) -> Iterator[tuple[int, int]]:
+    """First and last row of each family (and pair of tiles) of a sorted bucket."""
+    groups = np.stack([table["family"].to_numpy(), table["tiles"].to_numpy()], axis=1)
+    starts = np.flatnonzero(np.r_[True, (groups[1:] != groups[:-1]).any(axis=1)])
+    return zip(starts.tolist(), [*starts[1:].tolist(), len(groups)])
+
+
+_ORDER = [("family", "ascending"), ("tiles", "ascending"), ("size", "ascending"), ("key", "ascending")]
+
+
+def _ties(found: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def _compare_vectors(table: pa.Table, percent: int) -> pa.Table:
+    """Groups that may hold links within each family of one bucket, as ties to one member."""
+    table, found = table.sort_by(_ORDER), []
+    keys, sizes, vectors = table["key"].to_pylist(), table["size"].to_pylist(), table["counts"].to_pylist()
+    for first, last in _families(table):
+        groups = possible_groups(sizes[first:last], [_restored(v) for v in vectors[first:last]], percent)
+        found += [(keys[first + i], keys[first + j]) for i, j in enumerate(groups.tolist()) if i != j]
+    return _ties(found)
+
+
 def _compare(table: pa.Table, words: int, percent: int) -> pa.Table:
     """Groups within each family (and pair of tiles) of one bucket, as ties to one member.
 
     Rows that repeat a doc_id may bring another text than the one meant; its set
     has another key and is left out.
     """
-    table = table.sort_by([("family", "ascending"), ("tiles", "ascending"), ("size", "ascending"), ("key", "ascending")])
+    table, found = table.sort_by(_ORDER), []
     keys = table["key"].to_numpy()
-    groups = np.stack([table["family"].to_numpy(), table["tiles"].to_numpy()], axis=1)
-    starts = np.flatnonzero(np.r_[True, (groups[1:] != groups[:-1]).any(axis=1)])
-    found = []
-    for first, last in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]):
+    for first, last in _families(table):
         texts = table["text"].slice(first, last - first).to_pylist()
         meant = {key: shingles for key, shingles in zip(keys[first:last].tolist(), shingle_sets(texts, words)) if len(shingles) and set_key(shingles) == key}
         members = list(meant)
         found += [(members[i], members[j]) for i, j in enumerate(linked_groups(list(meant.values()), percent).tolist()) if i != j]
-    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+    return _ties(found)
 
 
 def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -212,14 +263,18 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     """
     ship_package(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    schema = "kind byte, x long, y long, size long"
+    schema = "kind byte, x long, y long, size long, counts binary"
     signed = texts.mapInArrow(lambda batches: _sign(batches, words, percent), schema)
     met = reliable(signed.repartition("x").sortWithinPartitions("kind", "x", "y").mapInArrow(_meet, schema))
-    members = met.where(F.col("kind") == DOCUMENT).select(F.col("x").alias("key"), F.col("y").alias("doc_id"), F.col("size").alias("n_shingles"))
+    members = met.where(F.col("kind") == DOCUMENT).select(F.col("x").alias("key"), F.col("y").alias("doc_id"), F.col("size").alias("n_shingles"), "counts")
     families = connected_components(met.where(F.col("kind") == PART).select(F.col("x").alias("a"), F.col("y").alias("b")))
 
-    chosen = members.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    chosen = reliable(chosen.join(families, F.col("key") == F.col("node")).select("key", "doc_id", "size", F.col("component").alias("family")))
+    chosen = members.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("counts").alias("counts"))
+    chosen = reliable(chosen.join(families, F.col("key") == F.col("node")).select("key", "doc_id", "size", "counts", F.col("component").alias("family")))
+    narrowed = connected_components(
+        _dealt(chosen, F.lit(1), TILE_VECTORS).select("bucket", "family", "tiles", "size", "key", "counts").groupBy("bucket").applyInArrow(lambda table: _compare_vectors(table, percent), "a long, b long")
+    )
+    chosen = reliable(chosen.select("key", "doc_id", "size").join(narrowed, F.col("key") == F.col("node")).select("key", "doc_id", "size", F.col("component").alias("family")))
     links = _verified_links(texts, chosen, words, percent)
 
     groups = connected_components(links)
@@ -231,43 +286,39 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 def distinct_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the smallest doc_id.
 
-    Repeated rows of that document become one.
+    Repeated rows of that document become one. A row without doc_id stays unless its
+    text is in the group of another document; an empty table stays empty.
     """
-    groups = jaccard_groups(docs, words, percent)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    rows = docs.select(F.xxhash64("text").alias("_text"), F.struct("*").alias("_row"), F.col("doc_id").alias("_doc"))
-    return rows.join(kept, F.col("_doc").eqNullSafe(F.col("_kept")), "semi").dropDuplicates(["_doc", "_text"]).select("_row.*")
+    groups = jaccard_groups(docs, words, percent).groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"), F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("_kept"))
+    # Most documents are their group's only one and go on without a shuffle.
+    marked = reliable(groups.where("_rows > 1 OR NOT _kept").select(F.xxhash64("doc_id").alias("_id"), "_kept"))
+    unique, others = split_by_ids(docs, marked.select("_id"))
+    rows = others.select(F.struct("*").alias("_row"), F.xxhash64("text").alias("_text"), F.xxhash64("doc_id").alias("_doc"))
+    kept = rows.join(marked, F.col("_doc") == F.col("_id"), "left").where("coalesce(_kept, true)").dropDuplicates(["_doc", "_text"])
+    return unique.unionByName(kept.select("_row.*"))
 
 
-def _possible_members(texts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose doc_id may be in ``chosen``, and few others.
-
-    A bitmap of hashed ids, held as 64-bit words, has the same bound for any
-    number of documents, so it can be broadcast. The exact join follows.
-    """
-    slot = lambda doc_id: F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
-    bits = F.bit_or(F.expr("shiftleft(1L, cast(_slot % 64 AS int))"))
-    bitmap = chosen.select(slot("doc_id").alias("_slot")).groupBy(F.shiftright("_slot", 6).alias("_word")).agg(bits.alias("_bits"))
-    hashed = texts.withColumn("_slot", slot("doc_id"))
-    marked = (F.shiftright("_slot", 6) == F.col("_word")) & (F.getbit("_bits", (F.col("_slot") % 64).cast("int")) == 1)
-    return hashed.join(F.broadcast(bitmap), marked).select(*texts.columns)
-
-
-def _verified_links(texts: DataFrame, chosen: DataFrame, words: int, percent: int) -> DataFrame:
-    """Compare one document per distinct set within each family.
+def _dealt(chosen: DataFrame, weight, tile_weight: int) -> DataFrame:
+    """``chosen`` with a bucket, and the pair of tiles within its family, for each row and comparison.
 
     Small families share a bucket of about one tile. A family of several tiles
     is compared tile by tile, each pair of tiles in a task of its own.
     """
-    weights = chosen.groupBy("family").agg(F.ceil(F.sum("size") / TILE_SHINGLES).alias("n"))
-    buckets = (chosen.agg(F.sum("size")).first()[0] or 0) // TILE_SHINGLES + 1
+    weights = chosen.groupBy("family").agg(F.ceil(F.sum(weight) / tile_weight).alias("n"))
+    buckets = (chosen.agg(F.sum(weight)).first()[0] or 0) // tile_weight + 1
     tile = F.pmod(F.xxhash64("key"), F.col("n"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1))
     dealt = chosen.join(weights, "family").withColumn("_tile", tile).withColumn("_other", other)
     pair = F.least("_tile", "_other") * F.col("n") + F.greatest("_tile", "_other")
     bucket = F.when(F.col("n") == 1, F.pmod(F.xxhash64("family"), F.lit(buckets))).otherwise(F.xxhash64("family", "tiles"))
-    dealt = dealt.withColumn("tiles", pair).withColumn("bucket", bucket).select(F.col("doc_id").alias("_doc"), "key", "size", "family", "tiles", "bucket")
-    rows = _possible_members(texts, chosen).join(dealt, F.col("doc_id") == F.col("_doc")).select("bucket", "family", "tiles", "size", "key", "text")
+    return dealt.withColumn("tiles", pair).withColumn("bucket", bucket)
+
+
+def _verified_links(texts: DataFrame, chosen: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare one document per distinct set within each family."""
+    dealt = _dealt(chosen, F.col("size"), TILE_SHINGLES).select(F.col("doc_id").alias("_doc"), "key", "size", "family", "tiles", "bucket")
+    possible = split_by_ids(texts, chosen.select(F.xxhash64("doc_id").alias("_id")))[1]
+    rows = possible.join(dealt, F.col("doc_id") == F.col("_doc")).select("bucket", "family", "tiles", "size", "key", "text")
     return rows.groupBy("bucket").applyInArrow(lambda table: _compare(table, words, percent), "a long, b long")
 
 

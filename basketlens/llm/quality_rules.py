@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.llm.members import split_by_ids
 from basketlens.llm.text import WORD
 from basketlens.plans.materialize import reliable
 from basketlens.sources.tables import read_table
@@ -130,17 +131,18 @@ def without_boilerplate(docs: DataFrame, **limits) -> DataFrame:
     """``docs`` with each boilerplate line left only in the first document that has it.
 
     Columns and their order stay; ``n_chars``, if there, follows the new text.
-    ``docs`` is read twice.
+    Documents without such lines go on without a shuffle. ``docs`` is read several times.
     """
     text = F.coalesce("text", F.lit(""))
     lines = docs.select("doc_id", "source", F.xxhash64(text).alias("text_key"), _line_sizes(_worded_lines(text)).alias("lines"))
-    removed = boilerplate(lines, **limits).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("_removed"))
-    rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_doc"), F.xxhash64(text).alias("_key"))
+    removed = reliable(boilerplate(lines, **limits).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("_removed")))
+    clean, others = split_by_ids(docs, removed.select(F.xxhash64("doc_id").alias("_id")))
+    rows = others.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_doc"), F.xxhash64(text).alias("_key"))
     rows = rows.join(removed, (F.col("_doc") == F.col("doc_id")) & (F.col("_key") == F.col("text_key")), "left")
     rest = F.array_join(F.filter(F.split("_row.text", "\n"), lambda line: ~F.array_contains("_removed", _line_key(line))), "\n")
     rows = rows.withColumn("_text", F.when(F.col("_removed").isNull(), F.col("_row.text")).otherwise(rest))
     changed = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
-    return rows.select(*[changed.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
+    return clean.unionByName(rows.select(*[changed.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns]))
 
 
 def clean_documents(docs: DataFrame, **limits) -> DataFrame:
