@@ -34,3 +34,9 @@ def elapsed_whole_days(start: Column, end: Column) -> Column:
     micros = F.timestamp_diff("MICROSECOND", start, end)
     whole = micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))
     return (whole / F.lit(_MICROS_PER_DAY)).cast("long")
+
+
+def utc_day(instant: str | Column) -> Column:
+    """The calendar day of an instant in UTC, whatever the session's time zone."""
+    col = F.col(instant) if isinstance(instant, str) else instant
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(_MICROS_PER_DAY)).cast("int"))

@@ -14,10 +14,10 @@ DEFAULT_HIGH = Fraction(99, 100)
 DEFAULT_FACTOR = 1.5
 
 
-def stacked(df: DataFrame, columns) -> DataFrame:
-    """Rows of (column_name, value) for the given numeric columns, one pass."""
+def stacked(df: DataFrame, columns, keep=()) -> DataFrame:
+    """Rows of (column_name, value) for the given numeric columns, one pass, after the columns ``keep``."""
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
-    return df.select(F.expr(f"stack({len(columns)}, {pairs}) AS (column_name, value)"))
+    return df.select(*keep, F.expr(f"stack({len(columns)}, {pairs}) AS (column_name, value)"))
 
 
 def outlier_limits(lines: DataFrame, columns=("quantity", "price"), low=DEFAULT_LOW, high=DEFAULT_HIGH, factor=DEFAULT_FACTOR) -> dict:

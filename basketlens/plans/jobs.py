@@ -19,7 +19,8 @@ from basketlens.functions.cleaning import is_cancelled, is_complete
 from basketlens.functions.segments import segment_of
 from basketlens.functions.special import column
 from basketlens.operators import calibration, profiling
-from basketlens.operators.cleaning import clean_for_rfm, clean_for_value_model, drop_incomplete, split_by_quality, stage_counts
+from basketlens.operators.activity import daily_customers, quarter_overlap
+from basketlens.operators.cleaning import clean_for_rfm, clean_for_value_model, drop_incomplete, keep_positive_quantity, split_by_quality, stage_counts
 from basketlens.operators.clv import forecast, horizon_values, purchase_forecast_sql, scale_and_tier, spend_forecast_sql
 from basketlens.operators.fitting import fit_bgnbd, fit_gamma_gamma, require_converged
 from basketlens.operators.lifetime import lifetime_summary, value_model_lines
@@ -436,6 +437,16 @@ def clv_country_forecast_fixed(spark: SparkSession, data_dir: str, param_set: st
     return scale_and_tier(scored, "clv")
 
 
+def customer_overlap_by_quarter(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """How many customers bought in both of any two quarters, estimated from a stored summary per day.
+
+    The summaries under ``path`` answer any other period without the lines.
+    """
+    store = path or work_path(spark, "daily_customers")
+    daily_customers(keep_positive_quantity(clean_for_rfm(_lines(spark, data_dir)))).write.mode("overwrite").parquet(store)
+    return quarter_overlap(spark.read.parquet(store))
+
+
 # ---------------------------------------------------------------- exports and sources
 
 
@@ -479,9 +490,9 @@ def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.lines
 
 
-def workbook_rfm_segmentation(spark: SparkSession, data_dir: str, sheet: str = "Year 2010-2011") -> DataFrame:
+def workbook_rfm_segmentation(spark: SparkSession, data_dir: str, sheet: str = "Year 2010-2011", as_of=None) -> DataFrame:
     """RFM segments of the lines in the exports' 2010-2011 sheets, each distinct file read once."""
     result = ingest_workbooks(distinct_contents(read_table(spark, data_dir, "workbooks")))
     result.quarantine.write.mode("overwrite").parquet(work_path(spark, "workbook_quarantine"))
     lines = result.lines.where(F.col("sheet_name") == F.lit(sheet))
-    return rfm_plans.segment_customers(lines)
+    return rfm_plans.segment_customers(lines, as_of)
