@@ -1,22 +1,20 @@
 """Penalised maximum-likelihood fits of the BG/NBD and Gamma-Gamma models.
 
-Customer rows never reach the driver. The summary is compressed to distinct
-(frequency, recency, T) or (frequency, monetary) rows with a count and
-persisted; every iteration of a damped Newton method then runs one Spark job
-in which each task evaluates the log-likelihood of its partition, vectorised
-with NumPy, at a stencil of points around the current log-parameters
-(centre, +-h on each axis and the four diagonal corners of each pair), and
-Spark sums the partials. The driver turns those few sums into a gradient and
-Hessian by central differences and takes the next step. Groups (for example
-countries) are fitted side by side in the same jobs. The stencil is not
-written as Catalyst expressions because dozens of log-gamma expansions per
-row make plan analysis and code generation the bottleneck.
+The summary is compressed to distinct (frequency, recency, T) or (frequency, monetary)
+rows with a count. A damped Newton method on the logarithms of the parameters then needs
+the log-likelihood, its gradient and its curvature, whose exact formulas each task sums
+over its rows with NumPy in one pass. The driver sees only the sums. Groups, for example
+countries, are fitted side by side in the same jobs.
+
+The search starts where the fit to a bounded sample of the rows ends. That only saves
+steps: the parameters are those at which the gradient over all rows vanishes.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +28,8 @@ from basketlens.session import ship_package
 BGNBD_PENALIZER = 0.001
 GAMMA_GAMMA_PENALIZER = 0.01
 START = 0.1
-_STEP = 1e-4
+#: Distinct rows, over all groups, that the start of a search is fitted to.
+SAMPLE_ROWS = 20_000
 _GRAD_TOL = 1e-9
 _MAX_ITER = 200
 
@@ -48,44 +47,6 @@ class FitResult:
     objective: float
 
 
-def _stencil(dim: int):
-    """Offsets (in units of h) whose objective values give gradient and Hessian."""
-    points = [tuple([0] * dim)]
-    for i in range(dim):
-        for s in (1, -1):
-            p = [0] * dim
-            p[i] = s
-            points.append(tuple(p))
-    for i, j in itertools.combinations(range(dim), 2):
-        for si, sj in ((1, 1), (1, -1), (-1, 1), (-1, -1)):
-            p = [0] * dim
-            p[i], p[j] = si, sj
-            points.append(tuple(p))
-    return points
-
-
-def _derivatives(values: dict, dim: int, h: float):
-    f0 = values[tuple([0] * dim)]
-    g = np.zeros(dim)
-    H = np.zeros((dim, dim))
-    for i in range(dim):
-        e = [0] * dim
-        e[i] = 1
-        fp = values[tuple(e)]
-        e[i] = -1
-        fm = values[tuple(e)]
-        g[i] = (fp - fm) / (2 * h)
-        H[i, i] = (fp - 2 * f0 + fm) / (h * h)
-    for i, j in itertools.combinations(range(dim), 2):
-        def at(si, sj):
-            p = [0] * dim
-            p[i], p[j] = si, sj
-            return values[tuple(p)]
-
-        H[i, j] = H[j, i] = (at(1, 1) - at(1, -1) - at(-1, 1) + at(-1, -1)) / (4 * h * h)
-    return f0, g, H
-
-
 def _lgamma(x: np.ndarray) -> np.ndarray:
     """Vectorised log-gamma for positive arguments (Lanczos, g = 7)."""
     x = np.asarray(x, dtype=float)
@@ -101,147 +62,170 @@ def _lgamma(x: np.ndarray) -> np.ndarray:
     return np.where(small, reflected, out)
 
 
-class _Model:
+def _polygammas(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and second derivative of log-gamma, from their series at x + 10."""
+    x = np.asarray(x, dtype=float)
+    first, second = np.zeros_like(x), np.zeros_like(x)
+    for k in range(10):
+        first, second = first - 1 / (x + k), second + 1 / (x + k) ** 2
+    y = 1 / (x + 10)
+    z = y * y
+    first = first - np.log(y) - y / 2 - z * (1 / 12 - z * (1 / 120 - z * (1 / 252 - z * (1 / 240 - z / 132))))
+    second = second + y + z / 2 + y * z * (1 / 6 - z * (1 / 30 - z * (1 / 42 - z * (1 / 30 - z * 5 / 66))))
+    return first, second
+
+
+class Model:
+    """``terms`` are the log-likelihood of each row, its derivatives by each parameter and by each pair of them."""
+
     names: tuple
-    penalizer: float
     inputs: tuple
 
-    def penalty(self, params: dict) -> float:
-        return self.penalizer * sum(v * v for v in params.values())
+    def __init__(self, penalizer: float):
+        self.penalizer = penalizer
 
+    @property
+    def pairs(self) -> list[tuple[int, int]]:
+        return list(itertools.combinations_with_replacement(range(len(self.names)), 2))
 
-class _BGNBD(_Model):
+    def sums(self, rows: dict, weights: np.ndarray, params) -> list:
+        """Number of customers and weighted sums of all terms over the last axis."""
+        with np.errstate(all="ignore"):
+            return [np.sum(weights, axis=-1), *[np.sum(weights * term, axis=-1) for term in self.terms(rows, *params)]]
+
+    def objective(self, sums, theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Penalised mean loss, gradient and curvature by the logarithms of the parameters."""
+        params, dim, n = np.exp(theta), len(self.names), sums[0]
+        gradient = -np.array(sums[2 : 2 + dim]) / n + 2 * self.penalizer * params
+        curvature = 2 * self.penalizer * np.eye(dim)
+        for (i, j), value in zip(self.pairs, sums[2 + dim :]):
+            curvature[i, j] -= value / n
+            curvature[j, i] = curvature[i, j]
+        gradient = gradient * params
+        return -sums[1] / n + self.penalizer * float(params @ params), gradient, curvature * np.outer(params, params) + np.diag(gradient)
+
+
+class PurchaseModel(Model):
     names = ("r", "alpha", "a", "b")
     inputs = ("x", "tx", "T")
 
-    def __init__(self, penalizer):
-        self.penalizer = penalizer
-
     @staticmethod
-    def log_likelihood(cols, r, alpha, a, b):
-        x, tx, T = cols["x"], cols["tx"], cols["T"]
-        u = -(r + x) * np.log(alpha + T)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            w = np.where(x > 0, math.log(a) - np.log(b + x - 1.0) - (r + x) * np.log(alpha + tx), -np.inf)
-        mix = np.logaddexp(u, w)
-        return (
-            _lgamma(r + x) - math.lgamma(r) + r * math.log(alpha)
-            + math.lgamma(a + b) + _lgamma(b + x) - math.lgamma(b) - _lgamma(a + b + x)
-            + mix
-        )
-
-
-class _GammaGamma(_Model):
+    def terms(rows, r, alpha, a, b):
+        x, tx, T = rows["x"], rows["tx"], rows["T"]
+        n, to_end, to_last, past = r + x, alpha + T, alpha + tx, np.where(x > 0, b + x - 1, 1.0)
+        alive = -n * np.log(to_end)
+        gone = np.where(x > 0, np.log(a) - np.log(past) - n * np.log(to_last), -np.inf)
+        p = np.where(x > 0, 1 / (1 + np.exp(alive - gone)), 0.0)
+        q = 1 - p
+        (r1, r2), (n1, n2), (b1, b2), (bx1, bx2), (ab1, ab2), (abx1, abx2) = (_polygammas(v) for v in (r, n, b, b + x, a + b, a + b + x))
+        value = _lgamma(n) - _lgamma(r) + r * np.log(alpha) + _lgamma(a + b) + _lgamma(b + x) - _lgamma(b) - _lgamma(a + b + x) + np.logaddexp(alive, gone)
+        # Differences of the derivatives of having left and of being alive.
+        d_r, d_alpha, d_a, d_b = np.log(to_end) - np.log(to_last), n / to_end - n / to_last, 1 / a, -1 / past
+        return [
+            value,
+            n1 - r1 + np.log(alpha) - np.log(to_end) + p * d_r,
+            r / alpha - n / to_end + p * d_alpha,
+            ab1 - abx1 + p * d_a,
+            ab1 + bx1 - b1 - abx1 + p * d_b,
+            n2 - r2 + p * q * d_r**2,
+            1 / alpha - q / to_end - p / to_last + p * q * d_r * d_alpha,
+            p * q * d_r * d_a,
+            p * q * d_r * d_b,
+            -r / alpha**2 + q * n / to_end**2 + p * n / to_last**2 + p * q * d_alpha**2,
+            p * q * d_alpha * d_a,
+            p * q * d_alpha * d_b,
+            ab2 - abx2 - p / a**2 + p * q * d_a**2,
+            ab2 - abx2 + p * q * d_a * d_b,
+            ab2 + bx2 - b2 - abx2 + p / past**2 + p * q * d_b**2,
+        ]
+
+
+class SpendModel(Model):
     names = ("p", "q", "v")
     inputs = ("x", "m")
 
-    def __init__(self, penalizer):
-        self.penalizer = penalizer
-
     @staticmethod
-    def log_likelihood(cols, p, q, v):
-        x, m = cols["x"], cols["m"]
-        px = p * x
-        return (
-            _lgamma(px + q) - _lgamma(px) - math.lgamma(q) + q * math.log(v)
-            + (px - 1.0) * np.log(m) + px * np.log(x) - (px + q) * np.log(v + x * m)
-        )
+    def terms(rows, p, q, v):
+        x, m = rows["x"], rows["m"]
+        px, total = p * x, v + x * m
+        (s1, s2), (p1, p2), (q1, q2) = (_polygammas(value) for value in (px + q, px, q))
+        return [
+            _lgamma(px + q) - _lgamma(px) - _lgamma(q) + q * np.log(v) + (px - 1.0) * np.log(m) + px * np.log(x) - (px + q) * np.log(total),
+            x * (s1 - p1 + np.log(m) + np.log(x) - np.log(total)),
+            s1 - q1 + np.log(v) - np.log(total),
+            q / v - (px + q) / total,
+            x**2 * (s2 - p2),
+            x * s2,
+            -x / total,
+            s2 - q2,
+            1 / v - 1 / total,
+            -q / v**2 + (px + q) / total**2,
+        ]
+
+
+def _by_group(frame, model: Model, key_cols: list) -> Iterator[tuple]:
+    """(group key, input arrays, weights) of the rows of a pandas frame."""
+    for key, part in frame.groupby(key_cols, sort=False) if key_cols else [((), frame)]:
+        key = key if isinstance(key, tuple) else (key,)
+        yield key, {c: part[c].to_numpy(dtype=float) for c in model.inputs}, part["w"].to_numpy(dtype=float)
+
+
+def _summed_in_spark(model: Model, data: DataFrame, key_cols: list):
+    """A function of {group key: parameters} that returns the sums over all rows of each group, in one job."""
+    ship_package(data.sparkSession)
+    names = [f"s{i}" for i in range(2 + len(model.names) + len(model.pairs))]
+    schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in data.schema.fields if f.name in key_cols], *[f"{n} double" for n in names]])
 
+    def evaluate(points: dict) -> dict:
+        def partial(batches):
+            import pandas as pd
 
-def _stencil_sums(model: _Model, data: DataFrame, key_cols, points: dict) -> dict:
-    """One Spark job: sum of w * ll at every stencil point, per group.
+            for frame in batches:
+                rows = [[*key, *model.sums(columns, weights, points[key])] for key, columns, weights in _by_group(frame, model, key_cols) if len(weights) and key in points]
+                yield pd.DataFrame(rows, columns=[*key_cols, *names])
 
-    ``points`` maps a group key to a list of parameter tuples. Each task
-    evaluates its partition with NumPy and emits one partial row per group;
-    Spark adds the partials up.
-    """
-    ship_package(data.sparkSession)
-    npts = len(next(iter(points.values())))
-    inputs = model.inputs
-    ll = model.log_likelihood
+        totals = data.mapInPandas(partial, schema).groupBy(*key_cols).agg(*[F.sum(n).alias(n) for n in names])
+        return {tuple(row[c] for c in key_cols): [row[n] for n in names] for row in totals.collect()}
 
-    def partial(batches):
-        import pandas as pd
+    return evaluate
 
-        acc = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for key, frame in (pdf.groupby(key_cols, sort=False) if key_cols else [((), pdf)]):
-                key = key if isinstance(key, tuple) else (key,)
-                if key not in points:
-                    continue
-                cols = {c: frame[c].to_numpy(dtype=float) for c in inputs}
-                w = frame["w"].to_numpy(dtype=float)
-                sums = acc.setdefault(key, [0.0] * (npts + 1))
-                sums[0] += float(w.sum())
-                for i, params in enumerate(points[key]):
-                    with np.errstate(all="ignore"):
-                        sums[i + 1] += float(np.sum(w * ll(cols, *params)))
-        rows = [list(k) + v for k, v in acc.items()]
-        yield pd.DataFrame(rows, columns=list(key_cols) + ["n"] + [f"s{i}" for i in range(npts)])
-
-    key_schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in data.schema.fields if f.name in key_cols]
-    schema = ", ".join(key_schema + ["n double"] + [f"s{i} double" for i in range(npts)])
-    # At most one partial row per task and group comes back; the driver adds them.
-    totals: dict = {}
-    for r in data.mapInPandas(partial, schema).collect():
-        key = tuple(r[c] for c in key_cols)
-        vals = [r["n"]] + [r[f"s{i}"] for i in range(npts)]
-        if key in totals:
-            totals[key] = [a + b for a, b in zip(totals[key], vals)]
-        else:
-            totals[key] = vals
-    return totals
-
-
-def _minimise(model: _Model, data: DataFrame, group_cols, groups: list, start: dict | None = None):
-    """Damped Newton on log-parameters for every group at once.
-
-    ``data`` holds the group columns, the model inputs and a weight ``w``;
-    ``groups`` lists the group keys (tuples). Returns {key: (params,
-    converged, iterations, objective)}.
+
+def newton(model: Model, evaluate, groups: list, start: dict) -> dict:
+    """{key: (parameters, converged, steps, objective)} of every group, searched side by side.
+
+    ``evaluate`` returns the sums of a model for {key: parameters}; ``start`` holds
+    the logarithms of the first parameters to try.
     """
-    dim = len(model.names)
-    stencil = _stencil(dim)
-    h = _STEP
-    state = {}
-    for key in groups:
-        theta = np.log(np.array([(start or {}).get(n, START) for n in model.names], dtype=float))
-        state[key] = {"theta": theta, "trial": theta, "f": None, "g": None, "H": None, "lam": 1e-3, "done": False, "converged": False, "it": 0}
+    state = {key: {"trial": start[key], "theta": start[key], "f": None, "g": None, "H": None, "lam": 1e-3, "done": False, "converged": False, "it": 0} for key in groups}
     for _ in range(_MAX_ITER + 1):
         active = [k for k in groups if not state[k]["done"]]
         if not active:
             break
-        points = {k: [tuple(float(v) for v in np.exp(state[k]["trial"] + h * np.array(off))) for off in stencil] for k in active}
-        sums = _stencil_sums(model, data, list(group_cols), points)
+        sums = evaluate({k: tuple(np.exp(state[k]["trial"]).tolist()) for k in active})
         for key in active:
-            st = state[key]
-            got = sums.get(key)
-            values = {}
-            for idx, off in enumerate(stencil):
-                s = got[idx + 1] if got else None
-                params = dict(zip(model.names, points[key][idx]))
-                values[off] = (-s / got[0] + model.penalty(params)) if s is not None and math.isfinite(s) else math.inf
-            f, g, H = _derivatives(values, dim, h)
+            st, got = state[key], sums.get(key)
+            f, g, H = model.objective(got, st["trial"]) if got and all(v is not None and math.isfinite(v) for v in got) else (math.inf, None, None)
             # Partial sums arrive in any order, so an objective equal to the
             # current one up to rounding counts as no worse.
             noise = 1e-12 * (1.0 + abs(st["f"])) if st["f"] is not None and math.isfinite(st["f"]) else 0.0
-            if st["f"] is None or (math.isfinite(f) and f <= st["f"] + noise and np.all(np.isfinite(g))):
+            if g is not None and (st["f"] is None or f <= st["f"] + noise):
                 st.update(theta=st["trial"], f=f, g=g, H=H)
                 st["lam"] = max(st["lam"] / 5.0, 1e-12)
             else:
                 st["lam"] *= 10.0
             st["it"] += 1
-            if st["g"] is not None and np.all(np.isfinite(st["g"])) and np.max(np.abs(st["g"])) < _GRAD_TOL:
+            if st["g"] is None:
+                st["done"] = True
+                continue
+            if np.max(np.abs(st["g"])) < _GRAD_TOL:
                 st["done"], st["converged"] = True, True
                 continue
-            if st["lam"] > 1e10 or st["it"] >= _MAX_ITER or not np.all(np.isfinite(st["H"])):
+            if st["lam"] > 1e10 or st["it"] >= _MAX_ITER:
                 st["done"] = True
                 continue
             scale = max(1.0, float(np.max(np.abs(np.diag(st["H"])))))
             try:
-                step = np.linalg.solve(st["H"] + st["lam"] * scale * np.eye(dim), -st["g"])
+                step = np.linalg.solve(st["H"] + st["lam"] * scale * np.eye(len(model.names)), -st["g"])
             except np.linalg.LinAlgError:
                 step = -st["g"]
             norm = float(np.max(np.abs(step)))
@@ -252,7 +236,20 @@ def _minimise(model: _Model, data: DataFrame, group_cols, groups: list, start: d
                 st["converged"] = bool(np.max(np.abs(st["g"])) < 1e-6)
                 continue
             st["trial"] = st["theta"] + step
-    return {k: (dict(zip(model.names, np.exp(state[k]["theta"]))), state[k]["converged"], state[k]["it"], state[k]["f"]) for k in groups}
+    return {k: (dict(zip(model.names, np.exp(st["theta"]).tolist())), st["converged"], st["it"], st["f"]) for k, st in state.items()}
+
+
+def _minimise(model: Model, data: DataFrame, group_cols, groups: list) -> dict:
+    """Fit every group to ``data`` (group columns, model inputs and weight ``w``), first to a sample and then to all rows."""
+    group_cols = list(group_cols)
+    share = -(-data.count() // SAMPLE_ROWS)
+    sample = data if share <= 1 else data.where(F.pmod(F.xxhash64(*model.inputs), F.lit(share)) == 0)
+    parts = {key: (columns, weights) for key, columns, weights in _by_group(sample.toPandas(), model, group_cols) if len(weights)}
+    first = {key: np.log(np.full(len(model.names), START)) for key in groups}
+    local = lambda points: {key: [float(v) for v in model.sums(*parts[key], params)] for key, params in points.items()}
+    near = newton(model, local, [key for key in groups if key in parts], first)
+    first |= {key: np.log([params[n] for n in model.names]) for key, (params, converged, *_) in near.items() if converged}
+    return newton(model, _summed_in_spark(model, data, group_cols), groups, first)
 
 
 def _persisted(df: DataFrame) -> DataFrame:
@@ -302,7 +299,7 @@ def fit_bgnbd(summary: DataFrame, penalizer: float = BGNBD_PENALIZER, group_cols
         return {}
     if group_cols:
         scales = summary.sparkSession.createDataFrame([tuple(k) + (float(v[1]),) for k, v in info.items()], group_cols + ["_scale"])
-        scaled = summary.join(F.broadcast(scales), group_cols)
+        scaled = summary.join(scales, group_cols)
         scale_col = F.col("_scale")
     else:
         scaled = summary
@@ -312,7 +309,7 @@ def fit_bgnbd(summary: DataFrame, penalizer: float = BGNBD_PENALIZER, group_cols
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
     )
     try:
-        fits = _minimise(_BGNBD(penalizer), data, group_cols, list(info))
+        fits = _minimise(PurchaseModel(penalizer), data, group_cols, list(info))
     finally:
         data.unpersist()
     out = {}
@@ -346,7 +343,7 @@ def fit_gamma_gamma(summary: DataFrame, penalizer: float = GAMMA_GAMMA_PENALIZER
         summary.groupBy(*group_cols, F.col("frequency").cast("double").alias("x"), F.col("monetary").alias("m")).agg(F.count(F.lit(1)).cast("double").alias("w"))
     )
     try:
-        fits = _minimise(_GammaGamma(penalizer), data, group_cols, list(info))
+        fits = _minimise(SpendModel(penalizer), data, group_cols, list(info))
     finally:
         data.unpersist()
     return {key: FitResult(params, info[key], converged, iterations, objective) for key, (params, converged, iterations, objective) in fits.items()}

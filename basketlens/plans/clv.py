@@ -14,6 +14,7 @@ from basketlens.functions.special import column
 from basketlens.operators.cleaning import lines_until
 from basketlens.operators.clv import forecast, horizon_values, purchase_forecast_sql, scale_and_tier, spend_forecast_sql
 from basketlens.operators.fitting import FitResult, fit_bgnbd, fit_gamma_gamma, require_converged
+from basketlens.operators.intervals import value_intervals
 from basketlens.operators.lifetime import lifetime_summary, value_model_lines
 from basketlens.operators.ranking import dense_positions
 from basketlens.plans.materialize import reliable
@@ -120,6 +121,13 @@ def value_by_horizon(lines: DataFrame, as_of=None, country: str = DEFAULT_COUNTR
     return values.select("customer_id", each.alias("_h")).select("customer_id", "_h.*")
 
 
+def country_intervals(lines: DataFrame, as_of=None, country: str = DEFAULT_COUNTRY, level: float = 0.9, months: int = 6) -> DataFrame:
+    """Each repeat customer's value with the interval that chance in the choice of customers leaves it."""
+    model = fit_value_model(lines, as_of, country)
+    scored = reliable(forecast(model.summary, model.purchase.params, model.spend.params, months))
+    return value_intervals(scored, model.purchase, model.spend, months, level)
+
+
 def churn_risk(lines: DataFrame, as_of=None, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Probability that each repeat customer has left for good, beside their value and tier."""
     model = fit_value_model(lines, as_of, country)

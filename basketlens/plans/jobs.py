@@ -259,13 +259,13 @@ def _country_summaries(spark, data_dir, as_of):
 
 
 def bgnbd_fit_by_country(spark: SparkSession, data_dir: str, min_customers: int = 100, as_of=None) -> DataFrame:
-    fits = fit_bgnbd(_country_summaries(spark, data_dir, as_of), group_cols=["country"], min_customers=min_customers)
+    fits = require_converged(fit_bgnbd(_country_summaries(spark, data_dir, as_of), group_cols=["country"], min_customers=min_customers))
     rows = [(k[0], *[float(f.params[n]) for n in ("r", "alpha", "a", "b")], int(f.customers)) for k, f in fits.items()]
     return spark.createDataFrame(rows, "country string, r double, alpha double, a double, b double, customers bigint")
 
 
 def gamma_gamma_fit_by_country(spark: SparkSession, data_dir: str, min_customers: int = 100, as_of=None) -> DataFrame:
-    fits = fit_gamma_gamma(_country_summaries(spark, data_dir, as_of), group_cols=["country"], min_customers=min_customers)
+    fits = require_converged(fit_gamma_gamma(_country_summaries(spark, data_dir, as_of), group_cols=["country"], min_customers=min_customers))
     rows = [(k[0], *[float(f.params[n]) for n in ("p", "q", "v")], int(f.customers)) for k, f in fits.items()]
     return spark.createDataFrame(rows, "country string, p double, q double, v double, customers bigint")
 
@@ -336,10 +336,15 @@ def rfm_clv_crosstab(spark: SparkSession, data_dir: str, as_of=None, country: st
 
 def frequency_calibration(spark: SparkSession, data_dir: str, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
     summary = _summary(spark, data_dir, as_of, country)
-    fit = fit_bgnbd(summary)[()]
+    fit = require_converged(fit_bgnbd(summary))[()]
     return calibration.frequency_calibration(summary, {"fit": fit.params}).drop("param_set")
 
 
+def clv_intervals(spark: SparkSession, data_dir: str, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY, level: float = 0.9) -> DataFrame:
+    """Lifetime value of one country's repeat customers with its uncertainty."""
+    return clv_plans.country_intervals(_lines(spark, data_dir), as_of, country, level)
+
+
 def clv_forecast_by_horizon_table(spark: SparkSession, data_dir: str, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
     """Lifetime value at 1, 3, 6 and 12 months from one fit, in long form."""
     return clv_plans.value_by_horizon(_lines(spark, data_dir), as_of, country)
