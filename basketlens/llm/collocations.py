@@ -14,6 +14,7 @@ counting, and never a count.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -64,6 +65,15 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
                 start = stop
 
 
+def _packed(table: np.ndarray) -> bytes:
+    """A table of slots for a broadcast; it is mostly empty, so little of it is left."""
+    return zlib.compress(table.tobytes(), 1)
+
+
+def _unpacked(table: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(table), np.uint8)
+
+
 def _slots(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
@@ -134,9 +144,9 @@ def frequent_phrases(docs: DataFrame, least: int, shards: int) -> DataFrame:
     slots = np.full(1 << SLOT_BITS, NEVER, np.uint8)
     counting, scan, final = None, 0, shards
     while scan < final:
-        known = spark.sparkContext.broadcast(slots)
+        known = spark.sparkContext.broadcast(_packed(slots))
         part = docs.where(F.col("shard") == scan % shards).select("lang", "text")
-        count = lambda batches, scan=scan, known=known: _count(batches, scan, shards, known.value)
+        count = lambda batches, scan=scan, known=known: _count(batches, scan, shards, _unpacked(known.value))
         new = part.mapInArrow(count, _COUNTS)
         rows = new if counting is None else new.unionByName(counting)
         totals = rows.groupBy("key").agg(F.max("words").alias("words"), F.sum("n").alias("n"), F.max("last").alias("last"))
@@ -144,7 +154,7 @@ def frequent_phrases(docs: DataFrame, least: int, shards: int) -> DataFrame:
         previous, counting = counting, reliable(totals.where((F.col("last") > scan) | (F.col("n") >= least) | (F.col("words") == 0)))
         if previous is not None:
             discard(previous)
-        known.unpersist()
+        known.destroy()
         frequent = _marked(counting.where((F.col("n") >= least) & F.col("words").between(1, LONGEST - 1)))
         fresh = frequent[slots[frequent] == NEVER]
         scan += 1
@@ -161,7 +171,7 @@ def _spell(batches: Iterator[pa.RecordBatch], parts: np.ndarray, wanted: np.ndar
         found = Phrases(lang, data, parts)
         for k in range(1, LONGEST):
             at = np.flatnonzero(found.active[k] != NEVER)
-            at = at[wanted[_slots(found.keys[k][at])]]
+            at = at[wanted[_slots(found.keys[k][at])] == 1]
             keys, first = np.unique(found.keys[k][at], return_index=True)
             at = at[first]
             if not len(at):
@@ -191,14 +201,15 @@ def collocations(docs: DataFrame, least: int = 100, best: int = 2_000, shards: i
     counts = frequent_phrases(dealt, least, shards)
     candidates = counts.where("words > 1")
 
-    parts, wanted = np.full(1 << SLOT_BITS, NEVER, np.uint8), np.zeros(1 << SLOT_BITS, bool)
+    parts, wanted = np.full(1 << SLOT_BITS, NEVER, np.uint8), np.zeros(1 << SLOT_BITS, np.uint8)
     parts[_marked(counts.where("words > 0"))] = 0
-    wanted[_marked(candidates)] = True
-    known = spark.sparkContext.broadcast((parts, wanted))
-    spelled = dealt.select("lang", "text").mapInArrow(lambda batches: _spell(batches, *known.value), "key long, lang string, lang_key long, phrase string, heads array<long>, tails array<long>")
+    wanted[_marked(candidates)] = 1
+    known = spark.sparkContext.broadcast((_packed(parts), _packed(wanted)))
+    spelled = dealt.select("lang", "text").mapInArrow(lambda batches: _spell(batches, *map(_unpacked, known.value)), "key long, lang string, lang_key long, phrase string, heads array<long>, tails array<long>")
     spelled = spelled.groupBy("key").agg(*[F.first(name).alias(name) for name in ("lang", "lang_key", "phrase", "heads", "tails")])
     found = reliable(candidates.select("key", F.col("n").alias("a")).join(spelled, "key"))
     discard(dealt)
+    known.destroy()
 
     # A longer phrase with the same count around a phrase means that each phrase between them has it too.
     around = found.where(F.size("heads") > 1).select("a", F.explode(F.array(F.element_at("heads", -1), F.element_at("tails", 1))).alias("key"))
