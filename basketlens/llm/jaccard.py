@@ -170,14 +170,34 @@ class CountTree:
             self.levels.append(np.maximum.reduceat(self.levels[-1], cuts))
             self.least.append(np.minimum.reduceat(self.least[-1], cuts))
 
+        self.groups = [np.arange(len(self.sizes)), *[np.full(len(level), -1) for level in self.levels[1:]]]
+
+    def _allowed(self, i: int, nodes: np.ndarray, level: int = 0) -> np.ndarray:
+        """The nodes whose bound on the overlap with set i reaches what a link needs."""
+        bound = np.minimum(self.levels[level][nodes], self.levels[0][i]).sum(axis=1)
+        # overlap / (a + b - overlap) >= p / 100
+        return nodes[(100 + self.percent) * bound >= self.percent * (self.least[level][nodes] + self.sizes[i])]
+
+    def recent(self, i: int) -> np.ndarray:
+        """Candidates among the sets just before set i, where members of a large group soon meet."""
+        return self._allowed(i, np.arange(max(0, i - 2 * FANOUT), i))
+
     def candidates(self, i: int) -> np.ndarray:
-        """Earlier sets whose bound on the overlap with set i reaches what a link needs."""
+        """Earlier sets of other groups that may be linked with set i.
+
+        Nodes that lie wholly in the group of set i are passed over.
+        """
+        own = self.groups[0][i]
+        if i % FANOUT == 0:
+            for level in range(1, len(self.groups)):
+                below = self.groups[level - 1]
+                cuts = np.arange(0, len(below), FANOUT)
+                low = np.minimum.reduceat(below, cuts)
+                self.groups[level] = np.where(low == np.maximum.reduceat(below, cuts), low, -1)
         nodes = np.arange(len(self.levels[-1]))
         for level in range(len(self.levels) - 1, -1, -1):
-            nodes = nodes[nodes * FANOUT**level < i]
-            bound = np.minimum(self.levels[level][nodes], self.levels[0][i]).sum(axis=1)
-            # overlap / (a + b - overlap) >= p / 100
-            nodes = nodes[(100 + self.percent) * bound >= self.percent * (self.least[level][nodes] + self.sizes[i])]
+            nodes = nodes[(nodes * FANOUT**level < i) & (self.groups[level][nodes] != own)]
+            nodes = self._allowed(i, nodes, level)
             if level:
                 nodes = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                 nodes = nodes[nodes < len(self.levels[level - 1])]
@@ -190,25 +210,29 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     Links connect the sets of a group. A pair is compared only if no earlier
     link has joined its two sides.
     """
-    tree, group = CountTree([len(s) for s in sets], [count_vector(s) for s in sets], percent), np.arange(len(sets))
+    tree = CountTree([len(s) for s in sets], [count_vector(s) for s in sets], percent)
+    group = tree.groups[0]
     for i in range(1, len(sets)):
-        near = tree.candidates(i)
-        while len(near := near[group[near] != group[i]]):
-            j, near = int(near[-1]), near[:-1]
-            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
-                group[group == group[i]] = group[j]
+        for search in (tree.recent, tree.candidates):
+            near = search(i)
+            while len(near := near[group[near] != group[i]]):
+                j, near = int(near[-1]), near[:-1]
+                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
+                    group[group == group[i]] = group[j]
     return group
 
 
 def possible_groups(sizes: list[int], vectors: list[np.ndarray], percent: int) -> np.ndarray:
     """Group of each set, connected by pairs whose count vectors allow a link; sets are ordered by size."""
-    tree, group = CountTree(sizes, vectors, percent), np.arange(len(sizes))
+    tree = CountTree(sizes, vectors, percent)
+    group = tree.groups[0]
     for i in range(1, len(sizes)):
-        near = np.unique(group[tree.candidates(i)])
-        if len(near):
-            group[np.isin(group, near)] = near[0]
-            group[i] = near[0]
+        for search in (tree.recent, tree.candidates):
+            near = np.unique(group[search(i)])
+            if len(near):
+                group[np.isin(group, near)] = near[0]
+                group[group == group[i]] = near[0]
     return group
 
 
