@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ BLOCKS = PARAGRAPHS | frozenset(
     "address article aside body caption center dd details dialog dir div dt fieldset figcaption footer form header html legend li main menu nav "
     "optgroup option search section summary tbody td tfoot th thead tr".split()
 )
+LISTS = frozenset("ul ol menu dir".split())
 #: What may stand in a page's head; any other tag, or text, ends it.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: What an opening tag closes, and the elements at which looking for it stops.
@@ -41,26 +43,86 @@ CLOSES = {
     "option": ({"option"}, {"select", "datalist"}),
     "body": ({"head"}, set()),
 }
-#: Elements nested deeper become siblings at this depth, so that rendering stays within the stack.
-MAX_DEPTH = 150
+#: Lists and tables nested deeper than this are laid out as plain blocks, as their indents would outgrow the text.
+NESTED_LAYOUTS = 20
+#: Table columns that would begin further right than this many characters are not aligned.
+ALIGNED_WIDTH = 400
 
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>|.*)", re.S)
 _TAG = re.compile(r"<(?:!--|[!?]|/?[a-zA-Z])")
 _NAME = re.compile(r"[a-zA-Z][^\s/>]*")
 # A value is double-quoted, single-quoted or bare; a quote that nothing closes belongs to a bare value.
 _ATTRIBUTE = r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+"""
 _ATTRIBUTES = re.compile(rf"(?:[\s/]*+{_ATTRIBUTE})*+(?P<tail>[\s/]*+)>?", re.A)
 _ATTRIBUTE = re.compile(_ATTRIBUTE, re.A)
-_MAY_HIDE = re.compile("hidden|none", re.I)
+_TELLING = re.compile("hidden|none|span", re.I)
 _UNSEEN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 _BLANKS = re.compile(r"[ \t\n\r\f\v]+")
 
 
 class Node:
-    __slots__ = ("tag", "children", "start")
+    __slots__ = ("tag", "children", "start", "columns", "rows")
 
-    def __init__(self, tag: str, start: int = 1):
-        self.tag, self.start = tag, start
+    def __init__(self, tag: str, attributes: dict[str, str] | None = None):
+        self.tag = tag
         self.children: list[Node | str] = []
+        self.start = self.columns = self.rows = 1
+        if attributes:
+            self.start = _number(attributes, "start")
+            self.columns = min(max(_number(attributes, "colspan"), 1), 1000)
+            self.rows = _number(attributes, "rowspan")
+
+
+class OpenElements:
+    """The elements that enclose the place being read, with the places of each tag."""
+
+    def __init__(self, root: Node) -> None:
+        self._nodes = [root]
+        self._places: dict[str, list[int]] = defaultdict(list)
+        self._hidden: list[int] = []
+
+    @property
+    def last(self) -> Node:
+        return self._nodes[-1]
+
+    def has(self, tag: str) -> bool:
+        return bool(self._places[tag])
+
+    def push(self, node: Node) -> None:
+        self._places[node.tag].append(len(self._nodes))
+        if node.tag in HIDDEN:
+            self._hidden.append(len(self._nodes))
+        self._nodes.append(node)
+
+    def pop(self) -> None:
+        self._places[self._nodes.pop().tag].pop()
+        if self._hidden and self._hidden[-1] == len(self._nodes):
+            self._hidden.pop()
+
+    def close(self, names: set[str], stops: set[str], within_hidden: bool = True) -> None:
+        """Close the innermost open element of ``names``, unless one of ``stops`` encloses it first.
+
+        ``within_hidden`` also stops at elements that never show, such as a template, so that these keep what they hold.
+        """
+        found = self._innermost(names)
+        if not found or (within_hidden and self._hidden and self._hidden[-1] > found) or self._innermost(stops) > found:
+            return
+        while len(self._nodes) > found:
+            self.pop()
+
+    def _innermost(self, tags: set[str]) -> int:
+        """Place of the innermost open element of ``tags``; 0 if there is none."""
+        innermost = 0
+        for tag in tags:
+            places = self._places.get(tag)
+            if places and places[-1] > innermost:
+                innermost = places[-1]
+        return innermost
+
+
+def _number(attributes: dict[str, str], name: str) -> int:
+    found = re.match(r"\s*(\d{1,9})", attributes.get(name, ""))
+    return int(found[1]) if found else 1
 
 
 def _attributes(page: str, start: int, end: int) -> dict[str, str]:
@@ -74,7 +136,7 @@ def _attributes(page: str, start: int, end: int) -> dict[str, str]:
 def parse(page: str) -> Node:
     """Tree of a page, with missing start and end tags supplied and hidden elements left out."""
     root = Node("html")
-    stack, at, hidden = [root], 0, Node("hidden")
+    stack, at = OpenElements(root), 0
     while True:
         found = _TAG.search(page, at)
         if not found:
@@ -84,8 +146,7 @@ def parse(page: str) -> Node:
         if start > at:
             _add_text(stack, page[at:start])
         if found[0] == "<!--":
-            end = page.find("-->", start + 4)
-            at = len(page) if end < 0 else end + 3
+            at = _COMMENT.match(page, start).end()
             continue
         if found[0][1] in "!?":
             at = page.find(">", start) + 1 or len(page)
@@ -95,47 +156,36 @@ def parse(page: str) -> Node:
         name, rest = named[0].lower(), _ATTRIBUTES.match(page, named.end())
         at = rest.end()
         if closing:
-            _close(stack, {name}, {"table"} if name != "table" else set())
-            if name == "p" and stack[-1].tag not in HIDDEN:
-                stack[-1].children.append(Node("p"))
+            stack.close({name}, {"table", "template"} - {name}, within_hidden=False)
+            if name == "p" and stack.last.tag not in HIDDEN:
+                stack.last.children.append(Node("p"))
             continue
-        if stack[-1].tag == "head" and name not in IN_HEAD:
+        if stack.last.tag == "head" and name not in IN_HEAD:
             stack.pop()
         if name in BLOCKS:
-            _close(stack, {"p"}, {"table", "td", "th", "li", "dd", "div", "blockquote", "button"})
+            stack.close({"p"}, {"table", "td", "th", "li", "dd", "div", "blockquote", "button"})
         if name in CLOSES:
-            _close(stack, *CLOSES[name])
-        attributes = _attributes(page, named.end(), at) if name == "ol" or _MAY_HIDE.search(page, named.end(), at) else {}
-        first = re.match(r"\s*(\d{1,9})", attributes.get("start", ""))
-        node = Node(name, int(first[1]) if first else 1)
-        unseen = "hidden" in attributes or _UNSEEN.search(attributes.get("style", ""))
-        (hidden if name in HIDDEN or unseen else stack[-1]).children.append(node)
-        hidden.children.clear()
-        if rest["tail"].endswith("/") and (name == "svg" or any(outer.tag == "svg" for outer in stack)):
+            stack.close(*CLOSES[name], within_hidden=name != "body")
+        attributes = _attributes(page, named.end(), at) if name == "ol" or _TELLING.search(page, named.end(), at) else {}
+        node = Node(name, attributes)
+        hidden = name in HIDDEN or "hidden" in attributes or bool(_UNSEEN.search(attributes.get("style", "")))
+        if not hidden:
+            stack.last.children.append(node)
+        if rest["tail"].endswith("/") and (name == "svg" or stack.has("svg")):
             continue
         if name in RAW:
             end = re.compile(f"</{name}", re.I).search(page, at)
             node.children.append(html.unescape(page[at : end.start() if end else len(page)]))
             at = _ATTRIBUTES.match(page, end.end()).end() if end else len(page)
-        elif name not in VOID and len(stack) < MAX_DEPTH:
-            stack.append(node)
+        elif name not in VOID:
+            stack.push(node)
 
 
-def _add_text(stack: list[Node], text: str) -> None:
+def _add_text(stack: OpenElements, text: str) -> None:
     text = html.unescape(text)
-    if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
+    if stack.last.tag == "head" and text.strip(" \t\n\r\f"):
         stack.pop()
-    stack[-1].children.append(text)
-
-
-def _close(stack: list[Node], names: set[str], stops: set[str]) -> None:
-    """Close the innermost open element of ``names``, unless one of ``stops`` encloses it first."""
-    for k in range(len(stack) - 1, 0, -1):
-        if stack[k].tag in names:
-            del stack[k:]
-            return
-        if stack[k].tag in stops:
-            return
+    stack.last.children.append(text)
 
 
 class Renderer:
@@ -164,77 +214,118 @@ class Renderer:
         self._gap = False
         self.lines += lines
 
-    def render(self, node: Node, keep: bool = False) -> Renderer:
-        for child in node.children:
-            if isinstance(child, str):
-                if keep:
-                    first, *rest = child.split("\n")
-                    self._inline.append(first)
-                    for line in rest:
-                        self.put(["".join(self._inline).rstrip()])
-                        self._inline = [line]
-                else:
-                    self._inline.append(child)
+    def render(self, node: Node, keep: bool = False, depth: int = 0) -> Renderer:
+        """Add what ``node`` holds, inside ``depth`` lists and tables; ``keep`` keeps its line breaks."""
+        # Elements being rendered: their other children, and whether they are blocks (None: inline) set apart.
+        inside: list[tuple[Iterator[Node | str], bool | None]] = [(iter(node.children), None)]
+        while inside:
+            children, apart = inside[-1]
+            child = next(children, None)
+            if child is None:
+                inside.pop()
+                if apart is not None:
+                    self.end_line()
+                    self._gap |= apart
+            elif isinstance(child, str):
+                self._text(child, keep)
             elif child.tag == "br":
                 self.end_line()
-            elif child.tag in BLOCKS:
-                self._block(child, keep)
+            elif child.tag not in BLOCKS:
+                inside.append((iter(child.children), None))
             else:
-                self.render(child, keep)
+                apart = child.tag in PARAGRAPHS
+                self.end_line()
+                self._gap |= apart
+                if child.tag in LISTS and depth < NESTED_LAYOUTS:
+                    self._list(child, depth + 1)
+                elif child.tag == "table" and depth < NESTED_LAYOUTS:
+                    self._table(child, depth + 1)
+                elif child.tag == "pre" and not keep:
+                    self._preformatted(child, depth)
+                else:
+                    inside.append((iter(child.children), apart))
+                self._gap |= apart
         return self
 
-    def _block(self, node: Node, keep: bool) -> None:
-        self.end_line()
-        apart = node.tag in PARAGRAPHS
-        self._gap |= apart
-        if node.tag in ("ul", "ol", "menu", "dir"):
-            number = node.start
-            for item in node.children:
-                if isinstance(item, Node) and item.tag == "li":
-                    mark = f"{number}. " if node.tag == "ol" else "- "
-                    lines = Renderer().render(item).text()
-                    number += 1
-                    if lines:
-                        self.put([mark + lines[0], *[(" " * len(mark) + x) if x else x for x in lines[1:]]])
-                else:
-                    self.render(_wrap(item))
-                    self.end_line()
-        elif node.tag == "table":
-            self._table(node)
-        elif node.tag == "pre":
-            lines = Renderer().render(node, keep=True)
-            lines.put(["".join(lines._inline).rstrip()])
-            lines._inline = []
-            if any(lines.text()):
-                self.put(lines.lines)
-        else:
-            self.render(node, keep)
-            self.end_line()
-        self._gap |= apart
-
-    def _table(self, table: Node) -> None:
-        rows: list[list[list[str]]] = []
-
-        def collect(node: Node) -> None:
-            for child in node.children:
-                if isinstance(child, Node) and child.tag == "tr":
-                    rows.append([Renderer().render(_wrap(cell)).text() for cell in child.children if isinstance(cell, Node) or cell.strip()])
-                elif isinstance(child, Node) and child.tag in ("thead", "tbody", "tfoot"):
-                    collect(child)
-                elif isinstance(child, Node) or child.strip():
-                    rows.append([Renderer().render(_wrap(child)).text()])
-
-        collect(table)
-        widths: dict[int, int] = {}
+    def _text(self, text: str, keep: bool) -> None:
+        first, *rest = text.split("\n") if keep else [text]
+        self._inline.append(first)
+        for line in rest:
+            self.put(["".join(self._inline).rstrip()])
+            self._inline = [line]
+
+    def _preformatted(self, node: Node, depth: int) -> None:
+        lines = Renderer().render(node, True, depth)
+        lines.put(["".join(lines._inline).rstrip()])
+        lines._inline = []
+        if any(lines.text()):
+            self.put(lines.lines)
+
+    def _list(self, node: Node, depth: int) -> None:
+        number = node.start
+        for item in node.children:
+            if isinstance(item, Node) and item.tag == "li":
+                mark = f"{number}. " if node.tag == "ol" else "- "
+                lines = Renderer().render(item, depth=depth).text()
+                number += 1
+                if lines:
+                    self.put([mark + lines[0], *[(" " * len(mark) + x) if x else x for x in lines[1:]]])
+            else:
+                self.render(_wrap(item), depth=depth)
+                self.end_line()
+
+    def _table(self, table: Node, depth: int) -> None:
+        """Write rows with their cells under one another; a cell of several rows stands in its first."""
+        rows = [[(column, Renderer().render(_wrap(cell), depth=depth).text()) for column, cell in row] for row in _grid(table)]
+        widths: dict[int, int] = defaultdict(int)
         for row in rows:
-            for k, cell in enumerate(row[:-1]):
-                widths[k] = max(widths.get(k, 0), max(map(len, cell), default=0))
+            for (column, lines), (following, _) in zip(row, row[1:]):
+                widths[column] = max(widths[column], max(map(len, lines), default=0) if following == column + 1 else 0)
+        starts, start = {}, 0
+        for column in sorted({column for row in rows for column, _ in row}):
+            starts[column] = start
+            start += widths[column] + 2
         for row in rows:
-            for k in range(max(map(len, row), default=0)):
-                cells = [cell[k] if k < len(cell) else "" for cell in row]
-                line = "  ".join(c.ljust(widths.get(j, 0)) if j < len(cells) - 1 else c for j, c in enumerate(cells)).rstrip()
-                if line:
-                    self.put([line])
+            k = 0
+            while row := [(column, lines) for column, lines in row if len(lines) > k]:
+                line = ""
+                for column, lines in row:
+                    gap = "  " if line else ""
+                    line = (line + gap).ljust(starts[column] if starts[column] <= ALIGNED_WIDTH else 0) + lines[k]
+                if line.strip():
+                    self.put([line.rstrip()])
+                k += 1
+
+
+def _grid(table: Node) -> list[list[tuple[int, Node | str]]]:
+    """Rows of (column, cell), with room left for cells that reach over several columns or rows."""
+    rows: list[list[tuple[int, Node | str]]] = []
+
+    def collect(group: Node) -> None:
+        # First column of each cell from rows above: the column after it, and how many more rows it reaches.
+        above: dict[int, tuple[int, int]] = {}
+        for child in group.children:
+            if isinstance(child, Node) and child.tag == "tr":
+                row, column, reaching = [], 0, {c: (end, left - 1) for c, (end, left) in above.items() if left > 1}
+                for cell in child.children:
+                    if isinstance(cell, str) and not cell.strip():
+                        continue
+                    while column in above:
+                        column = above[column][0]
+                    row.append((column, cell))
+                    columns, deep = (cell.columns, cell.rows) if isinstance(cell, Node) else (1, 1)
+                    if deep != 1:
+                        reaching[column] = (column + columns, deep - 1 if deep else len(group.children))
+                    column += columns
+                rows.append(row)
+                above = reaching
+            elif isinstance(child, Node) and child.tag in ("thead", "tbody", "tfoot"):
+                collect(child)
+            elif isinstance(child, Node) or child.strip():
+                rows.append([(0, child)])
+
+    collect(table)
+    return rows
 
 
 def _wrap(item: Node | str) -> Node:

@@ -40,6 +40,39 @@ def test_head_and_drawings_end_where_they_must():
     assert {page: visible_text(page) for page in pages} == pages
 
 
+def test_hidden_text_stays_hidden():
+    pages = {
+        "<div>" * 400 + "<p hidden>secret</p>shown": "shown",
+        "<p>a <template><div>hidden</div></template>b": "a b",
+        "<p>a <template><p>hidden</p></p>hidden</template>b": "a b",
+        "<p>a <video><p>hidden</video>b<select><option><div>hidden</div></select>": "a b",
+        "<head><noscript><body>text": "text",
+        "<ul><li>one <select><option>hidden</select><li>two</ul>": "- one\n- two",
+    }
+    assert {page: visible_text(page) for page in pages} == pages
+
+
+def test_comments_end_as_browsers_end_them():
+    pages = {"a<!-->b": "ab", "a<!--->b": "ab", "a<!-- x --!>b": "ab", "a<!---->b": "ab", "a<!-- > -- -->b": "ab", "a<!-- open": "a"}
+    assert {page: visible_text(page) for page in pages} == pages
+
+
+def test_cells_over_several_columns_and_rows():
+    table = """<table><tr><th colspan=2>both<th>last<tr><td rowspan=2>tall<td>b<td>c<tr><td>longer<td>d
+    <tbody><tr><td rowspan=0>e<td>f<td>g<tr><td>h<td>i</table>"""
+    assert visible_text(table).split("\n") == ["both          last", "tall  b       c", "      longer  d", "e     f       g", "      h       i"]
+
+
+def test_deep_and_wide_layouts_keep_their_text():
+    deep = 3000
+    lists = visible_text("".join(f"<ul><li>x{k}" for k in range(deep)))
+    tables = visible_text("".join(f"<table><tr><td>x{k}<td>y" for k in range(deep)))
+    assert lists.replace("-", " ").split() == [f"x{k}" for k in range(deep)]
+    assert {f"x{k}" for k in range(deep)} <= set(tables.split())
+    wide = visible_text("<table><tr>" + "<td>word" * 3000 + "<td>end" + "<tr><td colspan=1000>a<td colspan=1000>b<td>c" * 3000 + "</table>")
+    assert len(wide) < 2_000_000 and wide.count("word") == 3000 and wide.count("c") == 3000
+
+
 def test_odd_pages_have_a_text(spark):
     deep = "<div>" * 5000 + "x" + "</div>" * 5000
     pages = [(1, None), (1, ""), (2, "<"), (3, deep), (4, '<a title="x>y">z'), (5, "</p></table><td>q")]
