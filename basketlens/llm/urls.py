@@ -85,12 +85,14 @@ def judge_templates(labelled: DataFrame, min_blocked: float = MIN_BLOCKED, prior
     branch's towards that of the branch above. One without labelled pages, or whose
     share lies within ``apart`` standard errors of the one above, gets that one's.
     The pages of a template are the last branch, below all that it shares with others.
+    On a host without any labelled page, a template starts from its share over all hosts.
     """
     counted = labelled.groupBy("host", "template").agg(F.count("blocked").alias("n"), F.count_if("blocked").alias("bad"))
     hosts = counted.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
     overall = hosts.agg(F.coalesce(F.try_divide(F.sum("host_bad"), F.sum("host_n")), F.lit(0.0)).alias("overall"))
     # The overall share is one row, so this join adds a column and no rows.
     hosts = hosts.join(F.broadcast(overall)).withColumn("host_share", (F.col("host_bad") + F.col("overall") * prior) / (F.col("host_n") + prior))
+    elsewhere = counted.groupBy("template").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
     steps = F.split("template", "/")
     branches = F.when(F.size(steps) > 1, F.transform(F.sequence(F.lit(2), F.size(steps)), lambda d: F.struct(d.alias("depth"), F.array_join(F.slice(steps, 1, d), "/").alias("branch"))))
     placed = counted.select("*", F.inline_outer(branches))
@@ -106,8 +108,9 @@ def judge_templates(labelled: DataFrame, min_blocked: float = MIN_BLOCKED, prior
         return F.struct(F.when(own, (x["bad"] + share * prior) / (x["n"] + prior)).otherwise(share).alias("share"), F.coalesce(x["n"], above["n"]).alias("n"))
 
     last = F.array(F.struct(F.lit(None).cast("int").alias("depth"), "n", "bad"))
-    top = F.struct(F.col("host_share").alias("share"), F.lit(-1).cast("long").alias("n"))
-    judged = paths.join(hosts, "host").withColumn("blocked_share", F.aggregate(F.concat("path", last), top, descend, lambda s: s["share"]))
+    same_template = (F.col("all_bad") + F.col("overall") * prior) / (F.col("all_n") + prior)
+    top = F.struct(F.when(F.col("host_n") > 0, F.col("host_share")).otherwise(same_template).alias("share"), F.lit(-1).cast("long").alias("n"))
+    judged = paths.join(hosts, "host").join(elsewhere, "template").withColumn("blocked_share", F.aggregate(F.concat("path", last), top, descend, lambda s: s["share"]))
     verdict = F.when(F.col("blocked_share") >= min_blocked, "block").otherwise("allow")
     return judged.select("host", "template", "blocked_share", verdict.alias("template_verdict"))
 

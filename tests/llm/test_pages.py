@@ -100,6 +100,16 @@ def test_templates_without_labels_follow_their_branch(spark):
     assert {r.template: r.template_verdict for r in judged} == {"/ads/y/*": "block", "/ads/x/*": "block", "/new/*": "allow", "": "allow", "/fine/*": "allow"}
 
 
+def test_hosts_without_labels_follow_the_same_template_elsewhere(spark):
+    rows = [("a.com", "/casino/*", True)] * 60 + [("b.com", "/casino/*", True)] * 40 + [("a.com", "/news/*", False)] * 80
+    rows += [("new.net", template, None) for template in ("/casino/*", "/news/*", "/other/*")]
+    judged = judge_templates(spark.createDataFrame(rows, "host string, template string, blocked boolean")).where("host = 'new.net'").collect()
+    share = 100 / 180
+    expected = {"/casino/*": (100 + 5 * share) / 105, "/news/*": 5 * share / 85, "/other/*": share}
+    assert {r.template: round(r.blocked_share, 9) for r in judged} == {template: round(value, 9) for template, value in expected.items()}
+    assert {r.template for r in judged if r.template_verdict == "block"} == {"/casino/*"}
+
+
 def test_archives_return_every_page(spark, tmp_path):
     long = "é" * 600
     pages = [(1, long), (5, long), (3, long), (5, long), (7, "short"), (8, "short"), (None, None)]
