@@ -56,6 +56,20 @@ def forecast(summary: DataFrame, purchase: dict, spend: dict, months: int = MONT
     return horizon_values(purchases, purchase, spend, [months], discount_rate).withColumnRenamed(f"clv_{months}", "clv")
 
 
+def upgrade_targets(scored: DataFrame, purchase: dict, spend: dict, months: int = MONTHS, discount_rate=DISCOUNT_RATE) -> DataFrame:
+    """Value and tier of each customer, now and had they bought once more today for their usual spend.
+
+    ``scored`` is a table of :func:`forecast` made with the same models. Tiers
+    keep the edges of today's values, and each customer is changed alone.
+    """
+    edges = exact_quantiles(scored, "clv", TIER_POINTS[1:4], names=["e1", "e2", "e3"]).select("e1", "e2", "e3")
+    bought = scored.select("customer_id", "clv", (F.col("frequency") + 1).alias("frequency"), F.col("T").alias("recency"), "T", "monetary")
+    after = horizon_values(bought, purchase, spend, [months], discount_rate).withColumnRenamed(f"clv_{months}", "clv_after")
+    tier = lambda value: value_tier(quantile_bin(F.col(value), [F.col("e1"), F.col("e2"), F.col("e3")]))
+    # The edges are one row, so this join adds columns and no rows.
+    return after.join(F.broadcast(edges)).select("customer_id", "clv", tier("clv").alias("segment"), "clv_after", tier("clv_after").alias("segment_after"))
+
+
 def scale_and_tier(values: DataFrame, tier_on: str = "clv", group_cols=(), approx: bool = False) -> DataFrame:
     """Add ``scaled_clv`` (min-max within the group, 0 if constant) and ``segment``.
 

@@ -12,7 +12,7 @@ from basketlens.functions.cleaning import exact_sum
 from basketlens.functions.dates import DEFAULT_AS_OF, as_of_literal
 from basketlens.functions.special import column
 from basketlens.operators.cleaning import lines_until
-from basketlens.operators.clv import forecast, horizon_values, purchase_forecast_sql, scale_and_tier, spend_forecast_sql
+from basketlens.operators.clv import forecast, horizon_values, purchase_forecast_sql, scale_and_tier, spend_forecast_sql, upgrade_targets
 from basketlens.operators.fitting import FitResult, fit_bgnbd, fit_gamma_gamma, require_converged
 from basketlens.operators.intervals import value_intervals
 from basketlens.operators.lifetime import lifetime_summary, value_model_lines
@@ -128,6 +128,13 @@ def country_intervals(lines: DataFrame, as_of=None, country: str = DEFAULT_COUNT
     return value_intervals(scored, model.purchase, model.spend, months, level)
 
 
+def tier_upgrades(lines: DataFrame, as_of=None, country: str = DEFAULT_COUNTRY, months: int = 6) -> DataFrame:
+    """The value tier of each repeat customer beside the one that a further purchase would lift them to."""
+    model = fit_value_model(lines, as_of, country)
+    scored = reliable(forecast(model.summary, model.purchase.params, model.spend.params, months))
+    return upgrade_targets(scored, model.purchase.params, model.spend.params, months)
+
+
 def churn_risk(lines: DataFrame, as_of=None, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Probability that each repeat customer has left for good, beside their value and tier."""
     model = fit_value_model(lines, as_of, country)

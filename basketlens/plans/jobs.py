@@ -20,6 +20,7 @@ from basketlens.functions.segments import segment_of
 from basketlens.functions.special import column
 from basketlens.operators import calibration, profiling
 from basketlens.operators.activity import daily_customers, quarter_overlap
+from basketlens.operators.baskets import product_pairs
 from basketlens.operators.cleaning import clean_for_rfm, clean_for_value_model, drop_incomplete, keep_positive_quantity, split_by_quality, stage_counts
 from basketlens.operators.clv import forecast, horizon_values, purchase_forecast_sql, scale_and_tier, spend_forecast_sql
 from basketlens.operators.fitting import fit_bgnbd, fit_gamma_gamma, require_converged
@@ -325,6 +326,16 @@ def top_customers_by_spend_forecast(spark: SparkSession, data_dir: str, k: int =
     return clv_plans.top_by(clv_country_forecast(spark, data_dir, as_of, country), "expected_average_profit", k, ["customer_id", "monetary", "expected_average_profit"])
 
 
+def tier_upgrade_targets(spark: SparkSession, data_dir: str, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
+    """Which customers one more purchase would lift into a higher value tier."""
+    return clv_plans.tier_upgrades(_lines(spark, data_dir), as_of, country)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products on the same invoice, to bundle them or show them side by side."""
+    return product_pairs(clean_for_value_model(_lines(spark, data_dir)))
+
+
 def rfm_clv_crosstab(spark: SparkSession, data_dir: str, as_of=None, country: str = clv_plans.DEFAULT_COUNTRY) -> DataFrame:
     """Value tiers against RFM segments for the country's repeat customers."""
     table = clv_country_forecast(spark, data_dir, as_of, country).select("customer_id", F.col("segment").alias("clv_tier"), "clv")
