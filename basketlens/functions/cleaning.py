@@ -32,12 +32,6 @@ def is_cancelled(invoice: str | Column = "invoice") -> Column:
     return F.coalesce(col.contains("C"), F.lit(False))
 
 
-def is_missing(name: str, is_double: bool) -> Column:
-    """True when a value is absent: null, or NaN in a double column."""
-    col = F.col(name)
-    return (col.isNull() | F.isnan(col)) if is_double else col.isNull()
-
-
 def line_total(quantity: str = "quantity", price: str = "price") -> Column:
     """Revenue of one line."""
     return F.col(quantity) * F.col(price)

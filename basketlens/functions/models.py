@@ -9,8 +9,6 @@ and the plain functions wrap it as a ``Column``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 
 from basketlens.functions.special import (
@@ -30,58 +28,10 @@ WEEKS_PER_MONTH = 4.345
 _UNIT_A_TOLERANCE = 1e-9
 
 
-@dataclass(frozen=True)
-class PurchaseParams:
-    """BG/NBD parameters: purchase rate shape ``r`` and scale ``alpha``, dropout ``a``, ``b``."""
-
-    r: float
-    alpha: float
-    a: float
-    b: float
-
-
-@dataclass(frozen=True)
-class SpendParams:
-    """Gamma-Gamma parameters ``p``, ``q`` and ``v``."""
-
-    p: float
-    q: float
-    v: float
-
-
 def _s(*values):
     return [sql(v) for v in values]
 
 
-def bgnbd_log_likelihood_sql(x, tx, T, r, alpha, a, b) -> str:
-    """Log-likelihood of one customer under BG/NBD."""
-    lg_r, lg_ab, lg_b = log_gamma(r), log_gamma(a + b if _num(a, b) else f"{sql(a)} + {sql(b)}"), log_gamma(b)
-    x, tx, T, r, alpha, a, b = _s(x, tx, T, r, alpha, a, b)
-    u = f"(0D - ({r} + {x}) * ln({alpha} + {T}))"
-    w = f"(ln({a}) - ln({b} + {x} - 1D) - ({r} + {x}) * ln({alpha} + {tx}))"
-    top = f"greatest({u}, {w})"
-    mix = f"(CASE WHEN {x} > 0 THEN {top} + ln(exp({u} - {top}) + exp({w} - {top})) ELSE {u} END)"
-    return (
-        f"({log_gamma(f'{r} + {x}')} - {lg_r} + {r} * ln({alpha})"
-        f" + {lg_ab} + {log_gamma(f'{b} + {x}')} - {lg_b} - {log_gamma(f'{a} + {b} + {x}')} + {mix})"
-    )
-
-
-def gamma_gamma_log_likelihood_sql(x, m, p, q, v) -> str:
-    """Log-likelihood of one customer's mean spend under Gamma-Gamma."""
-    lg_q = log_gamma(q)
-    x, m, p, q, v = _s(x, m, p, q, v)
-    px = f"({p} * {x})"
-    return (
-        f"({log_gamma(f'{px} + {q}')} - {log_gamma(px)} - {lg_q} + {q} * ln({v})"
-        f" + ({px} - 1D) * ln({m}) + {px} * ln({x}) - ({px} + {q}) * ln({v} + {x} * {m}))"
-    )
-
-
-def _num(*values) -> bool:
-    return all(isinstance(v, (int, float)) for v in values)
-
-
 def expected_purchases_sql(t, x, tx, T, r, alpha, a, b) -> str:
     """Expected purchases in the next ``t`` periods, given the customer's history.
 
@@ -160,14 +110,6 @@ def purchase_count_probability_sql(k, log_n, survival, a, b) -> str:
     return f"({stays} + {drops})"
 
 
-def bgnbd_log_likelihood(*args) -> Column:
-    return column(bgnbd_log_likelihood_sql(*args))
-
-
-def gamma_gamma_log_likelihood(*args) -> Column:
-    return column(gamma_gamma_log_likelihood_sql(*args))
-
-
 def expected_purchases(*args) -> Column:
     return column(expected_purchases_sql(*args))
 

@@ -31,10 +31,6 @@ SOURCE_COLUMNS = [f.name for f in SOURCE_FIELDS]
 LINE_SCHEMA = StructType(SOURCE_FIELDS + [StructField("loaded_at", TimestampType())])
 LINE_COLUMNS = [f.name for f in LINE_SCHEMA.fields]
 
-SOURCE_SCHEMA = StructType(SOURCE_FIELDS)
-
-CLEAN_LINE_COLUMNS = SOURCE_COLUMNS + ["total_price"]
-
 RFM_COLUMNS = [
     "customer_id",
     "recency",
