@@ -6,9 +6,10 @@ without its first and without its last word have both reached the threshold, and
 it has seen each shard once, so several lengths are counted in one scan.
 
 Workers look phrases up in a table of fixed size, which holds for each slot the scan
-from which on its phrases count as frequent. A slot is set once. So phrases that share
-one are counted from the same scan on and for a whole cycle: a shared slot costs some
-counting, and never a count.
+from which on its phrases count as frequent. A slot is set once. A phrase that shares
+one counts as frequent no earlier than it is counted itself, so that longer phrases
+around it are counted for a whole cycle: a shared slot costs some counting, and never
+a count.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ LONGEST = 5
 SLOT_BITS = 24
 NEVER = 255
 #: Texts are counted together up to about this many bytes.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 #: Bytes that end a piece of text: . , ; : ! ? and the controls 10 to 13.
 _ENDS_PIECE = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
@@ -98,7 +99,8 @@ class Phrases:
             at = np.flatnonzero(active != NEVER)
             keys, since = np.zeros(len(active), np.uint64), np.full(len(active), NEVER, np.uint8)
             keys[at] = scramble(scramble(self.keys[-1][at] + np.uint64(k)) + words[at + k])
-            since[at] = slots[_slots(keys[at])]
+            # Another phrase may have set the slot before this one was counted.
+            since[at] = np.maximum(active[at], slots[_slots(keys[at])])
             self.keys.append(keys)
             self.since.append(since)
             self.active.append(active)

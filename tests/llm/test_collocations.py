@@ -2,7 +2,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from basketlens.llm.collocations import collocations
+import numpy as np
+
+from basketlens.llm.collocations import SLOT_BITS, Phrases, _slots, collocations, frequent_phrases
 
 
 def _expected(rows, least, best):
@@ -47,3 +49,20 @@ def test_long_text_and_empty_table(spark):
     found = collocations(spark.createDataFrame(rows, "lang string, text string"), shards=1)
     assert [(r.phrase, r.a) for r in found.collect()] == [("so it goes on and", 300_000), ("it goes on and on", 300_000)]
     assert collocations(spark.createDataFrame([], "lang string, text string"), shards=2).count() == 0
+
+
+def _sharing_a_slot():
+    """A word, and another one whose repetition "w w" has the same slot as the first word."""
+    names = [f"w{i}" for i in range(20_000)]
+    slots = np.zeros(1 << SLOT_BITS, np.uint8)
+    found = Phrases("en", ("\n" + ".".join(f"{w} {w}" for w in names) + "\n").encode(), slots, longest=2)
+    _, single, double = np.intersect1d(_slots(found.keys[0][::2]), _slots(found.keys[1][::2]), return_indices=True)
+    return next((names[i], names[j]) for i, j in zip(single, double) if i != j)
+
+
+def test_phrases_around_one_that_shares_a_slot_are_counted_whole(spark):
+    early, late = _sharing_a_slot()
+    rows = [("en", f"{early}. " * 20, 0), ("en", f"{late} {late} {late} {late}. " * 10, 1)]
+    counts = frequent_phrases(spark.createDataFrame(rows, "lang string, text string, shard int"), least=10, shards=2)
+    found = {r.words: r.n for r in counts.where("words > 1").collect()}
+    assert found == {2: 30, 3: 20, 4: 10}
