@@ -1,74 +1,19 @@
 """What was known about each customer at the end of any past day.
 
-Every customer has a state of their own in the state store: the invoices seen, the
-latest invoice date and the spend so far. A batch reads and writes only the states
-of customers with new lines, so its cost follows its size and not the history.
+A batch stores what its lines add to the days of their customers, so its cost follows
+its size and not the history. Reading adds up each customer's days in their order.
 """
 
 from __future__ import annotations
 
-import contextlib
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from basketlens.functions.cleaning import is_cancelled, is_complete
 from basketlens.functions.dates import utc_day
-from basketlens.session import ship_package
-
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-#: The spend is kept as a whole number of these, so that it does not depend on the order of lines.
-_UNIT = Decimal("0.00000001")
-
-HISTORY_SCHEMA = "customer_id long, load_date date, last_invoice_date timestamp_ntz, frequency long, monetary double"
-
-
-class CustomerHistory(StatefulProcessor):
-    """Adds a customer's new lines, day by day, to what is known, and returns a row per day."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._known = handle.getValueState("known", "last_date timestamp_ntz, frequency long, spend string")
-        self._invoices = handle.getMapState("invoices", "invoice string", "seen boolean")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        last, frequency, spend = self._known.get() if self._known.exists() else (None, 0, "0")
-        days: dict = {}
-        for part in rows:
-            for row in part.itertuples(index=False):
-                day = days.setdefault(row.load_date, [row.last_date, Decimal(0), set()])
-                day[0], day[1] = max(day[0], row.last_date), day[1] + row.spend
-                day[2].add(row.invoice)
-        spend, result = Decimal(spend), []
-        for load_date in sorted(days):
-            latest, more, invoices = days[load_date]
-            for invoice in invoices:
-                if not self._invoices.containsKey((invoice,)):
-                    self._invoices.updateValue((invoice,), (True,))
-                    frequency += 1
-            last = latest if last is None else max(pd.Timestamp(last), latest)
-            spend += more
-            result.append((key[0], load_date, last, frequency, float(spend)))
-        self._known.update((pd.Timestamp(last).to_pydatetime(), frequency, str(spend.quantize(_UNIT))))
-        yield pd.DataFrame(result, columns=[column.split()[0] for column in HISTORY_SCHEMA.split(", ")])
-
-    def close(self) -> None:
-        pass
-
 
-@contextlib.contextmanager
-def _state_in_rocksdb(spark: SparkSession):
-    """States of this kind need the store that keeps them on disk; the session's own setting comes back."""
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(_PROVIDER, before)
+#: Spend is kept as exact decimals, so that it does not depend on the order of lines.
+_ADDED_SCHEMA = "customer_id long, load_date date, invoice string, last_date timestamp_ntz, spend decimal(38,8)"
 
 
 def customer_history(stream: DataFrame, out: str) -> DataFrame:
@@ -76,27 +21,32 @@ def customer_history(stream: DataFrame, out: str) -> DataFrame:
 
     One row per customer and UTC day on which complete, not cancelled lines of theirs
     were loaded: latest invoice date, distinct invoices and spend up to the end of that
-    day. Lines arrive in the order of ``loaded_at``. A batch appends rows for the
-    customers that it changed; where a day spans several batches, its last row counts.
+    day. A batch writes rows only for customers with new lines, into a folder of its
+    own, so that one repeated after a stop replaces what it had written.
     """
-    spark = stream.sparkSession
-    ship_package(spark)
     spend = (F.col("quantity") * F.col("price")).cast("decimal(38,8)")
     lines = stream.where(is_complete() & ~is_cancelled())
-    lines = lines.select("customer_id", utc_day("loaded_at").alias("load_date"), "invoice", F.col("invoice_date").alias("last_date"), spend.alias("spend"))
-    changed = lines.groupBy("customer_id").transformWithStateInPandas(CustomerHistory(), HISTORY_SCHEMA, "Append", "None")
+    lines = lines.select("customer_id", utc_day("loaded_at").alias("load_date"), "invoice", "invoice_date", spend.alias("spend"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/history/batch={batch_id}")
+        added = batch.groupBy("customer_id", "load_date", "invoice").agg(F.max("invoice_date").alias("last_date"), F.sum("spend").alias("spend"))
+        added.write.mode("overwrite").parquet(f"{out}/history/batch={batch_id}")
 
-    with _state_in_rocksdb(spark):
-        writer = changed.writeStream.outputMode("append").option("checkpointLocation", f"{out}/checkpoint")
-        writer.trigger(availableNow=True).foreachBatch(append).start().awaitTermination()
-    return read_history(spark, out)
+    writer = lines.writeStream.option("checkpointLocation", f"{out}/checkpoint")
+    writer.trigger(availableNow=True).foreachBatch(append).start().awaitTermination()
+    return read_history(stream.sparkSession, out)
 
 
 def read_history(spark: SparkSession, out: str) -> DataFrame:
-    rows = spark.read.schema(f"{HISTORY_SCHEMA}, batch long").parquet(f"{out}/history")
-    values = ("last_invoice_date", "frequency", "monetary")
-    last = rows.groupBy("customer_id", "load_date").agg(F.max_by(F.struct(*values), "batch").alias("last"))
-    return last.select("customer_id", "load_date", *[f"last.{name}" for name in values])
+    added = spark.read.schema(_ADDED_SCHEMA).parquet(f"{out}/history")
+    day = ["customer_id", "load_date"]
+    # An invoice counts from the first day on which a line of it was loaded.
+    first = added.groupBy("customer_id", "invoice").agg(F.min("load_date").alias("load_date")).groupBy(*day).agg(F.count(F.lit(1)).alias("_new"))
+    days = added.groupBy(*day).agg(F.max("last_date").alias("_last"), F.sum("spend").alias("_spend")).join(first, day, "left")
+    known = Window.partitionBy("customer_id").orderBy("load_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(
+        *day,
+        F.max("_last").over(known).alias("last_invoice_date"),
+        F.sum(F.coalesce("_new", F.lit(0))).over(known).alias("frequency"),
+        F.sum("_spend").over(known).cast("double").alias("monetary"),
+    )
