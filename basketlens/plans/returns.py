@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +18,38 @@ PURCHASE = [*PRODUCT, "invoice", "invoice_date"]
 _EVENT_SCHEMA = "customer_id long, stock_code string, invoice string, invoice_date timestamp_ntz, quantity double, total double, returned double"
 
 
-def take_back(events: pd.DataFrame) -> pd.DataFrame:
-    """Match the returns of one customer and product with its latest earlier purchases.
+def take_back(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Match the returns of each customer and product with its latest earlier purchases.
 
-    ``events`` holds purchases (with an invoice) and returns (without). The
-    result adds ``returned``: the units taken back from a purchase, or the
-    units of a return that found none.
+    ``parts`` hold purchases (with an invoice) and returns (without), sorted by
+    customer, product and time; the rows of a product may go on in the next part. The
+    result has ``returned``: the units taken back from a purchase, or the units
+    of a return that found none.
     """
-    # At the same time purchases come first, so that a return can reach them; invoices ascend.
-    events = events.assign(_back=events["invoice"].isna()).sort_values(["invoice_date", "_back", "invoice"], kind="stable")
-    left, returned, stack = events["quantity"].tolist(), [0.0] * len(events), []
-    for i, back in enumerate(events["_back"]):
+    held: list[pd.DataFrame] = []
+    for part in parts:
+        if not len(part):
+            continue
+        product = lambda frame, i: tuple(frame[PRODUCT].iloc[i])
+        if held and product(held[-1], -1) != product(part, 0):
+            yield _matched(pd.concat(held))
+            held = []
+        if product(part, 0) != product(part, -1):
+            # The last product may go on in the next part.
+            open_rows = (part["customer_id"] == part["customer_id"].iloc[-1]) & (part["stock_code"] == part["stock_code"].iloc[-1])
+            yield _matched(pd.concat([*held, part[~open_rows]]))
+            held, part = [], part[open_rows]
+        held.append(part)
+    if held:
+        yield _matched(pd.concat(held))
+
+
+def _matched(events: pd.DataFrame) -> pd.DataFrame:
+    """``events`` of whole products with their returned units."""
+    left, returned, stack, product = events["quantity"].tolist(), [0.0] * len(events), [], None
+    for i, (customer, code, back) in enumerate(zip(events["customer_id"].tolist(), events["stock_code"].tolist(), events["invoice"].isna().tolist())):
+        if product != (customer, code):
+            product, stack = (customer, code), []
         if not back:
             stack.append(i)
             continue
@@ -38,7 +61,7 @@ def take_back(events: pd.DataFrame) -> pd.DataFrame:
             if left[stack[-1]] <= 0:
                 stack.pop()
         returned[i] = left[i]
-    return events.drop(columns="_back").assign(returned=returned)
+    return events.assign(returned=returned)
 
 
 def net_purchases(lines: DataFrame, unmatched_path: str) -> DataFrame:
@@ -56,7 +79,9 @@ def net_purchases(lines: DataFrame, unmatched_path: str) -> DataFrame:
     back = reliable(back.select(*PRODUCT, F.lit(None).cast("string").alias("invoice"), "invoice_date", "quantity", F.lit(0.0).alias("total")))
     products = back.select(*PRODUCT).distinct()
     events = bought.join(products, PRODUCT, "semi").unionByName(back)
-    matched = reliable(events.withColumn("returned", F.lit(0.0)).groupBy(*PRODUCT).applyInPandas(take_back, _EVENT_SCHEMA))
+    # At the same time purchases come first, so that a return can reach them; invoices ascend.
+    ordered = events.repartition(*PRODUCT).sortWithinPartitions(*PRODUCT, "invoice_date", F.asc_nulls_last("invoice"))
+    matched = reliable(ordered.mapInPandas(take_back, _EVENT_SCHEMA))
     unmatched = matched.where("invoice IS NULL AND returned > 0").groupBy(*PRODUCT).agg(F.sum("returned").alias("unmatched_quantity"))
     unmatched.write.mode("overwrite").parquet(unmatched_path)
 

@@ -4,11 +4,12 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from basketlens.plans.campaigns import campaign_datasets
 from basketlens.plans.history import rolling_segments, segment_migration
-from basketlens.plans.returns import net_purchases
+from basketlens.plans.returns import net_purchases, take_back
 from basketlens.plans.rfm import segment_customers
 from basketlens.sources.tables import read_lines
 
@@ -80,3 +81,14 @@ def test_campaign_datasets_are_replaced_and_complete(spark, small_dir, tmp_path)
     assert all(spark.read.parquet(r.path).count() == r.rows for r in written.values())
     assert written["clean_lines"].rows + written["quarantined_lines"].rows == lines.count()
     assert written["audiences"].rows == written["rfm_segments"].rows > 0
+
+
+def test_returns_are_matched_however_the_rows_are_cut():
+    # Made-up purchases (with an invoice) and returns (without) of three products.
+    events = pd.DataFrame(
+        [(1, "A", "i1", 5.0), (1, "A", "i2", 3.0), (1, "A", None, 4.0), (1, "B", None, 2.0), (2, "B", "i3", 2.0), (2, "B", None, 1.0)],
+        columns=["customer_id", "stock_code", "invoice", "quantity"],
+    )
+    for size in range(1, 7):
+        parts = [events[start : start + size] for start in range(0, 6, size)]
+        assert pd.concat(take_back(iter(parts)))["returned"].tolist() == [1.0, 3.0, 0.0, 2.0, 1.0, 0.0]
