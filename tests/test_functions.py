@@ -1,11 +1,12 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from basketlens.functions.cleaning import is_cancelled, is_complete
 from basketlens.functions.dates import elapsed_whole_days
-from basketlens.functions.models import discounted_value, expected_purchases, expected_spend
+from basketlens.functions.models import discounted_value, expected_purchases, expected_purchases_until, expected_spend
 from basketlens.functions.segments import segment_of
 from basketlens.functions.special import column, log_gamma
 
@@ -86,3 +87,13 @@ def test_zero_horizon_and_growth(spark):
     df = spark.createDataFrame([(3.0, 20.0, 40.0)], "x double, tx double, T double")
     row = df.select(*[expected_purchases(t, "x", "tx", "T", *FIXED.values()).alias(f"e{i}") for i, t in enumerate((0, 1, 5, 50))]).first()
     assert row.e0 == 0.0 and 0 < row.e1 < row.e2 < row.e3
+
+
+def test_forecasts_of_many_rows_equal_those_of_the_expression(spark):
+    rows = [(x, tx, T, a) for x in (0.0, 2.0, 40.0) for tx, T in ((0.0, 0.5), (30.0, 53.0)) for a in (0.3, 1.0, 2.5)]
+    df = spark.createDataFrame(rows, "x double, tx double, T double, a double")
+    weeks = [1.0, 4.0, 52.14]
+    want = df.select("x", "tx", "T", "a", *[expected_purchases(t, "x", "tx", "T", 0.9, 5.0, "a", 4.0).alias(f"e{i}") for i, t in enumerate(weeks)]).toPandas()
+    fixed = lambda value: [value] * len(want)
+    got = expected_purchases_until(np.array(weeks), want.x, want.tx, want["T"], fixed(0.9), fixed(5.0), want.a, fixed(4.0))
+    assert got == pytest.approx(want[["e0", "e1", "e2"]].to_numpy(), rel=1e-10)
