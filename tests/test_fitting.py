@@ -3,7 +3,9 @@ import math
 import numpy as np
 import pytest
 
+from basketlens.operators import fitting
 from basketlens.operators.fitting import fit_bgnbd, fit_gamma_gamma
+from basketlens.plans import jobs
 from basketlens.operators.lifetime import lifetime_summary, value_model_lines
 from basketlens.sources.tables import read_lines
 
@@ -68,3 +70,37 @@ def test_fits_refuse_bad_input(spark):
     free = spark.createDataFrame([(1, 1.0, 3.0, 2, 0.0)], "customer_id long, recency double, T double, frequency long, monetary double")
     with pytest.raises(ValueError):
         fit_gamma_gamma(free)
+
+
+def _customers(country, n, heavy=False):
+    """Made-up customers of a country; a heavy one bought very often on a single day."""
+    rng = np.random.default_rng(n)
+    rows = []
+    for i in range(n):
+        T = float(rng.integers(10, 100))
+        rows.append((country, i, float(rng.integers(1, int(T))), T, int(rng.geometric(0.2)) + 1, float(rng.uniform(5, 50))))
+    return rows + [(country, n, 0.0, 1 / 7, 5_000, 20.0)] * heavy
+
+
+SUMMARY = "country string, customer_id long, recency double, T double, frequency long, monetary double"
+
+
+def test_a_country_without_a_model_leaves_the_others_theirs(spark, monkeypatch):
+    summary = spark.createDataFrame(_customers("A", 150) + _customers("B", 110, heavy=True), SUMMARY).cache()
+    fits = fit_bgnbd(summary, group_cols=["country"])
+    assert fits[("A",)].converged and not fits[("B",)].converged and fits[("B",)].iterations < 60
+    monkeypatch.setattr(jobs, "_country_summaries", lambda *_: summary)
+    rows = {r.country: r for r in jobs.bgnbd_fit_by_country(spark, None).collect()}
+    assert rows["A"].r == fits[("A",)].params["r"] and (rows["B"].r, rows["B"].customers) == (None, 111)
+    table = jobs.clv_all_countries(spark, None)
+    counts = {r.country: (r["count(1)"], r["count(clv)"], r["count(segment)"]) for r in table.groupBy("country").agg({"*": "count", "clv": "count", "segment": "count"}).collect()}
+    assert counts == {"A": (150, 150, 150), "B": (111, 0, 0)}
+
+
+def test_a_fit_does_not_depend_on_where_its_search_starts(spark, monkeypatch):
+    summary = spark.createDataFrame(_customers("A", 1500) + _customers("B", 100) + _customers("C", 120), SUMMARY).cache()
+    want = fit_bgnbd(summary, group_cols=["country"])
+    for rows in (40, 100, 400):
+        monkeypatch.setattr(fitting, "SAMPLE_ROWS", rows)
+        found = fit_bgnbd(summary, group_cols=["country"])
+        assert all(found[k].converged and found[k].params == pytest.approx(want[k].params, rel=1e-5) for k in want)
