@@ -112,3 +112,13 @@ def test_expected_customers_per_purchase_count(model, customers):
     found = sorted(frequency_calibration(model.summary, {"known": FIXED}).collect(), key=lambda row: row.k)
     assert [(row.k, row.observed) for row in found] == [(k, counts[k]) for k in range(most + 2)]
     assert [row.expected for row in found] == pytest.approx([*expected, len(customers) - sum(expected)])
+
+
+def test_expected_customers_beside_very_frequent_ones(spark):
+    ages = [float(T) for T in range(1, 400)]
+    summary = spark.createDataFrame([(T, 200_000 if T == 399 else 2) for T in ages], "T double, frequency long")
+    found = frequency_calibration(summary, {"known": FIXED})
+    r, alpha = FIXED["r"], FIXED["alpha"]
+    assert found.count() == 200_002
+    assert found.where("k = 0").first().expected == pytest.approx(sum((alpha / (alpha + T)) ** r for T in ages))
+    assert found.agg({"expected": "sum"}).first()[0] == pytest.approx(len(ages))
