@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Lines whose baskets one task holds. Its pairs and sorted rows then need a bounded memory.
+TASK_LINES = 1_000_000
+
+
 def basket_products(lines: DataFrame) -> DataFrame:
     """Each product of each invoice once (invoice, stock_code).
 
     Products have a code that begins with five digits; other codes are services.
     Rows are dealt by invoice, so that joining and grouping by it need no further shuffle.
     """
-    return lines.where(F.col("stock_code").rlike("^[0-9]{5}")).select("invoice", "stock_code").repartition("invoice").distinct()
+    products = lines.where(F.col("stock_code").rlike("^[0-9]{5}")).select("invoice", "stock_code")
+    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), products.count() // TASK_LINES + 1)
+    return products.repartition(tasks, "invoice").distinct()
 
 
 def product_pairs(lines: DataFrame) -> DataFrame:
