@@ -1,8 +1,9 @@
 """N-gram Jaccard join: groups of texts whose shingle sets overlap strongly.
 
-Two sets whose overlap is large differ in few shingles. Shingles are hashed into
-a few more parts than that, so two linked sets agree on at least one whole part.
-Documents that share a part are gathered into families. Within a family, an
+All shingles have one order, in which those that many documents have come last. Two
+linked sets then share some of their first shingles, and how many they must share
+follows from their sizes. Pairs that share enough of them are gathered into
+families. Within a family, an
 R-tree over count vectors finds the pairs that may be linked: shingles are hashed
 into groups, the counts per group are a point, and the summed minima of two
 points bound the overlap of their sets. Only the texts of surviving pairs are
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.components import connected_components
-from basketlens.llm.members import split_by_ids
+from basketlens.llm.members import is_marked, marked_slots, split_by_ids
 from basketlens.llm.shingles import scramble, shingle_sets
 from basketlens.plans.materialize import reliable
 from basketlens.session import ship_package
@@ -34,7 +35,15 @@ TILE_VECTORS = 8_192
 #: Shingles that one task compares at a time; larger families are split into tiles.
 TILE_SHINGLES = 1_000_000
 
+#: Documents whose signatures a task holds at a time.
+SIGNED = 2_000
+#: One document of so many is read to learn which shingles are common.
+SAMPLED = 16
+#: Sets with the same first shingle are compared pair by pair up to this many.
+PAIRED = 256
+
 PART, DOCUMENT = 0, 1
+_COMMON = np.uint64(1 << 63)
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -42,40 +51,49 @@ def set_key(shingles: np.ndarray) -> int:
     return int(scramble(np.array([scramble(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
-def size_class(size: int) -> int:
-    """Upper end of the size class of a set; classes grow by a quarter."""
-    bound = 1
-    while bound < size:
-        bound = max(bound + 1, bound * 5 // 4)
-    return bound
+def part_signatures(shingles: np.ndarray, percent: int, common: np.ndarray | None = None) -> np.ndarray:
+    """The first shingles of a set, of which two sets share one if |A and B| >= percent % of |A or B|.
+
+    A set misses at most 100 - percent % of its shingles in a linked one, so one more
+    than that are enough. Shingles in a slot of ``common`` come last and are negative.
+    """
+    order = scramble(shingles) >> np.uint64(1)
+    if common is not None:
+        order |= np.where(is_marked(common, shingles), _COMMON, np.uint64(0))
+    first = len(shingles) - _share(len(shingles), percent) + 1
+    return np.partition(order, first - 1)[:first].view(np.int64)
+
+
+def _share(size, percent: int):
+    """``percent`` % of a size, rounded up."""
+    return -(-size * percent // 100)
 
 
-def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of which two sets share one if |A and B| >= percent % of |A or B|.
+def _needed(sizes: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
+    """How many of their first shingles two linked sets of these sizes share at least.
 
-    Sets of at most ``bound`` shingles then differ in at most ``most`` of them,
-    so of most + 1 + spare parts at least 1 + spare agree. Parts with few
-    shingles agree by chance, so a set leaves out its ``spare`` emptiest ones.
-    Of the parts that agree, the fullest is never among those. A set is cut once
-    for each size class that a linked set at least as large can be in.
+    What they share besides lies behind the first shingles of one of them.
     """
-    found, size = [], len(shingles)
-    mixed = scramble(shingles + np.uint64(1))
-    bound, last = size_class(size), size_class(size * 100 // percent)
-    while bound <= last:
-        most = 2 * bound * (100 - percent) // (100 + percent)
-        if most:
-            spare = 1 + most // 3
-            parts = most + 1 + spare
-            place = ((mixed >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-            count = np.bincount(place, minlength=parts)
-            # Sums of 32-bit halves stay exact in the doubles that bincount adds.
-            low, high = (np.bincount(place, half.astype(np.float64), parts).astype(np.uint64) for half in (shingles & np.uint64(2**32 - 1), shingles >> np.uint64(32)))
-            seed = scramble(np.arange(parts, dtype=np.uint64) + np.uint64(bound << 32))
-            signatures = scramble(scramble(low + seed) + high)
-            found.append(signatures[np.argsort(count, kind="stable")[spare:]])
-        bound = max(bound + 1, bound * 5 // 4)
-    return np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
+    both = -(-percent * (sizes + others) // (100 + percent))
+    return both - _share(np.maximum(sizes, others), percent) + 1
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SIGNED):
+            yield batch.slice(start, SIGNED)
+
+
+def _common_shingles(texts: DataFrame, words: int) -> np.ndarray:
+    """The marked slots of shingles that several documents of a sample have; they only decide the order of shingles."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0).to_pylist(), words)])
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["key"])
+
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text").mapInArrow(shingles, "key long")
+    return marked_slots(sample.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
 
 
 def _edges_within(parts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,15 +124,15 @@ def _rows(kind: int, x: np.ndarray, y, size=None, counts=None) -> pa.RecordBatch
     return pa.RecordBatch.from_arrays(columns, ["kind", "x", "y", "size", "counts"])
 
 
-def _sign(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Rows (PART, signature, key) and (DOCUMENT, key, doc_id, set size, count vector).
+def _sign(batches: Iterator[pa.RecordBatch], words: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows (PART, signature, key, set size) and (DOCUMENT, key, doc_id, set size, count vector).
 
-    A part that several sets of a batch share leaves the task once; the other
-    sets are tied to its first one by an extra signature of the two, so a part
+    A common shingle that several sets of a batch share leaves the task once; the
+    other sets are tied to its first one by an extra signature of the two, so one
     that very many documents share stays small in the shuffle.
     """
-    for batch in batches:
-        keys, sizes, counts, parts, owners, seen = [], [], [], [], [], set()
+    for batch in _slices(batches):
+        keys, sizes, counts, parts, owners, lengths, seen = [], [], [], [], [], [], set()
         for shingles in shingle_sets(batch.column(1).to_pylist(), words):
             key = set_key(shingles) if len(shingles) else None
             keys.append(key)
@@ -122,39 +140,65 @@ def _sign(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterat
             counts.append(None if key is None else _stored(count_vector(shingles)))
             if key is not None and key not in seen:
                 seen.add(key)
-                parts.append(part_signatures(shingles, percent))
+                parts.append(part_signatures(shingles, percent, common))
                 owners.append(np.full(len(parts[-1]), key, np.int64))
+                lengths.append(np.full(len(parts[-1]), len(shingles), np.int64))
         yield _rows(DOCUMENT, keys, batch.column(0), np.array(sizes, np.int64), counts)
         if parts:
             x, y = np.concatenate(parts), np.concatenate(owners)
             order = np.argsort(x, kind="stable")
             x, y = x[order], y[order]
             first, hubs = _edges_within(x, y)
+            first |= x >= 0
             # In the order of documents again: neighbours with equal keys compress well.
             leaving = np.sort(order[first])
-            yield _rows(PART, np.concatenate(parts)[leaving], np.concatenate(owners)[leaving])
+            yield _rows(PART, np.concatenate(parts)[leaving], np.concatenate(owners)[leaving], np.concatenate(lengths)[leaving])
             ties = np.unique(np.stack([hubs[~first], y[~first]], axis=1), axis=0)
             ties = ties[ties[:, 0] != ties[:, 1]]
-            own = scramble(scramble(ties[:, 0].view(np.uint64)) + ties[:, 1].view(np.uint64)).view(np.int64) if len(ties) else np.zeros(0, np.int64)
+            own = (scramble(scramble(ties[:, 0].astype(np.uint64)) + ties[:, 1].astype(np.uint64)) | _COMMON).view(np.int64)
             yield _rows(PART, np.r_[own, own], np.r_[ties[:, 0], ties[:, 1]])
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From sorted rows, tie the sets that share a part to the first one; pass documents on."""
-    part, hub = None, None
+def _pairs(parts: np.ndarray, keys: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """Rows (PART, key, other key, needed) of sets with equal parts; rows are sorted and groups whole.
+
+    Common parts, and those of more than PAIRED sets, tie all their sets to the first one, which needs no more.
+    """
+    once = np.r_[True, (parts[1:] != parts[:-1]) | (keys[1:] != keys[:-1])][: len(parts)]
+    parts, keys, sizes = parts[once], keys[once], sizes[once]
+    first, hubs = _edges_within(parts, keys)
+    starts = np.flatnonzero(first)
+    together = (parts < 0) | np.repeat(np.diff(np.r_[starts, len(parts)]) > PAIRED, np.diff(np.r_[starts, len(parts)]))
+    ties = np.unique(np.stack([keys, hubs], axis=1)[together & (keys != hubs)], axis=0)
+    yield _rows(PART, ties[:, 0], ties[:, 1])
+    parts, keys, sizes = parts[~together], keys[~together], sizes[~together]
+    for step in range(1, PAIRED):
+        at = np.flatnonzero(parts[step:] == parts[:-step])
+        if not len(at):
+            break
+        a, b = sizes[at], sizes[at + step]
+        fits = 100 * np.minimum(a, b) >= percent * np.maximum(a, b)
+        at = at[fits]
+        yield _rows(PART, keys[at], keys[at + step], _needed(a[fits], b[fits], percent))
+
+
+def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """From sorted rows, pair or tie the sets that share a part; pass documents on."""
+    held = np.zeros((3, 0), np.int64)
     for batch in batches:
-        kind, x, y = batch.column(0).to_numpy(), batch.column(1), batch.column(2)
-        n = int((kind == PART).sum())
+        n = int((batch.column(0).to_numpy() == PART).sum())
         if n:
-            parts, keys = x.slice(0, n).to_numpy(), y.slice(0, n).to_numpy()
-            first, hubs = _edges_within(parts, keys)
-            if parts[0] == part:
-                hubs = np.where(parts == part, hub, hubs)
-            part, hub = parts[-1], hubs[-1]
-            ties = np.unique(np.stack([keys, hubs], axis=1)[keys != hubs], axis=0)
-            yield _rows(PART, ties[:, 0], ties[:, 1])
-        if n < len(kind):
+            rows = np.concatenate([held, np.stack([batch.column(i).slice(0, n).to_numpy() for i in (1, 2, 3)])], axis=1)
+            # The last group may go on in the next batch. Of a large one, some sets stand for all.
+            last = int(np.searchsorted(rows[0], rows[0, -1]))
+            large = rows.shape[1] - last > 2 * PAIRED and len(np.unique(rows[1, last:])) > PAIRED
+            yield from _pairs(*(rows if large else rows[:, :last]), percent)
+            held = rows[:, last:]
+            if large:
+                held = held[:, np.unique(held[1], return_index=True)[1][: PAIRED + 1]]
+        if n < batch.num_rows:
             yield batch.slice(n)
+    yield from _pairs(*held, percent)
 
 
 class CountTree:
@@ -288,10 +332,12 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     ship_package(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     schema = "kind byte, x long, y long, size long, counts binary"
-    signed = texts.mapInArrow(lambda batches: _sign(batches, words, percent), schema)
-    met = reliable(signed.repartition("x").sortWithinPartitions("kind", "x", "y").mapInArrow(_meet, schema))
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(texts, words))
+    signed = texts.mapInArrow(lambda batches: _sign(batches, words, percent, common.value), schema)
+    met = reliable(signed.repartition("x").sortWithinPartitions("kind", "x", "y").mapInArrow(lambda batches: _meet(batches, percent), schema))
     members = met.where(F.col("kind") == DOCUMENT).select(F.col("x").alias("key"), F.col("y").alias("doc_id"), F.col("size").alias("n_shingles"), "counts")
-    families = connected_components(met.where(F.col("kind") == PART).select(F.col("x").alias("a"), F.col("y").alias("b")))
+    pairs = met.where(F.col("kind") == PART).groupBy(F.col("x").alias("a"), F.col("y").alias("b")).agg(F.count(F.lit(1)).alias("shared"), F.min("size").alias("needed"))
+    families = connected_components(pairs.where("shared >= needed").select("a", "b"))
 
     chosen = members.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("counts").alias("counts"))
     chosen = reliable(chosen.join(families, F.col("key") == F.col("node")).select("key", "doc_id", "size", "counts", F.col("component").alias("family")))

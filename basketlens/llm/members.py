@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +23,19 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
     own = slot(F.xxhash64(docs["doc_id"]))
     is_marked = (F.shiftright(own, 6) == bitmap["_word"]) & (F.getbit(bitmap["_bits"], (own % 64).cast("int")) == 1)
     return docs.join(F.broadcast(bitmap), is_marked, "anti"), docs.join(F.broadcast(bitmap), is_marked, "semi")
+
+
+def marked_slots(keys: DataFrame) -> np.ndarray:
+    """A bitmap of the hashes in ``keys`` (key) by their upper bits, as 64-bit words; it has the same size for any number of them."""
+    slot = F.shiftrightunsigned("key", 40)
+    bits = keys.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 AS int))")).alias("bits"))
+    table = bits.toArrow()
+    marks = np.zeros(FILTER_BITS // 64, np.int64)
+    marks[table["word"].to_numpy()] = table["bits"].to_numpy()
+    return marks.view(np.uint64)
+
+
+def is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the slot of each unsigned 64-bit hash is set in a bitmap of :func:`marked_slots`."""
+    slot = hashes >> np.uint64(40)
+    return (marks[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1

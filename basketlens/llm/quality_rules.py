@@ -134,7 +134,8 @@ def without_boilerplate(docs: DataFrame, **limits) -> DataFrame:
     Documents without such lines go on without a shuffle. ``docs`` is read several times.
     """
     text = F.coalesce("text", F.lit(""))
-    lines = docs.select("doc_id", "source", F.xxhash64(text).alias("text_key"), _line_sizes(_worded_lines(text)).alias("lines"))
+    hashes = F.transform(_worded_lines(text), lambda x: F.struct(_line_key(x).alias("line"), F.lit(0).alias("words")))
+    lines = reliable(docs.select("doc_id", "source", F.xxhash64(text).alias("text_key"), hashes.alias("lines")))
     removed = reliable(boilerplate(lines, **limits).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("_removed")))
     clean, others = split_by_ids(docs, removed.select(F.xxhash64("doc_id").alias("_id")))
     rows = others.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_doc"), F.xxhash64(text).alias("_key"))

@@ -63,6 +63,49 @@ def test_linked_sets_share_a_signature():
             assert most == 0 or len(np.intersect1d(a, b))
 
 
+def test_linked_sets_share_as_many_signatures_as_needed():
+    import numpy as np
+
+    draw = np.random.default_rng(5)
+    for size in (*range(1, 60), 500, 3000):
+        for percent in (80, 90):
+            both = np.unique(draw.integers(0, 2**63, size, np.uint64))
+            apart = size * (100 - percent) // percent
+            left, right = (np.unique(np.r_[both, draw.integers(0, 2**63, n, np.uint64)]) for n in (apart // 3, apart - apart // 3))
+            shared = np.intersect1d(part_signatures(left, percent), part_signatures(right, percent))
+            assert len(shared) >= jaccard._needed(np.array([len(left)]), np.array([len(right)]), percent)[0]
+
+
+def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    candidates = []
+    monkeypatch.setattr(jaccard, "connected_components", lambda edges: candidates.append(edges.count()) or connected_components(edges))
+    passage = " ".join(f"p{k}" for k in range(40))
+    rows = [(i, " ".join([passage, *(f"w{i}x{k}" for k in range(60))])) for i in range(300)]
+    groups = jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.doc_id == r.component_id for r in groups) and len(groups) == 300
+    assert candidates[0] == 0
+
+
+@pytest.mark.parametrize("paired", [2, 5, 256])
+@pytest.mark.parametrize("rows", [1, 7, 1000])
+def test_sets_that_share_a_part_meet_across_batches(monkeypatch, paired, rows):
+    import numpy as np
+    import pyarrow as pa
+
+    monkeypatch.setattr(jaccard, "PAIRED", paired)
+    groups = {-3: range(10, 50), 4: range(100, 140), 5: range(200, 203), 9: range(300, 301), 11: range(400, 430)}
+    table = [(part, key) for part, keys in groups.items() for key in keys for _ in range(2)]
+    parts, keys = (np.array(column) for column in zip(*table))
+    batch = jaccard._rows(jaccard.PART, parts, keys, np.full(len(parts), 20))
+    batches = (batch.slice(start, rows) for start in range(0, len(parts), rows))
+    met = pa.Table.from_batches(jaccard._meet(batches, 80))
+    reached = {}
+    for a, b in zip(met["x"].to_pylist(), met["y"].to_pylist()):
+        one, other = reached.get(a, {a}), reached.get(b, {b})
+        reached |= dict.fromkeys(one | other, one | other)
+    assert {frozenset(g) for g in reached.values()} == {frozenset(keys) for keys in groups.values() if len(keys) > 1}
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(3, "a b c"), (1, "A b c"), (1, "A b c"), (7, None), (8, None)], "doc_id long, text string")
     assert sorted(r.doc_id for r in distinct_documents(docs).collect()) == [1, 7, 8]
