@@ -14,6 +14,7 @@ a count.
 
 from __future__ import annotations
 
+import itertools
 import re
 import zlib
 from collections.abc import Iterator
@@ -37,12 +38,16 @@ NEVER = 255
 #: Texts are counted together up to about this many bytes.
 CHUNK_BYTES = 1 << 20
 
+#: The first shard is read for the texts of phrases in parts that end at these of its lots.
+LOTS = (0, 1, 6, 32, 128)
+
 #: Bytes that end a piece of text: . , ; : ! ? and the controls 10 to 13.
 _ENDS_PIECE = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 _PIECE_END = re.compile(rb"[.,;:!?\x0A-\x0D]")
 _IS_GAP = _ENDS_PIECE | np.isin(np.arange(256), [32, 9])
 
 _COUNTS = "key long, words byte, n long, last byte"
+_SPELLED = "key long, lang string, lang_key long, phrase string, heads array<long>, tails array<long>"
 
 
 def _lang_key(lang: str) -> np.uint64:
@@ -186,6 +191,31 @@ def _spell(batches: Iterator[pa.RecordBatch], parts: np.ndarray, wanted: np.ndar
             yield pa.RecordBatch.from_arrays(columns, ["key", "lang", "lang_key", "phrase", "heads", "tails"])
 
 
+def spelled_phrases(docs: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
+    """Text and parts of each phrase of two or more words in ``counts``, by ``key``.
+
+    One occurrence tells them, and most phrases have one in a small part of the
+    documents. So ever larger parts are read, each only for the phrases that those
+    before it left open, until none is. ``docs`` has the columns lang, text, place and shard.
+    """
+    spark = docs.sparkSession
+    parts = np.full(1 << SLOT_BITS, NEVER, np.uint8)
+    parts[_marked(counts.where("words > 0"))] = 0
+    candidates, found = counts.where("words > 1"), spark.createDataFrame([], _SPELLED)
+    lot = F.expr(f"place div {shards} % {LOTS[-1]}")
+    for read in [*[(F.col("shard") == 0) & (lot >= first) & (lot < end) for first, end in itertools.pairwise(LOTS)], F.col("shard") > 0]:
+        open_slots = _marked(candidates.join(found, "key", "anti"))
+        if not len(open_slots):
+            break
+        wanted = np.zeros(1 << SLOT_BITS, np.uint8)
+        wanted[open_slots] = 1
+        known = spark.sparkContext.broadcast((_packed(parts), _packed(wanted)))
+        spell = lambda batches, known=known: _spell(batches, *map(_unpacked, known.value))
+        found = found.unionByName(reliable(docs.where(read).select("lang", "text").mapInArrow(spell, _SPELLED)))
+        known.destroy()
+    return found.groupBy("key").agg(*[F.first(name).alias(name) for name in found.columns[1:]])
+
+
 def collocations(docs: DataFrame, least: int = 100, best: int = 2_000, shards: int = SHARDS) -> DataFrame:
     """The ``best`` phrases of two to five words of each language in ``docs`` (lang, text).
 
@@ -196,22 +226,14 @@ def collocations(docs: DataFrame, least: int = 100, best: int = 2_000, shards: i
     ``und``, a null text is empty, repeated rows count as often as they occur, and a
     table without frequent phrases gives an empty result.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    dealt = docs.select("lang", "text", F.monotonically_increasing_id().alias("shard")).withColumn("shard", (F.col("shard") % shards).cast("int"))
+    ship_package(docs.sparkSession)
+    dealt = docs.select("lang", "text", F.monotonically_increasing_id().alias("place")).withColumn("shard", (F.col("place") % shards).cast("int"))
     dealt = reliable(dealt.where(F.length("text") > 0), "shard")
     counts = frequent_phrases(dealt, least, shards)
     candidates = counts.where("words > 1")
-
-    parts, wanted = np.full(1 << SLOT_BITS, NEVER, np.uint8), np.zeros(1 << SLOT_BITS, np.uint8)
-    parts[_marked(counts.where("words > 0"))] = 0
-    wanted[_marked(candidates)] = 1
-    known = spark.sparkContext.broadcast((_packed(parts), _packed(wanted)))
-    spelled = dealt.select("lang", "text").mapInArrow(lambda batches: _spell(batches, *map(_unpacked, known.value)), "key long, lang string, lang_key long, phrase string, heads array<long>, tails array<long>")
-    spelled = spelled.groupBy("key").agg(*[F.first(name).alias(name) for name in ("lang", "lang_key", "phrase", "heads", "tails")])
+    spelled = spelled_phrases(dealt, counts, shards)
     found = reliable(candidates.select("key", F.col("n").alias("a")).join(spelled, "key"))
     discard(dealt)
-    known.destroy()
 
     # A longer phrase with the same count around a phrase means that each phrase between them has it too.
     around = found.where(F.size("heads") > 1).select("a", F.explode(F.array(F.element_at("heads", -1), F.element_at("tails", 1))).alias("key"))

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from basketlens.llm import collocations as operator
 from basketlens.llm.collocations import SLOT_BITS, Phrases, _slots, collocations, frequent_phrases
 
 
@@ -51,6 +52,22 @@ def test_long_text_and_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string"), shards=2).count() == 0
 
 
+def test_a_phrase_in_many_texts_is_spelled_a_few_times(spark, monkeypatch):
+    spell, made = operator._spell, spark.sparkContext.accumulator(0)
+
+    def counted(*args):
+        for batch in spell(*args):
+            made.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(operator, "_spell", counted)
+    texts = spark.range(0, 12, 1, 1).selectExpr("'en' AS lang", "repeat('so it goes on and on. ', 50000) AS text")
+    found = collocations(texts, shards=1)
+    assert [(r.phrase, r.a) for r in found.collect()] == [("so it goes on and", 600_000), ("it goes on and on", 600_000)]
+    phrases = 5 + 4 + 3 + 2
+    assert phrases <= made.value <= 3 * phrases
+
+
 def _sharing_a_slot():
     """A word, and another one whose repetition "w w" has the same slot as the first word."""
     names = [f"w{i}" for i in range(20_000)]
