@@ -104,3 +104,11 @@ def test_a_fit_does_not_depend_on_where_its_search_starts(spark, monkeypatch):
         monkeypatch.setattr(fitting, "SAMPLE_ROWS", rows)
         found = fit_bgnbd(summary, group_cols=["country"])
         assert all(found[k].converged and found[k].params == pytest.approx(want[k].params, rel=1e-5) for k in want)
+
+
+def test_small_countries_beside_a_large_one_take_few_steps(spark, monkeypatch):
+    summary = spark.createDataFrame(_customers("A", 1500) + _customers("B", 110, heavy=True) + _customers("C", 120), SUMMARY).cache()
+    monkeypatch.setattr(fitting, "SAMPLE_ROWS", 1000)
+    fits = fit_bgnbd(summary, group_cols=["country"])
+    assert [fits[(country,)].converged for country in "ABC"] == [True, False, True]
+    assert fits[("A",)].iterations <= 10 and fits[("B",)].iterations <= 2 and fits[("C",)].iterations <= 2
